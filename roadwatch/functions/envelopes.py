@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.functions.alerts import ALERT_FIELDS
-from roadwatch.functions.readings import TEXT_FIELDS
+from roadwatch.functions.readings import (
+    CORRUPT_FIELD, JSON_OPTIONS, TEXT_FIELDS, parsed_is_object)
 from roadwatch.functions.text import utf8_text
 
 ALERT_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ALERT_FIELDS])
 
+ALERT_PARSE_SCHEMA = T.StructType(
+    ALERT_TEXT_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+
 # Strict standard-alphabet base64 with correct padding.
 BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
@@ -46,29 +50,34 @@ def alert_text(data: Column) -> Column:
     return F.when(clean.rlike(BASE64_PATTERN), utf8_text(F.unbase64(clean)))
 
 
-def alert_reason(entry: Column) -> Column:
-    """Why an alert entry cannot be used, or NULL when it decodes fully."""
+def decode_entry(entry: Column) -> Column:
+    """Decode an alert entry once: eventID, raw data, base64 validity and the
+    parsed alert (with ``_corrupt`` set when the text is not one object)."""
     data = alert_data(entry)
     clean = base64_text(data)
-    text = alert_text(data)
-    parsed = F.from_json(text, ALERT_TEXT_SCHEMA)
-    missing = None
+    return F.struct(entry.getField("eventID").alias("eventID"), data.alias("data"),
+                    clean.rlike(BASE64_PATTERN).alias("b64"),
+                    F.from_json(alert_text(data), ALERT_PARSE_SCHEMA, JSON_OPTIONS).alias("alert"))
+
+
+def decoded_reason(decoded: Column) -> Column:
+    """Why a decoded entry cannot be used, or NULL when it is a full alert."""
+    alert = decoded.getField("alert")
+    missing = integer_value(alert.getField("speed")).isNull()
     for name in REQUIRED_ALERT_FIELDS:
-        cond = parsed.getField(name).isNull()
-        missing = cond if missing is None else (missing | cond)
-    missing = missing | integer_value(parsed.getField("speed")).isNull()
-    return (F.when(data.isNull(), F.lit("missing_data"))
-            .when(~clean.rlike(BASE64_PATTERN), F.lit("bad_base64"))
-            .when(F.json_object_keys(text).isNull(), F.lit("malformed_json"))
+        missing = missing | alert.getField(name).isNull()
+    return (F.when(decoded.getField("data").isNull(), F.lit("missing_data"))
+            .when(~decoded.getField("b64"), F.lit("bad_base64"))
+            .when(~parsed_is_object(alert), F.lit("malformed_json"))
             .when(missing, F.lit("incomplete")))
 
 
-def alert_fields(entry: Column) -> list[Column]:
-    """The ten alert columns of a decodable entry, speed as INT."""
-    parsed = F.from_json(alert_text(alert_data(entry)), ALERT_TEXT_SCHEMA)
+def decoded_fields(decoded: Column) -> list[Column]:
+    """The ten alert columns of a decoded entry, speed as INT."""
+    alert = decoded.getField("alert")
     cols = []
     for name in ALERT_FIELDS:
-        value = parsed.getField(name)
+        value = alert.getField(name)
         cols.append((integer_value(value) if name == "speed" else value).alias(name))
     return cols
 

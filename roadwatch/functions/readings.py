@@ -22,6 +22,14 @@ TEXT_FIELDS = READING_FIELDS[:-1]
 READING_TEXT_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType()) for name in READING_FIELDS])
 
+# Field that receives the text of a payload that is not one JSON object.
+CORRUPT_FIELD = "_corrupt"
+
+READING_PARSE_SCHEMA = T.StructType(
+    READING_TEXT_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+
 # Speed text: an optionally signed integer part, an optional fraction that is
 # truncated away, and surrounding white space.
 SPEED_PATTERN = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
@@ -38,8 +46,17 @@ def payload_text(payload: Column) -> Column:
 
 
 def parse_reading(text: Column) -> Column:
-    """Parse payload text into a struct of the seven text fields."""
-    return F.from_json(text, READING_TEXT_SCHEMA)
+    """Parse payload text into a struct of the seven text fields.
+
+    The struct also carries ``_corrupt``, set to the text when it is not one
+    JSON object; empty text gives a NULL struct.
+    """
+    return F.from_json(text, READING_PARSE_SCHEMA, JSON_OPTIONS)
+
+
+def parsed_is_object(parsed: Column) -> Column:
+    """True when a parsed payload was one JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull(), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

@@ -6,22 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions.readings import (
-    READING_FIELDS, SPEED_LIMIT, event_time, is_json_object, parse_reading,
+    READING_FIELDS, SPEED_LIMIT, event_time, parse_reading, parsed_is_object,
     payload_text, reading_columns)
 
 READING_COLUMNS = ["record_id"] + READING_FIELDS
 
 
+def _parse(records: DataFrame, keep: list[str], with_text: bool = False) -> DataFrame:
+    """Decode and parse each payload exactly once into a struct column ``_r``.
+
+    The parse runs inside an ``inline`` generator.  Filters on the parsed
+    fields then stay above it: pushed below a plain projection they would
+    each re-parse the payload with a pruned schema.
+    """
+    text = records.select("record_id", *keep, payload_text(F.col("payload")).alias("_text"))
+    inner = [parse_reading(F.col("_text")).alias("_r")]
+    if with_text:
+        inner.insert(0, F.col("_text").alias("value"))
+    return text.select("record_id", *keep, F.inline(F.array(F.struct(*inner))))
+
+
 def parse_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record: record_id, the seven reading fields, speed as INT.
 
     Columns named in ``keep`` (for example ``arrival_time``) are carried along.
     A record whose payload is not a JSON object gives all-NULL fields.
     """
-    extra = [F.col(c) for c in (keep or [])]
-    parsed = records.select(F.col("record_id"), *extra,
-                            parse_reading(payload_text(F.col("payload"))).alias("_r"))
-    return parsed.select("record_id", *(keep or []), *reading_columns(F.col("_r")))
+    keep = keep or []
+    return _parse(records, keep).select("record_id", *keep, *reading_columns(F.col("_r")))
 
 
 def speeding(readings: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
@@ -47,13 +59,10 @@ def classify_records(records: DataFrame, keep: list[str] | None = None) -> DataF
     The reason is 'malformed_json' when the payload is not one JSON object,
     'bad_speed' when the speed is NULL, missing or unusable, else NULL.
     """
-    extra = [F.col(c) for c in (keep or [])]
-    text = records.select("record_id", *extra,
-                          payload_text(F.col("payload")).alias("value"))
-    parsed = text.select("*", parse_reading(F.col("value")).alias("_r"),
-                         is_json_object(F.col("value")).alias("_obj"))
-    out = parsed.select("record_id", *(keep or []), "value", *reading_columns(F.col("_r")),
-                        "_obj")
+    keep = keep or []
+    parsed = _parse(records, keep, with_text=True)
+    out = parsed.select("record_id", *keep, "value", *reading_columns(F.col("_r")),
+                        parsed_is_object(F.col("_r")).alias("_obj"))
     reason = (F.when(~F.col("_obj"), F.lit("malformed_json"))
               .when(F.col("speed").isNull(), F.lit("bad_speed")))
     return out.withColumn("reason", reason).drop("_obj")

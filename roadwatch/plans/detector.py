@@ -89,7 +89,7 @@ def shard_union(spark: SparkSession, folder: str,
     The shard list defaults to the shard ids present; each source is a scan
     whose shard filter is pushed into the Parquet reader.
     """
-    records = tables.reading_records(spark, folder)
+    records = tables.reading_records(spark, folder, spread_out=False)
     if shards is None:
         shards = sorted(r.shard_id for r in records.select("shard_id").distinct().collect())
     sources = [records.where(F.col("shard_id") == s) for s in shards]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.alerts import alert_json
-from roadwatch.functions.envelopes import alert_fields
+from roadwatch.functions.envelopes import decode_entry, decoded_fields
 from roadwatch.operators import alerts as A
 from roadwatch.operators import changes as C
 from roadwatch.operators import readings as R
@@ -162,9 +162,12 @@ def alert_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts wrapped as base64 envelope entries and decoded back."""
     alerts = A.speeding_alerts(R.speeding(R.parse_records(tables.reading_records(spark, folder))),
                                tables.drivers(spark, folder))
-    entry = F.struct(F.struct(F.base64(F.encode(alert_json(), "UTF-8")).alias("data")).alias("kinesis"))
+    entry = F.struct(F.col("record_id").cast("string").alias("eventID"),
+                     F.struct(F.base64(F.encode(alert_json(), "UTF-8")).alias("data")).alias("kinesis"))
     wrapped = alerts.select("record_id", entry.alias("entry"))
-    return wrapped.select("record_id", *alert_fields(F.col("entry")))
+    decoded = wrapped.select("record_id",
+                             F.inline(F.array(F.struct(decode_entry(F.col("entry")).alias("_d")))))
+    return decoded.select("record_id", *decoded_fields(F.col("_d")))
 
 
 def store_to_archive(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,8 +29,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def reading_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "reading_records")
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Round-robin an input that has fewer partitions than there are cores.
+
+    A table stored as a few large unsplittable files would otherwise parse
+    in a few tasks; a large input already has many splits and is returned
+    unchanged, with no shuffle.
+    """
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def reading_records(spark: SparkSession, folder: str, spread_out: bool = True) -> DataFrame:
+    df = read_table(spark, folder, "reading_records")
+    return spread(df) if spread_out else df
 
 
 def drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +52,7 @@ def drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def device_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "device_lines")
+    return spread(read_table(spark, folder, "device_lines"))
 
 
 def drive_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +60,8 @@ def drive_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "alert_envelopes")
+    return spread(read_table(spark, folder, "alert_envelopes"))
 
 
 def change_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "change_envelopes")
+    return spread(read_table(spark, folder, "change_envelopes"))

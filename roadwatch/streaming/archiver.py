@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators import changes as C
 from roadwatch.sinks.files import batch_path, write_batch
+from roadwatch.sources.tables import spread
 
 
 def archive_stream(envelopes: DataFrame, delay: str = "1 day") -> DataFrame:
@@ -36,6 +37,7 @@ def _write_archive_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def _write_counts_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    batch = spread(batch)
     write_batch(C.envelope_counts(batch), os.path.join(root, "envelope_counts"), batch_id)
     write_batch(C.incomplete_changes(C.change_entries(batch)), os.path.join(root, "incomplete"), batch_id)
 

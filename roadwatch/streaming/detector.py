@@ -26,6 +26,7 @@ from roadwatch.operators import alerts as A
 from roadwatch.operators import readings as R
 from roadwatch.operators.store import read_current, write_store_batch
 from roadwatch.sinks.files import write_batch
+from roadwatch.sources.tables import spread
 
 ALERT_SINK_COLUMNS = A.ALERT_COLUMNS + ["key", "value"]
 
@@ -59,7 +60,7 @@ class DetectorSinks:
 def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], DataFrame],
                   sinks: DetectorSinks) -> None:
     """Run the detector over one batch of raw records."""
-    classified = R.classify_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = R.classify_records(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(classified.where(F.col("reason").isNotNull())
                     .select("record_id", "value", "reason"), sinks.rejects, batch_id)
@@ -106,7 +107,7 @@ def process_outbox_batch(batch: DataFrame, batch_id: int, load_registry: Callabl
     """Readings to keyed alert records and addressed notifications for one batch."""
     from roadwatch.operators import notifications as N
 
-    violations = R.speeding(R.parse_records(batch))
+    violations = R.speeding(R.parse_records(spread(batch)))
     alerts = A.speeding_alerts(violations, load_registry())
     keyed = (alerts.withColumn("value", alert_json())
              .withColumn("alert_key", content_key(F.col("value")))).persist(StorageLevel.MEMORY_AND_DISK)
