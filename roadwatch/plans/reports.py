@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import analytics as AN
 from roadwatch.operators import readings as R
+from roadwatch.operators import risk as RK
 from roadwatch.session import workspace
 from roadwatch.sinks.files import read_parquet, write_parquet
 from roadwatch.sources import tables
@@ -129,3 +130,15 @@ def arrival_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate arrival-delay percentiles per shard."""
     readings = R.parse_records(_records(spark, folder), keep=["shard_id", "arrival_time"])
     return AN.arrival_lag_percentiles(readings)
+
+
+def speeding_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each plate's learned chance of speeding in the week after the data.
+
+    A logistic regression is fit on weekly plate features against whether
+    the plate sped the following week, then applied to the last week.  The
+    scores are written out, so the model is fit once per run.
+    """
+    scored = RK.speeding_risk(_distinct_readings(spark, folder))
+    out = write_parquet(scored, workspace(spark, "speeding-risk"))
+    return read_parquet(spark, out)

@@ -76,10 +76,27 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], D
         classified.unpersist()
 
 
+def observed(records: DataFrame, name: str = "detector_input") -> DataFrame:
+    """Attach per-batch counters (records, payload bytes) to a record stream.
+
+    They appear in each batch's progress report under ``name``; no extra job
+    runs for them.
+    """
+    return records.observe(name, F.count(F.lit(1)).alias("records"),
+                           F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("bytes"))
+
+
+def start_console_preview(records: DataFrame, rows: int = 20, processing_time: str = "5 seconds"):
+    """Print each batch's violations to the console, for interactive runs only."""
+    violations = R.speeding(R.parse_records(records))
+    return (violations.writeStream.format("console").option("numRows", str(rows))
+            .option("truncate", "false").trigger(processingTime=processing_time).start())
+
+
 def start_detector(records: DataFrame, load_registry: Callable[[], DataFrame], sinks: DetectorSinks,
                    processing_time: str | None = "5 seconds", available_now: bool = False):
     """Start the detector over a stream of raw records; returns the query."""
-    writer = (records.writeStream
+    writer = (observed(records).writeStream
               .foreachBatch(lambda df, bid: process_batch(df, bid, load_registry, sinks))
               .option("checkpointLocation", sinks.checkpoint))
     if available_now:

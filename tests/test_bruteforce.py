@@ -239,3 +239,26 @@ def test_semi_and_anti_partition_violations(spark, data_root, folder_name):
     reg = {r.record_id for r in detector.registered_speeders(spark, folder).collect()}
     unreg = {r.record_id for r in detector.unregistered_speeders(spark, folder).collect()}
     assert reg | unreg == v and not (reg & unreg)
+
+
+def test_risk_model_beats_chance_on_a_held_out_week(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.sql import functions as F
+    from roadwatch.operators import readings as R
+    from roadwatch.operators import risk as RK
+    from roadwatch.sources import tables
+    features = RK.weekly_features(R.distinct_readings(tables.reading_records(spark, sf001))).checkpoint()
+    data = RK.labelled(features)
+    held = data.agg(F.max("week_start")).first()[0]
+    model = RK.risk_pipeline().fit(data.where(F.col("week_start") < held))
+    scored = model.transform(data.where(F.col("week_start") == held))
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
+    base = data.where(F.col("week_start") == held)
+    positives = base.where("label = 1").count()
+    assert 0 < positives < base.count()
+    assert auc > 0.52, auc
+    out = reports.speeding_risk_model(spark, sf001)
+    plates = R.distinct_readings(tables.reading_records(spark, sf001))
+    assert out.count() == out.select("licensePlate").distinct().count()
+    assert out.where("p_speeding < 0 OR p_speeding > 1 OR p_speeding IS NULL").count() == 0
+    assert out.count() == RK.weekly_features(plates).select("licensePlate").distinct().count()

@@ -113,3 +113,46 @@ def test_stream_to_outbox_one_row_per_alert(spark, sf001):
     assert out.count() == records.select("key").distinct().count()
     assert out.select("alert_key").distinct().count() == out.count()
     assert out.where("status NOT IN ('ready', 'invalid_phone')").count() == 0
+
+
+def test_detector_reports_observed_counts(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="detector-observe-")
+    sinks = SD.DetectorSinks(os.path.join(root, "sinks"))
+
+    def loader():
+        return tables.drivers(spark, sf0001)
+
+    q = SD.start_detector(record_stream(spark, tables.table_path(sf0001, "reading_records")),
+                          loader, sinks, available_now=True)
+    q.awaitTermination()
+    metrics = [p["observedMetrics"]["detector_input"] for p in q.recentProgress
+               if p.get("observedMetrics")]
+    total = tables.reading_records(spark, sf0001).count()
+    assert sum(m["records"] for m in metrics) == total
+
+
+def test_camera_csv_files_read_like_lines(spark, scratch):
+    from roadwatch.operators import devices as D
+    from roadwatch.sources.device import read_device_csv
+    # Made-up camera files: a header, quoted commas, doubled quotes, a short line.
+    files = {
+        "a.csv": 'licensePlate,longitude,latitude,city,state,speed\n'
+                 'AAA 111,-83.0,40.0,"Columbus, East",Ohio,80\n'
+                 'BBB-222,-83.1,40.1,"Say ""Hi""",Ohio,77\n'
+                 'CCC 333,-83.2\n',
+        "b.csv": 'licensePlate,longitude,latitude,city,state,speed\n'
+                 ' DDD 444 ,-84.0,41.0,Dayton,Ohio,90\n',
+    }
+    folder = os.path.join(scratch, "camera-files")
+    os.makedirs(folder)
+    lines = []
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+        for i, line in enumerate(text.split("\n")[:-1]):
+            lines.append((name, i, line))
+    from_files = _bag(read_device_csv(spark, folder))
+    as_lines = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    from_lines = _bag(D.split_lines(as_lines).select(
+        "licensePlate", "longitude", "latitude", "city", "state", "speed"))
+    assert from_files == from_lines
