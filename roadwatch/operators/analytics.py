@@ -290,3 +290,45 @@ def heavy_hitter_plates(readings: DataFrame, share: float = 0.01) -> DataFrame:
     total = plated.agg(F.count(F.lit(1))).scalar()
     counts = plated.groupBy("licensePlate").agg(F.count(F.lit(1)).alias("count_estimate"))
     return counts.where(F.col("count_estimate") >= total * F.lit(share))
+
+
+def violations_by_hour_of_day(readings: DataFrame) -> DataFrame:
+    """Per UTC hour of day (0 to 23): readings with a speed, violations, share."""
+    timed = (readings.withColumn("event_time", event_time(F.col("iottimestamp")))
+             .where(F.col("event_time").isNotNull() & F.col("speed").isNotNull())
+             .withColumn("hour", F.substring("iottimestamp", 12, 2).cast("int")))
+    agg = timed.groupBy("hour").agg(F.count(F.lit(1)).alias("readings"),
+                                    _count_if(_is_violation()).alias("violations"))
+    return agg.withColumn("share", F.col("violations").cast("double") / F.col("readings"))
+
+
+def camera_daily_volume(classified: DataFrame) -> DataFrame:
+    """Per camera and UTC arrival day: records, rejects and violations.
+
+    A camera whose records fall away or whose rejects jump stands out here.
+    """
+    day = F.to_date(F.date_format(F.to_utc_timestamp("arrival_time", F.current_timezone()),
+                                  "yyyy-MM-dd"))
+    return (classified.groupBy("partition_key", day.alias("day"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 _count_if(F.col("reason").isNotNull()).alias("rejects"),
+                 _count_if(_is_violation()).alias("violations")))
+
+
+# Bands of speed above the limit, as (label, lowest excess, highest excess).
+EXCESS_BANDS = [("1-5", 1, 5), ("6-10", 6, 10), ("11-20", 11, 20), ("21-30", 21, 30),
+                ("31+", 31, None)]
+
+
+def speed_excess_bands(violations: DataFrame, limit: int = SPEED_LIMIT) -> DataFrame:
+    """Violations by how far they exceed the limit, with distinct plates."""
+    excess = F.col("speed") - F.lit(limit)
+    band = None
+    for label, lo, hi in EXCESS_BANDS:
+        cond = excess >= lo if hi is None else excess.between(lo, hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return (violations.withColumn("band", band)
+            .groupBy("band")
+            .agg(F.count(F.lit(1)).alias("violations"),
+                 F.countDistinct("licensePlate").alias("plates"),
+                 F.max("speed").alias("max_speed")))

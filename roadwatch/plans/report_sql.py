@@ -132,3 +132,24 @@ SELECT licensePlate, timezone('UTC', min(event_time)) AS session_start,
        count(*) AS readings, count(*) FILTER (WHERE speed > 75) AS violations, max(speed) AS max_speed
 FROM n GROUP BY licensePlate, sid
 """
+
+VIOLATIONS_BY_HOUR_OF_DAY_SQL = _DISTINCT + """
+SELECT CAST(substr(iottimestamp, 12, 2) AS INTEGER) AS hour, count(*) AS readings,
+       count(*) FILTER (WHERE speed > 75) AS violations,
+       (count(*) FILTER (WHERE speed > 75))::DOUBLE / count(*) AS share
+FROM dreadings WHERE event_time IS NOT NULL AND speed IS NOT NULL GROUP BY 1
+"""
+
+CAMERA_DAILY_VOLUME_SQL = READINGS_CTE + """
+SELECT partition_key, CAST(timezone('UTC', arrival_time) AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (WHERE NOT is_object OR speed IS NULL) AS rejects,
+       count(*) FILTER (WHERE speed > 75) AS violations
+FROM readings GROUP BY 1, 2
+"""
+
+SPEED_EXCESS_BANDS_SQL = _DISTINCT + """
+SELECT CASE WHEN speed - 75 <= 5 THEN '1-5' WHEN speed - 75 <= 10 THEN '6-10'
+            WHEN speed - 75 <= 20 THEN '11-20' WHEN speed - 75 <= 30 THEN '21-30' ELSE '31+' END AS band,
+       count(*) AS violations, count(DISTINCT licensePlate) AS plates, max(speed) AS max_speed
+FROM dviolations GROUP BY 1
+"""

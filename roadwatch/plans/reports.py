@@ -142,3 +142,19 @@ def speeding_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     scored = RK.speeding_risk(_distinct_readings(spark, folder))
     out = write_parquet(scored, workspace(spark, "speeding-risk"))
     return read_parquet(spark, out)
+
+
+def violations_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """When speeding happens: readings and violations per UTC hour of day."""
+    return AN.violations_by_hour_of_day(_distinct_readings(spark, folder))
+
+
+def camera_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per camera and arrival day: records, rejects and violations."""
+    classified = R.classify_records(_records(spark, folder), keep=["partition_key", "arrival_time"])
+    return AN.camera_daily_volume(classified)
+
+
+def speed_excess_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations grouped by how far over the limit they were."""
+    return AN.speed_excess_bands(_distinct_violations(spark, folder))
