@@ -59,11 +59,6 @@ def parsed_is_object(parsed: Column) -> Column:
     return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull(), F.lit(False))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object; false for anything else."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
-
-
 def speed_value(speed_text: Column) -> Column:
     """Integer speed from its text, truncating a fraction; NULL if unusable."""
     digits = F.regexp_extract(speed_text, SPEED_PATTERN, 1)

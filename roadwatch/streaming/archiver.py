@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadwatch.operators import changes as C
 from roadwatch.sinks.files import batch_path, write_batch

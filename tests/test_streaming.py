@@ -156,3 +156,24 @@ def test_camera_csv_files_read_like_lines(spark, scratch):
     from_lines = _bag(D.split_lines(as_lines).select(
         "licensePlate", "longitude", "latitude", "city", "state", "speed"))
     assert from_files == from_lines
+
+
+def test_store_compaction_keeps_the_current_rows(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+    from roadwatch.operators import store as S
+    root = os.path.join(scratch, "store-log")
+    violations = R.speeding(R.parse_records(tables.reading_records(spark, sf001)))
+    bounds = violations.agg(F.min("record_id"), F.max("record_id")).first()
+    step = (bounds[1] - bounds[0]) // 4 + 1
+
+    def part(b):
+        return violations.where(F.col("record_id").between(bounds[0] + b * step,
+                                                           bounds[0] + (b + 1) * step - 1))
+
+    for b in range(4):
+        S.write_store_batch(part(b), root, b)
+    S.write_store_batch(part(1), root, 1)
+    full = _bag(S.read_current(spark, root))
+    snap = S.compact(spark, root, os.path.join(scratch, "store-snapshots"), 2)
+    assert _bag(S.read_current_from(spark, root, snap, 2)) == full
+    assert full == _bag(S.latest_per_key(S.store_rows(violations)))
