@@ -36,7 +36,7 @@ def test_restart_after_failed_batch_adds_nothing(spark, sf0001):
     def crash_in_second_batch(df, batch_id):
         calls["n"] += 1
         if batch_id == 1 and calls["n"] == 2:
-            # Write part of the batch's sinks, then fail as a lost driver would.
+            # Write part of the batch's sinks, then fail the way a crash mid-batch would.
             classified = R.classify_records(df)
             from roadwatch.sinks.files import write_batch
             write_batch(classified.where("reason IS NOT NULL").select("record_id", "value", "reason"),
