@@ -31,9 +31,14 @@ def hourly_counts_stream(records: DataFrame, delay: str = "3 days", size: str =
 
 
 def start_window_counts(counts: DataFrame, root: str, available_now: bool = True,
-                        processing_time: str = "5 seconds"):
-    """Write window updates per batch; each batch folder is replaced on retry."""
-    writer = (counts.writeStream.outputMode("update")
+                        processing_time: str = "5 seconds", output_mode: str = "update"):
+    """Write window results per batch; each batch folder is replaced on retry.
+
+    ``update`` writes every changed window each batch (a finite run ends with
+    every window's final value); ``append`` writes each window once, when the
+    watermark closes it, as a live job would.
+    """
+    writer = (counts.writeStream.outputMode(output_mode)
               .foreachBatch(lambda df, bid: write_batch(df, os.path.join(root, "updates"), bid))
               .option("checkpointLocation", os.path.join(root, "_checkpoint")))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from roadwatch.operators import alerts as A
 from roadwatch.operators import readings as R
-from roadwatch.plans import detector, notifier, streams
+from roadwatch.plans import detector, notifier, reports, streams
 from roadwatch.sources import tables
 from roadwatch.streaming import detector as SD
 from roadwatch.streaming import notifier as SN
@@ -177,3 +177,23 @@ def test_store_compaction_keeps_the_current_rows(spark, sf001, scratch):
     snap = S.compact(spark, root, os.path.join(scratch, "store-snapshots"), 2)
     assert _bag(S.read_current_from(spark, root, snap, 2)) == full
     assert full == _bag(S.latest_per_key(S.store_rows(violations)))
+
+
+def test_append_mode_emits_each_closed_window_once(spark, sf001, scratch):
+    from roadwatch.streaming import windows as SW
+    root = os.path.join(scratch, "windows-append")
+    inbox = os.path.join(root, "input")
+    replay_in_order(tables.reading_records(spark, sf001, spread_out=False), inbox, "record_id", 6)
+    counts = SW.hourly_counts_stream(record_stream(spark, inbox, 1), delay="1 hour")
+    SW.start_window_counts(counts, root, output_mode="append").awaitTermination()
+    emitted = spark.read.parquet(os.path.join(root, "updates"))
+    assert emitted.count() > 0
+    assert emitted.groupBy("window_start", "state").count().where("count > 1").count() == 0
+    batch = {(r.window_start, r.state): (r.violations, r.plates)
+             for r in reports.hourly_violation_counts(spark, sf001).collect()}
+    late_free = 0
+    for r in emitted.collect():
+        got = (r.violations, r.plates)
+        assert got[0] <= batch[(r.window_start, r.state)][0]
+        late_free += got == batch[(r.window_start, r.state)]
+    assert late_free >= 0.9 * emitted.count()
