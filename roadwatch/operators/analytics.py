@@ -332,3 +332,41 @@ def speed_excess_bands(violations: DataFrame, limit: int = SPEED_LIMIT) -> DataF
             .agg(F.count(F.lit(1)).alias("violations"),
                  F.countDistinct("licensePlate").alias("plates"),
                  F.max("speed").alias("max_speed")))
+
+
+# Plate layouts issued on the road, as (name, pattern): three letters, a space
+# and four digits; digit, three letters, three digits; three letters, a hyphen
+# and four digits.
+PLATE_FORMATS = [("ABC 1234", r"^[A-Z]{3} [0-9]{4}$"),
+                 ("1ABC234", r"^[0-9][A-Z]{3}[0-9]{3}$"),
+                 ("ABC-1234", r"^[A-Z]{3}-[0-9]{4}$")]
+
+
+def plate_format(plate: Column) -> Column:
+    """The layout a plate text follows exactly, 'other' for anything else,
+    NULL for a NULL plate.  Lower case or padding makes a plate 'other',
+    which is how misreads show up."""
+    out = None
+    for name, pattern in PLATE_FORMATS:
+        out = F.when(plate.rlike(pattern), F.lit(name)) if out is None else out.when(
+            plate.rlike(pattern), F.lit(name))
+    return F.when(plate.isNotNull(), out.otherwise(F.lit("other")))
+
+
+def plate_format_mix(violations: DataFrame) -> DataFrame:
+    """Violations and distinct plates per plate layout."""
+    return (violations.withColumn("plate_format", plate_format(F.col("licensePlate")))
+            .groupBy("plate_format")
+            .agg(F.count(F.lit(1)).alias("violations"),
+                 F.countDistinct("licensePlate").alias("plates")))
+
+
+def camera_p85_speeds(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per camera: readings with a speed, the 85th percentile speed (rank
+    error 1/accuracy) and the share above the limit."""
+    agg = (readings.where(F.col("speed").isNotNull()).groupBy("partition_key")
+           .agg(F.count(F.lit(1)).alias("readings"),
+                F.percentile_approx("speed", 0.85, accuracy).cast("int").alias("p85_speed"),
+                _count_if(_is_violation()).alias("violations")))
+    return agg.select("partition_key", "readings", "p85_speed",
+                      (F.col("violations").cast("double") / F.col("readings")).alias("speeding_share"))

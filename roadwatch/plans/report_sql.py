@@ -153,3 +153,13 @@ SELECT CASE WHEN speed - 75 <= 5 THEN '1-5' WHEN speed - 75 <= 10 THEN '6-10'
        count(*) AS violations, count(DISTINCT licensePlate) AS plates, max(speed) AS max_speed
 FROM dviolations GROUP BY 1
 """
+
+PLATE_FORMAT_MIX_SQL = _DISTINCT + """
+SELECT CASE WHEN licensePlate IS NULL THEN NULL
+            WHEN regexp_full_match(licensePlate, '[A-Z]{3} [0-9]{4}') THEN 'ABC 1234'
+            WHEN regexp_full_match(licensePlate, '[0-9][A-Z]{3}[0-9]{3}') THEN '1ABC234'
+            WHEN regexp_full_match(licensePlate, '[A-Z]{3}-[0-9]{4}') THEN 'ABC-1234'
+            ELSE 'other' END AS plate_format,
+       count(*) AS violations, count(DISTINCT licensePlate) AS plates
+FROM dviolations GROUP BY 1
+"""

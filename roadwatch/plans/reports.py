@@ -158,3 +158,13 @@ def camera_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 def speed_excess_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Violations grouped by how far over the limit they were."""
     return AN.speed_excess_bands(_distinct_violations(spark, folder))
+
+
+def plate_format_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations by plate layout; misread plates land in 'other'."""
+    return AN.plate_format_mix(_distinct_violations(spark, folder))
+
+
+def camera_p85_speeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Per camera: the 85th percentile speed and the share above the limit."""
+    return AN.camera_p85_speeds(R.parse_records(_records(spark, folder), keep=["partition_key"]))

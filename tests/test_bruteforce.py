@@ -262,3 +262,18 @@ def test_risk_model_beats_chance_on_a_held_out_week(spark, sf001):
     assert out.count() == out.select("licensePlate").distinct().count()
     assert out.where("p_speeding < 0 OR p_speeding > 1 OR p_speeding IS NULL").count() == 0
     assert out.count() == RK.weekly_features(plates).select("licensePlate").distinct().count()
+
+
+def test_camera_p85_within_rank_bound(spark, sf001):
+    con, cte = _readings_duck(sf001)
+    per_camera = collections.defaultdict(list)
+    for cam, speed in con.sql(cte + " SELECT partition_key, speed FROM readings "
+                                    "WHERE speed IS NOT NULL").fetchall():
+        per_camera[cam].append(speed)
+    rows = reports.camera_p85_speeds(spark, sf001).collect()
+    assert {r.partition_key for r in rows} == set(per_camera)
+    for r in rows:
+        vals = per_camera[r.partition_key]
+        assert r.readings == len(vals)
+        assert _rank_ok(vals, 0.85, r.p85_speed)
+        assert math.isclose(r.speeding_share, sum(v > 75 for v in vals) / len(vals))

@@ -38,6 +38,7 @@ CASES = [
     (reports.violations_by_hour_of_day, report_sql.VIOLATIONS_BY_HOUR_OF_DAY_SQL),
     (reports.camera_daily_volume, report_sql.CAMERA_DAILY_VOLUME_SQL),
     (reports.speed_excess_bands, report_sql.SPEED_EXCESS_BANDS_SQL),
+    (reports.plate_format_mix, report_sql.PLATE_FORMAT_MIX_SQL),
     (notifier.decode_alerts, notifier_sql.DECODE_ALERTS_SQL),
     (notifier.notification_status, notifier_sql.NOTIFICATION_STATUS_SQL),
     (notifier.subscribers, notifier_sql.SUBSCRIBERS_SQL),
