@@ -204,11 +204,11 @@ def window_violation_counts(violations: DataFrame, size: str = "1 hour",
                           *(by or []), *[a for a in ["violations", "plates"] if a in grouped.columns])
 
 
-def drive_sessions(readings: DataFrame, gap_minutes: int = 30, chunk_seconds: int = 3600) -> DataFrame:
+def drive_sessions(readings: DataFrame, gap_minutes: int = 30, chunk_seconds: int = 300) -> DataFrame:
     """Split each plate's readings into sessions separated by a gap.
 
     A reading opens a session when its plate has no reading in the
-    ``gap_minutes`` before it.  Ordering happens inside (plate, time chunk)
+    ``gap_minutes`` before it.  Ordering happens inside (plate, five-minute chunk)
     windows; the plate-wide carry between chunks uses one summary row per
     chunk.  A plate with a third of all readings is therefore spread over
     its chunks instead of landing in one task.

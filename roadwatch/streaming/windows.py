@@ -13,21 +13,22 @@ from roadwatch.sinks.files import write_batch
 
 
 def hourly_counts_stream(records: DataFrame, delay: str = "3 days", size: str = "1 hour") -> DataFrame:
-    """Streaming violations and distinct plates per event-time window and state.
+    """Streaming violations per event-time window, state and plate.
 
-    Identical payloads count once (deduplicated within the watermark), and
-    windows older than the watermark are finalised and their state dropped.
+    Identical payloads count once (deduplicated within the watermark).  The
+    state is one count per (window, state, plate), spread over partitions;
+    distinct plates per window are counted when the sink is read, so no set
+    of plates is ever held as one value.
     """
     readings = (R.parse_records(records.select("record_id", "payload"), keep=["payload"])
                 .withColumn("event_time", event_time(F.col("iottimestamp")))
                 .where(F.col("event_time").isNotNull()))
     violations = R.speeding(readings).withWatermark("event_time", delay)
     unique = violations.dropDuplicatesWithinWatermark(["payload"])
-    counts = (unique.groupBy(F.window("event_time", size).alias("w"), "state")
-              .agg(F.count(F.lit(1)).alias("violations"),
-                   F.size(F.collect_set("licensePlate")).cast("long").alias("plates")))
+    counts = (unique.groupBy(F.window("event_time", size).alias("w"), "state", "licensePlate")
+              .agg(F.count(F.lit(1)).alias("violations")))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "state", "violations", "plates")
+                         "state", "licensePlate", "violations")
 
 
 def start_window_counts(counts: DataFrame, root: str, available_now: bool = True,
@@ -47,8 +48,16 @@ def start_window_counts(counts: DataFrame, root: str, available_now: bool = True
 
 
 def read_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """The last emitted value of every (window, state)."""
+    """Violations and distinct plates per (window, state) from the sink.
+
+    The last emitted count of every (window, state, plate) is kept, then
+    summed per window and state; a NULL plate adds violations, not plates.
+    """
     updates = spark.read.parquet(os.path.join(root, "updates"))
-    last = updates.groupBy("window_start", "state").agg(
-        F.max(F.struct("batch_id", "window_end", "violations", "plates")).alias("_u"))
-    return last.select("window_start", "_u.window_end", "state", "_u.violations", "_u.plates")
+    last = updates.groupBy("window_start", "state", "licensePlate").agg(
+        F.max(F.struct("batch_id", "window_end", "violations")).alias("_u"))
+    return (last.groupBy("window_start", "state")
+            .agg(F.max("_u.window_end").alias("window_end"),
+                 F.sum("_u.violations").cast("long").alias("violations"),
+                 F.count("licensePlate").alias("plates"))
+            .select("window_start", "window_end", "state", "violations", "plates"))

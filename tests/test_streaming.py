@@ -188,12 +188,14 @@ def test_append_mode_emits_each_closed_window_once(spark, sf001, scratch):
     SW.start_window_counts(counts, root, output_mode="append").awaitTermination()
     emitted = spark.read.parquet(os.path.join(root, "updates"))
     assert emitted.count() > 0
-    assert emitted.groupBy("window_start", "state").count().where("count > 1").count() == 0
+    keys = ["window_start", "state", "licensePlate"]
+    assert emitted.groupBy(*keys).count().where("count > 1").count() == 0
     batch = {(r.window_start, r.state): (r.violations, r.plates)
              for r in reports.hourly_violation_counts(spark, sf001).collect()}
+    windows = SW.read_window_counts(spark, root).collect()
     late_free = 0
-    for r in emitted.collect():
+    for r in windows:
         got = (r.violations, r.plates)
         assert got[0] <= batch[(r.window_start, r.state)][0]
         late_free += got == batch[(r.window_start, r.state)]
-    assert late_free >= 0.9 * emitted.count()
+    assert late_free >= 0.9 * len(windows)
