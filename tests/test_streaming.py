@@ -199,3 +199,29 @@ def test_append_mode_emits_each_closed_window_once(spark, sf001, scratch):
         assert got[0] <= batch[(r.window_start, r.state)][0]
         late_free += got == batch[(r.window_start, r.state)]
     assert late_free >= 0.9 * len(windows)
+
+
+def test_current_state_upserts_in_slices(spark, sf001):
+    from pyspark.sql import functions as F
+    from roadwatch.operators import changes as C
+    entries = C.change_entries(tables.change_envelopes(spark, sf001))
+    whole = C.current_state(entries)
+    cut = entries.agg(F.percentile_approx("envelope_id", 0.5)).first()[0]
+    first = C.merge_into_current(None, entries.where(F.col("envelope_id") <= cut))
+    both = C.merge_into_current(first, entries.where(F.col("envelope_id") > cut))
+    assert _bag(both) == _bag(whole)
+
+
+def test_backfill_does_not_depend_on_batching(spark, sf001):
+    from pyspark.sql import functions as F
+    root = tempfile.mkdtemp(prefix="backfill-")
+    sinks = SD.DetectorSinks(root)
+    records = tables.reading_records(spark, sf001)
+
+    def loader():
+        return tables.drivers(spark, sf001)
+
+    for b, (lo, hi) in enumerate([(0, 3000), (3000, 7000), (7000, 10**12)]):
+        SD.process_batch(records.where(F.col("record_id").between(lo, hi - 1)), b, loader, sinks)
+    assert _bag(SD.read_alerts(spark, sinks)) == _bag(detector.speeding_alerts(spark, sf001))
+    assert SD.read_store(spark, sinks).count() == streams.violation_store_upsert(spark, sf001).count()
