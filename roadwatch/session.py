@@ -67,3 +67,24 @@ def workspace(spark: SparkSession, name: str) -> str:
     """
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int,
+                 target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a cluster run sized to the input.
+
+    Shuffle partitions start at input size over ``target_partition_bytes``
+    (at least three waves of the cluster's cores) and adaptive execution
+    coalesces them towards the same target at run time; scans split files
+    at 256 MiB; large stream state lives in RocksDB.
+    """
+    cores = max(1, executor_cores * executors)
+    partitions = max(3 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }

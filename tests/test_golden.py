@@ -152,3 +152,11 @@ def test_change_feed_cases(spark):
     state = {(r.licensePlate, r.iottimestamp): r for r in C.current_state(ent).collect()}
     assert set(state) == {("AAA 111", ts), ("CCC 333", ts), ("DDD 444", ts)}
     assert state[("AAA 111", ts)].speed == 91
+
+
+def test_cluster_conf_scales_with_input():
+    from roadwatch.session import cluster_conf
+    big = cluster_conf(100 * 1024**4, executor_cores=8, executors=1000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = cluster_conf(10 * 1024**2, executor_cores=8, executors=10)
+    assert int(small["spark.sql.shuffle.partitions"]) == 240
