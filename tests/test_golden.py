@@ -76,6 +76,7 @@ def test_event_time_forms(spark):
 
 
 def test_payload_parsing_edges(spark):
+    # Made-up payloads, some deliberately corrupted (invalid UTF-8, non-objects).
     payloads = [b'{"speed": 80, "licensePlate": "X"}', b"[]", b"42", b"null", b"",
                 b'{"LicensePlate": "Y", "speed": "90"}', b'{"city": "\xff\xfeAb", "speed": "77"}',
                 b'{"licensePlate":"Z","speed":"88","extra":1}']
@@ -98,6 +99,7 @@ def test_phone_endpoints(spark):
 
 
 def test_alert_entry_reasons(spark):
+    # Made-up alerts; some entries are deliberately corrupted (bad base64, cut JSON).
     good = {"iottimestamp": "2020-07-01 10:00:00", "licensePlate": "AAA 111", "longitude": "-83.0",
             "latitude": "40.0", "city": "Columbus", "state": "Ohio", "speed": 90,
             "first_name": "Ada", "last_name": "Lane", "myphone": "2025550101"}
@@ -127,6 +129,7 @@ def test_alert_entry_reasons(spark):
 
 
 def test_change_feed_cases(spark):
+    # Made-up change entries, including incomplete and wrongly tagged images.
     ts = "2020-07-01 10:00:00"
     entries = [
         B.change("c1", "INSERT", "000000000000000000001", "AAA 111", ts, B.image("AAA 111", ts)),
