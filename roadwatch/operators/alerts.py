@@ -23,7 +23,10 @@ def registry_owners(drivers: DataFrame) -> DataFrame:
     """Registry rows keyed by plate under the reading's column name.
 
     A NULL plate can match nothing, so those rows are dropped up front.
+    Already-keyed owner rows pass through unchanged.
     """
+    if "licenseplate" not in drivers.columns and "licensePlate" in drivers.columns:
+        return drivers.select("licensePlate", *OWNER_FIELDS)
     return (drivers.where(F.col("licenseplate").isNotNull())
             .select(F.col("licenseplate").alias("licensePlate"), *OWNER_FIELDS))
 

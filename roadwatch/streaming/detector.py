@@ -61,19 +61,20 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], D
                   sinks: DetectorSinks) -> None:
     """Run the detector over one batch of raw records."""
     classified = R.classify_records(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    owners = A.registry_owners(load_registry()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(classified.where(F.col("reason").isNotNull())
                     .select("record_id", "value", "reason"), sinks.rejects, batch_id)
         violations = R.speeding(classified.select(*R.READING_COLUMNS))
         write_store_batch(violations, sinks.store, batch_id)
-        drivers = load_registry()
-        alerts = A.speeding_alerts(violations, drivers)
+        alerts = A.speeding_alerts(violations, owners)
         keyed = (alerts.withColumn("value", alert_json())
                  .withColumn("key", content_key(F.col("value"))))
         write_batch(keyed.select(*ALERT_SINK_COLUMNS), sinks.alerts, batch_id)
-        write_batch(A.unregistered_violations(violations, drivers), sinks.unregistered, batch_id)
+        write_batch(A.unregistered_violations(violations, owners), sinks.unregistered, batch_id)
     finally:
         classified.unpersist()
+        owners.unpersist()
 
 
 def observed(records: DataFrame, name: str = "detector_input") -> DataFrame:
