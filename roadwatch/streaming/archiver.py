@@ -11,7 +11,7 @@ from roadwatch.sinks.files import batch_path, write_batch
 from roadwatch.sources.tables import spread
 
 
-def archive_stream(envelopes: DataFrame, delay: str = "1 day") -> DataFrame:
+def archive_stream(envelopes: DataFrame, delay: str = "7 days") -> DataFrame:
     """Archive lines of complete after-images, one per distinct eventID."""
     lines = _archive_lines(C.change_entries(envelopes, keep=["invoked_at"]))
     return (lines.withWatermark("invoked_at", delay)
@@ -42,7 +42,7 @@ def _write_counts_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_archiver(envelopes: DataFrame, root: str, available_now: bool = True,
-                   processing_time: str = "5 seconds", delay: str = "1 day"):
+                   processing_time: str = "5 seconds", delay: str = "7 days"):
     """Start the archive stream and the per-envelope accounting stream."""
     archive = (archive_stream(envelopes, delay).writeStream
                .foreachBatch(lambda df, bid: _write_archive_batch(df, bid, root))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from roadwatch.operators import notifications as N
 
 
-def outbox_stream(envelopes: DataFrame, delay: str = "1 day") -> DataFrame:
+def outbox_stream(envelopes: DataFrame, delay: str = "7 days") -> DataFrame:
     """One outbox row per distinct eventID among decodable entries.
 
     Redelivered entries are dropped by eventID while the watermark on the
-    invocation time is within ``delay`` of their first delivery; the state
-    is checkpointed, so a restart does not send them again.
+    invocation time is within ``delay`` of their first delivery; the delay
+    must exceed the longest pause between invocations, since a redelivery
+    comes with the next one.  The state is checkpointed, so a restart does
+    not send them again.
     """
     decoded = N.decoded_alerts(envelopes, keep=["invoked_at"])
     unique = (decoded.withWatermark("invoked_at", delay)
@@ -30,7 +32,7 @@ def rejects_stream(envelopes: DataFrame) -> DataFrame:
 
 
 def start_notifier(envelopes: DataFrame, root: str, available_now: bool = True,
-                   processing_time: str = "5 seconds", delay: str = "1 day"):
+                   processing_time: str = "5 seconds", delay: str = "7 days"):
     """Start the outbox and reject streams; both sinks are exactly-once file sinks."""
     queries = []
     for name, df in [("outbox", outbox_stream(envelopes, delay)), ("rejects", rejects_stream(envelopes))]:

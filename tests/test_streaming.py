@@ -225,3 +225,17 @@ def test_backfill_does_not_depend_on_batching(spark, sf001):
         SD.process_batch(records.where(F.col("record_id").between(lo, hi - 1)), b, loader, sinks)
     assert _bag(SD.read_alerts(spark, sinks)) == _bag(detector.speeding_alerts(spark, sf001))
     assert SD.read_store(spark, sinks).count() == streams.violation_store_upsert(spark, sf001).count()
+
+
+def test_notifier_and_archiver_dedup_across_batches(spark, sf001, scratch):
+    from roadwatch.plans import archiver
+    from roadwatch.streaming import archiver as SA
+    for name, start, read, batch_job in [
+            ("alert_envelopes", SN.start_notifier, SN.read_outbox, notifier.alert_notifier),
+            ("change_envelopes", SA.start_archiver, SA.read_archive, archiver.change_archiver)]:
+        root = os.path.join(scratch, f"multi-{name}")
+        inbox = os.path.join(root, "input")
+        replay_in_order(spark.read.parquet(tables.table_path(sf001, name)), inbox, "envelope_id", 10)
+        for q in start(table_stream(spark, inbox, 1), root):
+            q.awaitTermination()
+        assert _bag(read(spark, root)) == _bag(batch_job(spark, sf001)), name
