@@ -113,3 +113,38 @@ def test_first_deliveries_is_idempotent(spark):
     twice = R.first_deliveries(once)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert sorted(r.record_id for r in once.collect()) == [1, 4]
+
+
+def test_hot_plate_with_a_third_of_the_rows(spark):
+    # Made-up readings: one plate holds a third of them, and one payload is
+    # delivered many times over.
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 3, 1, 0, 0, 0)
+    rows = []
+    for i in range(3000):
+        plate = "HOT 0001" if i % 3 == 0 else f"P{rnd.randint(0, 300):04d}"
+        t = base + dt.timedelta(seconds=rnd.randint(0, 5 * 86400))
+        rows.append((plate, t, rnd.randint(50, 120)))
+    payloads = [B.reading_payload(0, p, str(s)).replace(
+        b"2020-07-01 10:00:00.000001", t.strftime("%Y-%m-%d %H:%M:%S.%f").encode()) for p, t, s in rows]
+    payloads += [payloads[0]] * 500
+    records = B.records(spark, payloads)
+    drivers = B.drivers(spark, [("Ada", "Lane", "HOT 0001", "2025550101"),
+                                ("Bo", "Reed", "HOT 0001", "2025550102")])
+
+    unique = R.distinct_readings(records)
+    per_plate = {r.licensePlate: (r.violations, r.max_speed)
+                 for r in AN.violations_per_plate(R.speeding(unique)).collect()}
+    hot = [s for p, _, s in rows if p == "HOT 0001" and s > 75]
+    assert per_plate["HOT 0001"] == (len(hot), max(hot))
+
+    alerts = A.speeding_alerts(R.speeding(R.parse_records(records)), drivers)
+    hot_records = sum(1 for p, _, s in rows if p == "HOT 0001" and s > 75) + (
+        500 if rows[0][0] == "HOT 0001" and rows[0][2] > 75 else 0)
+    assert alerts.count() == 2 * hot_records
+    first = A.first_alert_per_plate(alerts).collect()
+    assert len(first) == 1 and first[0].first_name == "Ada"
+
+    sessions = AN.drive_sessions(unique).where("licensePlate = 'HOT 0001'")
+    assert sessions.agg(F.sum("readings")).first()[0] == sum(1 for p, _, _ in rows if p == "HOT 0001")
+    assert R.first_deliveries(records).count() == len(set(payloads))
