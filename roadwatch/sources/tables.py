@@ -36,10 +36,13 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     in a few tasks; a large input already has many splits and is returned
     unchanged, with no shuffle.
     """
-    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(target)
+    return df if partitions >= target else df.repartition(target)
 
 
 def reading_records(spark: SparkSession, folder: str, spread_out: bool = True) -> DataFrame:

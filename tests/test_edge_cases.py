@@ -148,3 +148,20 @@ def test_hot_plate_with_a_third_of_the_rows(spark):
     sessions = AN.drive_sessions(unique).where("licensePlate = 'HOT 0001'")
     assert sessions.agg(F.sum("readings")).first()[0] == sum(1 for p, _, _ in rows if p == "HOT 0001")
     assert R.first_deliveries(records).count() == len(set(payloads))
+
+
+def test_owner_groups_on_a_long_chain(spark):
+    from roadwatch.operators import registry as G
+    # Made-up registry: plate i shares a phone with plate i + 1, so all 120
+    # plates form one group linked only through a long chain, plus a loner
+    # and rows with invalid phones or no plate.
+    rows = []
+    for i in range(120):
+        rows.append((f"F{i}", "Chain", f"PL{i:04d}", f"202555{i:04d}"))
+        rows.append((f"G{i}", "Chain", f"PL{i + 1:04d}" if i < 119 else "PL0000", f"202555{i:04d}"))
+    rows += [("Lo", "Ner", "ZZZ 999", "n/a"), ("No", "Plate", None, "2025550000")]
+    groups = {r.licenseplate: (r.group_id, r.group_plates)
+              for r in G.owner_groups(B.drivers(spark, rows)).collect()}
+    assert groups["ZZZ 999"] == ("ZZZ 999", 1)
+    chain = {k: v for k, v in groups.items() if k.startswith("PL")}
+    assert len(chain) == 120 and set(chain.values()) == {("PL0000", 120)}
