@@ -39,10 +39,19 @@ def _run(queries) -> None:
 
 
 def speed_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole detector over the record stream; returns the alert sink."""
+    """The whole detector over the record stream; returns the alert sink.
+
+    It runs with the live 5-second processing-time trigger and is stopped
+    once everything in the input folder has been processed.
+    """
     sinks = SD.DetectorSinks(workspace(spark, "speed-alert-stream"))
     records = record_stream(spark, tables.table_path(folder, "reading_records"))
-    _run(SD.start_detector(records, _registry_loader(spark, folder), sinks, available_now=True))
+    query = SD.start_detector(records, _registry_loader(spark, folder), sinks,
+                              processing_time="5 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return SD.read_alerts(spark, sinks)
 
 
