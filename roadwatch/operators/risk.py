@@ -88,7 +88,11 @@ def risk_pipeline(max_iter: int = 50) -> Pipeline:
 
 def speeding_risk(readings: DataFrame) -> DataFrame:
     """Train on every labelled plate-week and score each plate's next week."""
-    features = weekly_features(readings).checkpoint()
+    return score_plates(weekly_features(readings).checkpoint())
+
+
+def score_plates(features: DataFrame) -> DataFrame:
+    """Fit on every labelled plate-week of ``features`` and score all plates."""
     model = risk_pipeline().fit(labelled(features))
     scored = model.transform(scoring_rows(features))
     return scored.select("licensePlate", "week_start",
@@ -96,3 +100,24 @@ def speeding_risk(readings: DataFrame) -> DataFrame:
                          F.col("violations").cast("long").alias("violations"),
                          F.col("prior_violations").cast("long").alias("prior_violations"),
                          vector_to_array("probability")[1].alias("p_speeding"))
+
+
+def held_out_auc(features: DataFrame) -> tuple[object, float | None, int]:
+    """Fit on all labelled weeks but the last and score that last week.
+
+    Returns the held-out week, its area under the ROC curve (None when the
+    week has a single class) and the number of training rows.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    data = labelled(features)
+    held = data.agg(F.max("week_start")).first()[0]
+    train = data.where(F.col("week_start") < F.lit(held))
+    test = data.where(F.col("week_start") == F.lit(held))
+    rows = train.count()
+    classes = test.select("label").distinct().count()
+    if rows == 0 or classes < 2:
+        return held, None, rows
+    model = risk_pipeline().fit(train)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    return held, auc, rows

@@ -137,10 +137,17 @@ def speeding_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
     A logistic regression is fit on weekly plate features against whether
     the plate sped the following week, then applied to the last week.  The
-    scores are written out, so the model is fit once per run.
+    scores are written out, so the model is fit once per run; beside them a
+    metrics table records the area under the ROC curve on the last labelled
+    week when the model is fit without it.
     """
-    scored = RK.speeding_risk(_distinct_readings(spark, folder))
-    out = write_parquet(scored, workspace(spark, "speeding-risk"))
+    root = workspace(spark, "speeding-risk")
+    features = RK.weekly_features(_distinct_readings(spark, folder)).checkpoint()
+    week, auc, rows = RK.held_out_auc(features)
+    metrics = spark.createDataFrame([(week, auc, rows)],
+                                    "held_out_week date, auc double, training_rows bigint")
+    write_parquet(metrics, f"{root}/metrics")
+    out = write_parquet(RK.score_plates(features), f"{root}/scores")
     return read_parquet(spark, out)
 
 
