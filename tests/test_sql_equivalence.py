@@ -102,3 +102,26 @@ def test_odd_rows_match_sql(spark, data_root, job, sql):
         pytest.skip("no odd-row tables next to the data folders")
     problem = diff(spark_rows(job(spark, folder)), duckdb_rows(duckdb_connection(folder), sql))
     assert problem is None, problem
+
+
+TIME_CASES = [
+    (detector.typed_readings, reading_sql.TYPED_READINGS_SQL),
+    (reports.daily_plate_summary, report_sql.DAILY_PLATE_SUMMARY_SQL),
+    (reports.hourly_violation_counts, report_sql.HOURLY_VIOLATION_COUNTS_SQL),
+    (reports.plate_drive_sessions, report_sql.PLATE_DRIVE_SESSIONS_SQL),
+    (reports.late_readings, report_sql.LATE_READINGS_SQL),
+    (reports.micro_batch_counts, report_sql.MICRO_BATCH_COUNTS_SQL),
+    (reports.camera_daily_volume, report_sql.CAMERA_DAILY_VOLUME_SQL),
+    (reports.violations_by_hour_of_day, report_sql.VIOLATIONS_BY_HOUR_OF_DAY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TIME_CASES, ids=[c[0].__name__ for c in TIME_CASES])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, duck, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        problem = diff(spark_rows(job(spark, sf001)), duckdb_rows(duck, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert problem is None, problem
