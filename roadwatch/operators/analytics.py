@@ -370,3 +370,41 @@ def camera_p85_speeds(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
                 _count_if(_is_violation()).alias("violations")))
     return agg.select("partition_key", "readings", "p85_speed",
                       (F.col("violations").cast("double") / F.col("readings")).alias("speeding_share"))
+
+
+def coordinate_cell(text: Column, per_degree: int = 100) -> Column:
+    """Lower edge of the grid cell holding a coordinate given as text.
+
+    The text is read as an exact decimal and floored to 1/per_degree of a
+    degree (0.01 degrees, about 1 km, by default); unreadable text is NULL.
+    """
+    value = text.try_cast("decimal(12,6)")
+    return (F.floor(value * F.lit(per_degree)) / F.lit(per_degree)).cast("double")
+
+
+def speeding_hotspots(violations: DataFrame, per_degree: int = 100) -> DataFrame:
+    """Violations, distinct plates and top speed per state and map cell."""
+    cells = (violations.withColumn("lat_cell", coordinate_cell(F.col("latitude"), per_degree))
+             .withColumn("lon_cell", coordinate_cell(F.col("longitude"), per_degree))
+             .where(F.col("lat_cell").isNotNull() & F.col("lon_cell").isNotNull()))
+    return (cells.groupBy("state", "lat_cell", "lon_cell")
+            .agg(F.count(F.lit(1)).alias("violations"),
+                 F.countDistinct("licensePlate").alias("plates"),
+                 F.max("speed").alias("max_speed")))
+
+
+def shard_redelivery_rate(records: DataFrame) -> DataFrame:
+    """Per shard: records, redelivered records and their share.
+
+    A record is a redelivery when a record with the same payload bytes and a
+    smaller record_id exists anywhere in the stream.  First deliveries are
+    found by a partially aggregated ``min`` per payload, then removed with an
+    anti join on the unique record_id.
+    """
+    firsts = records.groupBy("payload").agg(F.min("record_id").alias("record_id"))
+    repeats = records.select("record_id", "shard_id").join(firsts, "record_id", "left_anti")
+    per_shard = records.groupBy("shard_id").agg(F.count(F.lit(1)).alias("records"))
+    again = repeats.groupBy("shard_id").agg(F.count(F.lit(1)).alias("redelivered"))
+    out = per_shard.join(again, "shard_id", "left").select(
+        "shard_id", "records", F.coalesce(F.col("redelivered"), F.lit(0)).cast("long").alias("redelivered"))
+    return out.withColumn("share", F.col("redelivered").cast("double") / F.col("records"))

@@ -163,3 +163,22 @@ SELECT CASE WHEN licensePlate IS NULL THEN NULL
        count(*) AS violations, count(DISTINCT licensePlate) AS plates
 FROM dviolations GROUP BY 1
 """
+
+SPEEDING_HOTSPOTS_SQL = _DISTINCT + """,
+cells AS (
+  SELECT *, CAST(floor(TRY_CAST(latitude AS DECIMAL(12, 6)) * 100) / 100 AS DOUBLE) AS lat_cell,
+         CAST(floor(TRY_CAST(longitude AS DECIMAL(12, 6)) * 100) / 100 AS DOUBLE) AS lon_cell
+  FROM dviolations)
+SELECT state, lat_cell, lon_cell, count(*) AS violations, count(DISTINCT licensePlate) AS plates,
+       max(speed) AS max_speed
+FROM cells WHERE lat_cell IS NOT NULL AND lon_cell IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+SHARD_REDELIVERY_RATE_SQL = """
+WITH ranked AS (
+  SELECT shard_id, row_number() OVER (PARTITION BY payload ORDER BY record_id) > 1 AS again
+  FROM reading_records)
+SELECT shard_id, count(*) AS records, count(*) FILTER (WHERE again) AS redelivered,
+       (count(*) FILTER (WHERE again))::DOUBLE / count(*) AS share
+FROM ranked GROUP BY shard_id
+"""

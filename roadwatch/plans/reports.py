@@ -175,3 +175,13 @@ def plate_format_mix(spark: SparkSession, folder: str) -> DataFrame:
 def camera_p85_speeds(spark: SparkSession, folder: str) -> DataFrame:
     """Per camera: the 85th percentile speed and the share above the limit."""
     return AN.camera_p85_speeds(R.parse_records(_records(spark, folder), keep=["partition_key"]))
+
+
+def speeding_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per state and 0.01-degree map cell, for patrol planning."""
+    return AN.speeding_hotspots(_distinct_violations(spark, folder))
+
+
+def shard_redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stream shard: the share of records that repeat an earlier payload."""
+    return AN.shard_redelivery_rate(_records(spark, folder))

@@ -39,6 +39,8 @@ CASES = [
     (reports.camera_daily_volume, report_sql.CAMERA_DAILY_VOLUME_SQL),
     (reports.speed_excess_bands, report_sql.SPEED_EXCESS_BANDS_SQL),
     (reports.plate_format_mix, report_sql.PLATE_FORMAT_MIX_SQL),
+    (reports.speeding_hotspots, report_sql.SPEEDING_HOTSPOTS_SQL),
+    (reports.shard_redelivery_rate, report_sql.SHARD_REDELIVERY_RATE_SQL),
     (notifier.decode_alerts, notifier_sql.DECODE_ALERTS_SQL),
     (notifier.notification_status, notifier_sql.NOTIFICATION_STATUS_SQL),
     (notifier.subscribers, notifier_sql.SUBSCRIBERS_SQL),
