@@ -29,12 +29,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
-    """Round-robin an input that has fewer partitions than there are cores.
+def spread(df: DataFrame, parallelism: int | None = None, key: str | None = None) -> DataFrame:
+    """Spread an input that has fewer partitions than there are cores.
 
     A table stored as a few large unsplittable files would otherwise parse
     in a few tasks; a large input already has many splits and is returned
-    unchanged, with no shuffle.
+    unchanged, with no shuffle.  With ``key`` (a unique id) rows are hashed
+    on it, which is deterministic on retry without the sort a round-robin
+    repartition needs.
     """
     try:
         target = parallelism or df.sparkSession.sparkContext.defaultParallelism
@@ -42,12 +44,14 @@ def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df if partitions >= target else df.repartition(target)
+    if partitions >= target:
+        return df
+    return df.repartition(target, key) if key else df.repartition(target)
 
 
 def reading_records(spark: SparkSession, folder: str, spread_out: bool = True) -> DataFrame:
     df = read_table(spark, folder, "reading_records")
-    return spread(df) if spread_out else df
+    return spread(df, key="record_id") if spread_out else df
 
 
 def drivers(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +67,8 @@ def drive_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "alert_envelopes"))
+    return spread(read_table(spark, folder, "alert_envelopes"), key="envelope_id")
 
 
 def change_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "change_envelopes"))
+    return spread(read_table(spark, folder, "change_envelopes"), key="envelope_id")

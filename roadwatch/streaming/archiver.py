@@ -36,7 +36,7 @@ def _write_archive_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def _write_counts_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    batch = spread(batch)
+    batch = spread(batch, key="envelope_id")
     write_batch(C.envelope_counts(batch), os.path.join(root, "envelope_counts"), batch_id)
     write_batch(C.incomplete_changes(C.change_entries(batch)), os.path.join(root, "incomplete"), batch_id)
 

@@ -60,7 +60,7 @@ class DetectorSinks:
 def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], DataFrame],
                   sinks: DetectorSinks) -> None:
     """Run the detector over one batch of raw records."""
-    classified = R.classify_records(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = R.classify_records(spread(batch, key="record_id")).persist(StorageLevel.MEMORY_AND_DISK)
     owners = A.registry_owners(load_registry()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(classified.where(F.col("reason").isNotNull())
@@ -125,7 +125,7 @@ def process_outbox_batch(batch: DataFrame, batch_id: int, load_registry: Callabl
     """Readings to keyed alert records and addressed notifications for one batch."""
     from roadwatch.operators import notifications as N
 
-    violations = R.speeding(R.parse_records(spread(batch)))
+    violations = R.speeding(R.parse_records(spread(batch, key="record_id")))
     alerts = A.speeding_alerts(violations, load_registry())
     keyed = (alerts.withColumn("value", alert_json())
              .withColumn("alert_key", content_key(F.col("value")))).persist(StorageLevel.MEMORY_AND_DISK)
