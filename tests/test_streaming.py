@@ -239,3 +239,24 @@ def test_notifier_and_archiver_dedup_across_batches(spark, sf001, scratch):
         for q in start(table_stream(spark, inbox, 1), root):
             q.awaitTermination()
         assert _bag(read(spark, root)) == _bag(batch_job(spark, sf001)), name
+
+
+def test_stream_dedup_over_many_batches_loses_no_identity(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+    from roadwatch.functions.readings import event_time
+    from roadwatch.streaming.dedup import dedup_readings
+    root = os.path.join(scratch, "dedup-batches")
+    inbox = os.path.join(root, "input")
+    records = tables.reading_records(spark, sf001, spread_out=False)
+    replay_in_order(records, inbox, "record_id", 6)
+    query = (dedup_readings(record_stream(spark, inbox, 1)).writeStream.format("parquet")
+             .option("path", os.path.join(root, "out"))
+             .option("checkpointLocation", os.path.join(root, "_checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    out = spark.read.parquet(os.path.join(root, "out"))
+    identities = (R.parse_records(records).withColumn("event_time", event_time(F.col("iottimestamp")))
+                  .where("licensePlate IS NOT NULL AND event_time IS NOT NULL")
+                  .select("licensePlate", "event_time").distinct())
+    assert out.count() == identities.count()
+    assert out.select("licensePlate", "event_time").distinct().count() == out.count()
