@@ -94,3 +94,21 @@ SELECT endpoint, count(DISTINCT (first_name, last_name)) AS drivers,
 FROM good WHERE endpoint IS NOT NULL GROUP BY endpoint
 HAVING count(DISTINCT (first_name, last_name)) >= 2
 """
+
+# The notice text, filled in the same order as the jobs fill it.
+_MESSAGE = """printf('Speeding notice for %s %s: vehicle %s was recorded in %s, %s at speed %s near longitude %s, latitude %s at %s UTC.',
+       coalesce(first_name, ''), coalesce(last_name, ''), coalesce(licensePlate, ''), coalesce(city, ''),
+       coalesce(state, ''), coalesce(CAST(speed AS VARCHAR), ''), coalesce(longitude, ''),
+       coalesce(latitude, ''), coalesce(iottimestamp, ''))"""
+
+NOTIFICATION_OUTBOX_SQL = ENTRIES_CTE + f"""
+SELECT envelope_id, position::INTEGER AS position, eventID AS alert_key, endpoint, {_MESSAGE} AS message,
+       CASE WHEN endpoint IS NOT NULL THEN 'ready' ELSE 'invalid_phone' END AS status
+FROM good
+"""
+
+OUTBOX_SQL = ENTRIES_CTE + f"""
+SELECT eventID AS alert_key, endpoint, {_MESSAGE} AS message,
+       CASE WHEN endpoint IS NOT NULL THEN 'ready' ELSE 'invalid_phone' END AS status
+FROM firsts
+"""

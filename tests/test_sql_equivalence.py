@@ -42,6 +42,9 @@ CASES = [
     (reports.speeding_hotspots, report_sql.SPEEDING_HOTSPOTS_SQL),
     (reports.shard_redelivery_rate, report_sql.SHARD_REDELIVERY_RATE_SQL),
     (notifier.decode_alerts, notifier_sql.DECODE_ALERTS_SQL),
+    (notifier.notification_outbox, notifier_sql.NOTIFICATION_OUTBOX_SQL),
+    (notifier.alert_notifier, notifier_sql.OUTBOX_SQL),
+    (streams.stream_notifier, notifier_sql.OUTBOX_SQL),
     (notifier.notification_status, notifier_sql.NOTIFICATION_STATUS_SQL),
     (notifier.subscribers, notifier_sql.SUBSCRIBERS_SQL),
     (notifier.alert_envelope_counts, notifier_sql.ALERT_ENVELOPE_COUNTS_SQL),
@@ -95,6 +98,9 @@ def test_drives_jobs_match_sql(spark, sf001, duck):
     (detector.reading_rejects, reading_sql.READING_REJECTS_SQL),
     (reports.violations_by_location, report_sql.VIOLATIONS_BY_LOCATION_SQL),
     (notifier.decode_alerts, notifier_sql.DECODE_ALERTS_SQL),
+    (notifier.notification_outbox, notifier_sql.NOTIFICATION_OUTBOX_SQL),
+    (notifier.alert_notifier, notifier_sql.OUTBOX_SQL),
+    (streams.stream_notifier, notifier_sql.OUTBOX_SQL),
     (archiver.violation_current_state, archiver_sql.VIOLATION_CURRENT_STATE_SQL),
 ], ids=["alerts", "rejects", "locations", "decode", "current_state"])
 def test_odd_rows_match_sql(spark, data_root, job, sql):
