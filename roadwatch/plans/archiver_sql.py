@@ -82,3 +82,21 @@ SELECT eventID, count(*) AS copies, min(envelope_id) AS first_envelope_id,
        max(envelope_id) AS last_envelope_id
 FROM judged WHERE eventID IS NOT NULL GROUP BY eventID HAVING count(*) >= 2
 """
+
+# Archive lines of complete after-images, in reading field order.
+_LINES_CTE = CHANGES_CTE + """,
+lines AS (
+  SELECT envelope_id, position, eventID,
+         json_object('iottimestamp', iottimestamp, 'licensePlate', licensePlate, 'longitude', longitude,
+                     'latitude', latitude, 'city', city, 'state', state, 'speed', speed)::VARCHAR AS line
+  FROM judged WHERE complete)
+"""
+
+ARCHIVE_RECORDS_SQL = _LINES_CTE + """
+SELECT envelope_id, position, line FROM lines
+"""
+
+CHANGE_ARCHIVE_SQL = _LINES_CTE + """
+SELECT eventID, line FROM lines
+QUALIFY row_number() OVER (PARTITION BY eventID ORDER BY envelope_id, position) = 1
+"""

@@ -86,3 +86,34 @@ FROM readings WHERE NOT is_object OR speed IS NULL
 SHARD_UNION_SQL = """
 SELECT record_id, shard_id, partition_key, arrival_time, payload FROM reading_records
 """
+
+# Alerts with their compact JSON (NULL fields omitted) and SMS endpoint.
+_VALUED_CTE = READINGS_CTE + r""",
+valued AS (
+  SELECT *,
+         json_strip_nulls(json_object('iottimestamp', iottimestamp, 'licensePlate', licensePlate,
+             'longitude', longitude, 'latitude', latitude, 'city', city, 'state', state,
+             'speed', speed, 'first_name', first_name, 'last_name', last_name,
+             'myphone', myphone))::VARCHAR AS value,
+         CASE WHEN regexp_full_match(myphone, '(?:\+?1|001)?[-. ]?\(?([0-9]{3})\)?[-. ]?([0-9]{3})[-. ]?([0-9]{4})(?:x[0-9]+)?')
+              THEN '+1' || regexp_extract(myphone, '^(?:\+?1|001)?[-. ]?\(?([0-9]{3})\)?[-. ]?([0-9]{3})[-. ]?([0-9]{4})(?:x[0-9]+)?$', 1)
+                   || regexp_extract(myphone, '^(?:\+?1|001)?[-. ]?\(?([0-9]{3})\)?[-. ]?([0-9]{3})[-. ]?([0-9]{4})(?:x[0-9]+)?$', 2)
+                   || regexp_extract(myphone, '^(?:\+?1|001)?[-. ]?\(?([0-9]{3})\)?[-. ]?([0-9]{3})[-. ]?([0-9]{4})(?:x[0-9]+)?$', 3)
+              END AS endpoint
+  FROM alerts)
+"""
+
+ALERT_RECORDS_SQL = _VALUED_CTE + """
+SELECT record_id, lower(sha256(value)) AS key, value FROM valued
+"""
+
+# One notification per distinct alert: the alert JSON's SHA-256 keys it.
+STREAM_TO_OUTBOX_SQL = _VALUED_CTE + """
+SELECT DISTINCT lower(sha256(value)) AS alert_key, endpoint,
+       printf('Speeding notice for %s %s: vehicle %s was recorded in %s, %s at speed %s near longitude %s, latitude %s at %s UTC.',
+              coalesce(first_name, ''), coalesce(last_name, ''), coalesce(licensePlate, ''), coalesce(city, ''),
+              coalesce(state, ''), coalesce(CAST(speed AS VARCHAR), ''), coalesce(longitude, ''),
+              coalesce(latitude, ''), coalesce(iottimestamp, '')) AS message,
+       CASE WHEN endpoint IS NOT NULL THEN 'ready' ELSE 'invalid_phone' END AS status
+FROM valued
+"""

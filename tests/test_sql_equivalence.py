@@ -17,6 +17,11 @@ CASES = [
     (detector.unregistered_speeders, reading_sql.UNREGISTERED_SPEEDERS_SQL),
     (detector.first_alert_per_plate, reading_sql.FIRST_ALERT_PER_PLATE_SQL),
     (detector.reading_rejects, reading_sql.READING_REJECTS_SQL),
+    (detector.alert_records, reading_sql.ALERT_RECORDS_SQL),
+    (streams.stream_to_outbox, reading_sql.STREAM_TO_OUTBOX_SQL),
+    (archiver.archive_records, archiver_sql.ARCHIVE_RECORDS_SQL),
+    (archiver.change_archiver, archiver_sql.CHANGE_ARCHIVE_SQL),
+    (streams.stream_change_archive, archiver_sql.CHANGE_ARCHIVE_SQL),
     (detector.shard_union, reading_sql.SHARD_UNION_SQL),
     (reports.violations_per_plate, report_sql.VIOLATIONS_PER_PLATE_SQL),
     (reports.repeat_offenders, report_sql.REPEAT_OFFENDERS_SQL),
@@ -96,6 +101,11 @@ def test_drives_jobs_match_sql(spark, sf001, duck):
 @pytest.mark.parametrize("job,sql", [
     (detector.speeding_alerts, reading_sql.SPEEDING_ALERTS_SQL),
     (detector.reading_rejects, reading_sql.READING_REJECTS_SQL),
+    (detector.alert_records, reading_sql.ALERT_RECORDS_SQL),
+    (streams.stream_to_outbox, reading_sql.STREAM_TO_OUTBOX_SQL),
+    (archiver.archive_records, archiver_sql.ARCHIVE_RECORDS_SQL),
+    (archiver.change_archiver, archiver_sql.CHANGE_ARCHIVE_SQL),
+    (streams.stream_change_archive, archiver_sql.CHANGE_ARCHIVE_SQL),
     (reports.violations_by_location, report_sql.VIOLATIONS_BY_LOCATION_SQL),
     (notifier.decode_alerts, notifier_sql.DECODE_ALERTS_SQL),
     (notifier.notification_outbox, notifier_sql.NOTIFICATION_OUTBOX_SQL),
