@@ -20,9 +20,14 @@ def ascii_upper(text: Column) -> Column:
     return F.translate(text, ASCII_LOWER, ASCII_UPPER)
 
 
+# Characters with the Unicode White_Space property, as a regex class.
+WHITE_SPACE_CLASS = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+                     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
 def strip_whitespace(text: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(text, f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
 
 
 def blank_to_null(text: Column) -> Column:

@@ -117,3 +117,22 @@ SELECT DISTINCT lower(sha256(value)) AS alert_key, endpoint,
        CASE WHEN endpoint IS NOT NULL THEN 'ready' ELSE 'invalid_phone' END AS status
 FROM valued
 """
+
+# Unicode white space and ASCII upper-casing, as the canonical plate uses them.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_CANON = ("translate(regexp_replace(PLATE, '^" + _WS + "+|" + _WS + "+$', '', 'g'), "
+          "'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')")
+
+PLATE_VARIANT_MATCHES_SQL = READINGS_CTE + r""",
+unmatched AS (
+  SELECT licensePlate, count(*) AS violations FROM violations v
+  WHERE licensePlate IS NOT NULL AND NOT EXISTS (SELECT 1 FROM owners o WHERE o.plate = v.licensePlate)
+  GROUP BY licensePlate),
+canon_unmatched AS (
+  SELECT *, """ + _CANON.replace("PLATE", "licensePlate") + r""" AS canon FROM unmatched),
+canon_registry AS (
+  SELECT DISTINCT plate AS registry_plate, """ + _CANON.replace("PLATE", "plate") + r""" AS canon
+  FROM owners)
+SELECT u.licensePlate AS reading_plate, r.registry_plate, u.violations
+FROM canon_unmatched u JOIN canon_registry r USING (canon) WHERE canon <> ''
+"""

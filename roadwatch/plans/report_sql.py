@@ -182,3 +182,9 @@ SELECT shard_id, count(*) AS records, count(*) FILTER (WHERE again) AS redeliver
        (count(*) FILTER (WHERE again))::DOUBLE / count(*) AS share
 FROM ranked GROUP BY shard_id
 """
+
+HEAVY_HITTER_PLATES_SQL = READINGS_CTE + """,
+plated AS (SELECT licensePlate FROM readings WHERE licensePlate IS NOT NULL)
+SELECT licensePlate, count(*) AS count_estimate FROM plated GROUP BY licensePlate
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM plated)
+"""

@@ -165,3 +165,23 @@ def test_owner_groups_on_a_long_chain(spark):
     assert groups["ZZZ 999"] == ("ZZZ 999", 1)
     chain = {k: v for k, v in groups.items() if k.startswith("PL")}
     assert len(chain) == 120 and set(chain.values()) == {("PL0000", 120)}
+
+
+def test_canonical_plate_agrees_across_engines(spark):
+    import duckdb
+    from roadwatch.operators.alerts import canonical_plate
+    from roadwatch.plans import reading_sql
+    # Made-up plates with Unicode spaces, tabs and non-ASCII letters.
+    plates = ["\u00a0AAA 111\u3000", "\u00e1\u00e1\u00e1 111", "\tbbb-222 ", "x\u2028", " ", "Ab c\u200a"]
+    df = spark.createDataFrame([(p,) for p in plates], "p string")
+    got = {r.p: r.c for r in df.select("p", canonical_plate(F.col("p")).alias("c")).collect()}
+    white = ("\t\n\x0b\f\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+             + "\u2028\u2029\u202f\u205f\u3000")
+    expected = {p: p.strip(white).translate(str.maketrans("abcdefghijklmnopqrstuvwxyz",
+                                                          "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+                for p in plates}
+    assert got == expected
+    con = duckdb.connect()
+    expr = reading_sql._CANON.replace("PLATE", "p")
+    rows = con.execute(f"SELECT p, {expr} FROM (SELECT unnest(?) AS p)", [plates]).fetchall()
+    assert dict(rows) == expected

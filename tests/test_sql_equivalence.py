@@ -18,6 +18,8 @@ CASES = [
     (detector.first_alert_per_plate, reading_sql.FIRST_ALERT_PER_PLATE_SQL),
     (detector.reading_rejects, reading_sql.READING_REJECTS_SQL),
     (detector.alert_records, reading_sql.ALERT_RECORDS_SQL),
+    (detector.plate_variant_matches, reading_sql.PLATE_VARIANT_MATCHES_SQL),
+    (reports.heavy_hitter_plates, report_sql.HEAVY_HITTER_PLATES_SQL),
     (streams.stream_to_outbox, reading_sql.STREAM_TO_OUTBOX_SQL),
     (archiver.archive_records, archiver_sql.ARCHIVE_RECORDS_SQL),
     (archiver.change_archiver, archiver_sql.CHANGE_ARCHIVE_SQL),
@@ -102,6 +104,8 @@ def test_drives_jobs_match_sql(spark, sf001, duck):
     (detector.speeding_alerts, reading_sql.SPEEDING_ALERTS_SQL),
     (detector.reading_rejects, reading_sql.READING_REJECTS_SQL),
     (detector.alert_records, reading_sql.ALERT_RECORDS_SQL),
+    (detector.plate_variant_matches, reading_sql.PLATE_VARIANT_MATCHES_SQL),
+    (reports.heavy_hitter_plates, report_sql.HEAVY_HITTER_PLATES_SQL),
     (streams.stream_to_outbox, reading_sql.STREAM_TO_OUTBOX_SQL),
     (archiver.archive_records, archiver_sql.ARCHIVE_RECORDS_SQL),
     (archiver.change_archiver, archiver_sql.CHANGE_ARCHIVE_SQL),
