@@ -54,3 +54,21 @@ SELECT nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
        nullif(city, '') AS city, nullif(state, '') AS state, speed
 FROM drive_rows
 """
+
+# Plates linked through shared valid phone endpoints, closed transitively.
+OWNER_GROUPS_SQL = f"""
+WITH RECURSIVE plates AS (
+  SELECT DISTINCT licenseplate AS plate FROM drivers WHERE licenseplate IS NOT NULL),
+edges AS (
+  SELECT DISTINCT licenseplate AS plate,
+         regexp_extract(myphone, {_PHONE}, 1) || regexp_extract(myphone, {_PHONE}, 2)
+         || regexp_extract(myphone, {_PHONE}, 3) AS endpoint
+  FROM drivers WHERE licenseplate IS NOT NULL AND regexp_matches(myphone, {_PHONE})),
+linked AS (
+  SELECT DISTINCT a.plate AS p1, b.plate AS p2 FROM edges a JOIN edges b USING (endpoint)),
+reach(p, q) AS (
+  SELECT plate, plate FROM plates
+  UNION
+  SELECT reach.p, linked.p2 FROM reach JOIN linked ON reach.q = linked.p1)
+SELECT p AS licenseplate, min(q) AS group_id, count(*) AS group_plates FROM reach GROUP BY p
+"""

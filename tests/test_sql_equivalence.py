@@ -70,6 +70,7 @@ CASES = [
     (registry.multi_owner_plates, registry_sql.MULTI_OWNER_PLATES_SQL),
     (registry.registry_duplicates, registry_sql.REGISTRY_DUPLICATES_SQL),
     (registry.phone_endpoints, registry_sql.PHONE_ENDPOINTS_SQL),
+    (registry.owner_groups, registry_sql.OWNER_GROUPS_SQL),
     (streams.speed_alert_stream, stream_sql.DETECTOR_ALERTS_SQL),
     (streams.speed_alert_backfill, stream_sql.DETECTOR_ALERTS_SQL),
     (streams.speed_alert_restart, stream_sql.DETECTOR_ALERTS_SQL),
