@@ -101,7 +101,7 @@ def test_drives_jobs_match_sql(spark, sf001, duck):
         assert problem is None, f"{job.__name__}: {problem}"
 
 
-@pytest.mark.parametrize("job,sql", [
+ODD_CASES = [
     (detector.speeding_alerts, reading_sql.SPEEDING_ALERTS_SQL),
     (detector.reading_rejects, reading_sql.READING_REJECTS_SQL),
     (detector.alert_records, reading_sql.ALERT_RECORDS_SQL),
@@ -117,7 +117,10 @@ def test_drives_jobs_match_sql(spark, sf001, duck):
     (notifier.alert_notifier, notifier_sql.OUTBOX_SQL),
     (streams.stream_notifier, notifier_sql.OUTBOX_SQL),
     (archiver.violation_current_state, archiver_sql.VIOLATION_CURRENT_STATE_SQL),
-], ids=["alerts", "rejects", "locations", "decode", "current_state"])
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_odd_rows_match_sql(spark, data_root, job, sql):
     import os
     folder = os.path.join(data_root, "odd")
