@@ -69,3 +69,19 @@ def test_location_report_normalises_after_aggregating(spark, sf001):
 def test_reports_stay_on_the_jvm(spark, sf001, job):
     text = plan_text(job(spark, sf001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_hourly_stream_keeps_counts_not_plate_sets(spark, sf001):
+    from roadwatch.sources import tables
+    from roadwatch.streaming.sources import record_stream
+    from roadwatch.streaming.windows import hourly_counts_stream
+    counts = hourly_counts_stream(record_stream(spark, tables.table_path(sf001, "reading_records")))
+    text = plan_text(counts)
+    assert "collect_set" not in text and "collect_list" not in text
+    assert "licensePlate" in counts.columns
+
+
+def test_redelivery_report_uses_aggregates_not_windows(spark, sf001):
+    text = plan_text(reports.shard_redelivery_rate(spark, sf001))
+    assert "Window" not in text
+    assert "LeftAnti" in text
