@@ -408,3 +408,28 @@ def shard_redelivery_rate(records: DataFrame) -> DataFrame:
     out = per_shard.join(again, "shard_id", "left").select(
         "shard_id", "records", F.coalesce(F.col("redelivered"), F.lit(0)).cast("long").alias("redelivered"))
     return out.withColumn("share", F.col("redelivered").cast("double") / F.col("records"))
+
+
+def violation_streaks(violations: DataFrame) -> DataFrame:
+    """Per plate: days with a violation and the longest run of consecutive
+    such UTC days (the earliest when runs tie).
+
+    Violations are reduced to one row per (plate, day) before any window, so
+    the per-plate window holds at most one row per day.
+    """
+    days = (violations.withColumn("day", event_day(F.col("iottimestamp")))
+            .where(F.col("licensePlate").isNotNull() & F.col("day").isNotNull())
+            .select("licensePlate", "day").distinct())
+    ordered = Window.partitionBy("licensePlate").orderBy("day")
+    islands = days.withColumn("_island", F.date_sub(F.col("day"), F.row_number().over(ordered)))
+    runs = (islands.groupBy("licensePlate", "_island")
+            .agg(F.min("day").alias("streak_start"), F.max("day").alias("streak_end"),
+                 F.count(F.lit(1)).alias("length")))
+    best = runs.groupBy("licensePlate").agg(
+        F.max(F.struct("length", F.date_diff(F.lit("9999-12-31").cast("date"), F.col("streak_start"))
+                       .alias("_earlier"), "streak_start", "streak_end")).alias("_b"),
+        F.sum("length").alias("violation_days"))
+    return best.select("licensePlate", F.col("violation_days").cast("long").alias("violation_days"),
+                       F.col("_b.length").alias("longest_streak"),
+                       F.col("_b.streak_start").alias("streak_start"),
+                       F.col("_b.streak_end").alias("streak_end"))

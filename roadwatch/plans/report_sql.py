@@ -188,3 +188,22 @@ plated AS (SELECT licensePlate FROM readings WHERE licensePlate IS NOT NULL)
 SELECT licensePlate, count(*) AS count_estimate FROM plated GROUP BY licensePlate
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM plated)
 """
+
+VIOLATION_STREAKS_SQL = _DISTINCT + """,
+days AS (
+  SELECT DISTINCT licensePlate, CAST(event_time AS DATE) AS day FROM dviolations
+  WHERE licensePlate IS NOT NULL AND event_time IS NOT NULL),
+islands AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY licensePlate ORDER BY day) AS INTEGER) AS island
+  FROM days),
+runs AS (
+  SELECT licensePlate, min(day) AS streak_start, max(day) AS streak_end, count(*) AS length
+  FROM islands GROUP BY licensePlate, island),
+ranked AS (
+  SELECT *, sum(length) OVER (PARTITION BY licensePlate) AS violation_days,
+         row_number() OVER (PARTITION BY licensePlate ORDER BY length DESC, streak_start) AS rn
+  FROM runs)
+SELECT licensePlate, violation_days::BIGINT AS violation_days, length AS longest_streak,
+       streak_start, streak_end
+FROM ranked WHERE rn = 1
+"""

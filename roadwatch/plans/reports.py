@@ -185,3 +185,8 @@ def speeding_hotspots(spark: SparkSession, folder: str) -> DataFrame:
 def shard_redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per stream shard: the share of records that repeat an earlier payload."""
     return AN.shard_redelivery_rate(_records(spark, folder))
+
+
+def violation_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per plate: days with a violation and the longest run of such days."""
+    return AN.violation_streaks(_distinct_violations(spark, folder))

@@ -48,6 +48,7 @@ CASES = [
     (reports.plate_format_mix, report_sql.PLATE_FORMAT_MIX_SQL),
     (reports.speeding_hotspots, report_sql.SPEEDING_HOTSPOTS_SQL),
     (reports.shard_redelivery_rate, report_sql.SHARD_REDELIVERY_RATE_SQL),
+    (reports.violation_streaks, report_sql.VIOLATION_STREAKS_SQL),
     (notifier.decode_alerts, notifier_sql.DECODE_ALERTS_SQL),
     (notifier.notification_outbox, notifier_sql.NOTIFICATION_OUTBOX_SQL),
     (notifier.alert_notifier, notifier_sql.OUTBOX_SQL),
