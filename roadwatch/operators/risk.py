@@ -91,9 +91,12 @@ def speeding_risk(readings: DataFrame) -> DataFrame:
     return score_plates(weekly_features(readings).checkpoint())
 
 
-def score_plates(features: DataFrame) -> DataFrame:
-    """Fit on every labelled plate-week of ``features`` and score all plates."""
-    model = risk_pipeline().fit(labelled(features))
+def score_plates(features: DataFrame, training: DataFrame | None = None) -> DataFrame:
+    """Fit on every labelled plate-week of ``features`` and score all plates.
+
+    ``training`` may pass the labelled rows when they are already built.
+    """
+    model = risk_pipeline().fit(training if training is not None else labelled(features))
     scored = model.transform(scoring_rows(features))
     return scored.select("licensePlate", "week_start",
                          F.col("readings").cast("long").alias("readings"),
@@ -102,15 +105,15 @@ def score_plates(features: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("p_speeding"))
 
 
-def held_out_auc(features: DataFrame) -> tuple[object, float | None, int]:
+def held_out_auc(data: DataFrame) -> tuple[object, float | None, int]:
     """Fit on all labelled weeks but the last and score that last week.
 
-    Returns the held-out week, its area under the ROC curve (None when the
-    week has a single class) and the number of training rows.
+    ``data`` holds the labelled rows.  Returns the held-out week, its area
+    under the ROC curve (None when the week has a single class) and the
+    number of training rows.
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    data = labelled(features)
     held = data.agg(F.max("week_start")).first()[0]
     train = data.where(F.col("week_start") < F.lit(held))
     test = data.where(F.col("week_start") == F.lit(held))

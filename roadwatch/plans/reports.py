@@ -143,11 +143,12 @@ def speeding_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = workspace(spark, "speeding-risk")
     features = RK.weekly_features(_distinct_readings(spark, folder)).checkpoint()
-    week, auc, rows = RK.held_out_auc(features)
+    training = RK.labelled(features).checkpoint()
+    week, auc, rows = RK.held_out_auc(training)
     metrics = spark.createDataFrame([(week, auc, rows)],
                                     "held_out_week date, auc double, training_rows bigint")
     write_parquet(metrics, f"{root}/metrics")
-    out = write_parquet(RK.score_plates(features), f"{root}/scores")
+    out = write_parquet(RK.score_plates(features, training), f"{root}/scores")
     return read_parquet(spark, out)
 
 
