@@ -3,7 +3,7 @@
 For every micro-batch of raw records the detector parses once, persists
 the parsed batch, and writes four sinks: rejects with a reason, the keyed
 violation store, keyed alert records, and violations with no registered
-driver.  The registry is loaded again for every batch, so edits are seen
+driver, plus one row of running counters per batch.  The registry is loaded again for every batch, so edits are seen
 from the next batch on.  Each sink is written to a folder named for the
 batch id and replaced whole, so a batch replayed after a failure rewrites
 its own output and the checkpoint makes a restart resume without loss.
@@ -14,11 +14,12 @@ violations, and no data row reaches the driver.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.alerts import alert_json, content_key
@@ -52,6 +53,10 @@ class DetectorSinks:
     def unregistered(self) -> str:
         return os.path.join(self.root, "unregistered")
 
+    @property
+    def counters(self) -> str:
+        return os.path.join(self.root, "counters")
+
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.root, "_checkpoint")
@@ -62,21 +67,47 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], D
     """Run the detector over one batch of raw records."""
     classified = R.classify_records(spread(batch, key="record_id")).persist(StorageLevel.MEMORY_AND_DISK)
     owners = A.registry_owners(load_registry()).persist(StorageLevel.MEMORY_AND_DISK)
+    tag = f"{batch_id}_{uuid.uuid4().hex[:8]}"
+    seen, sent = Observation(f"detector_batch_{tag}"), Observation(f"detector_alerts_{tag}")
     try:
-        write_batch(classified.where(F.col("reason").isNotNull())
+        counted = classified.observe(
+            seen, F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejects"),
+            F.count(F.when(F.col("speed") > F.lit(R.SPEED_LIMIT), F.lit(1))).alias("violations"))
+        write_batch(counted.where(F.col("reason").isNotNull())
                     .select("record_id", "value", "reason"), sinks.rejects, batch_id)
         violations = R.speeding(classified.select(*R.READING_COLUMNS))
         write_store_batch(violations, sinks.store, batch_id)
-        alerts = A.speeding_alerts(violations, owners)
+        alerts = A.speeding_alerts(violations, owners).observe(
+            sent, F.count(F.lit(1)).alias("alerts"))
         keyed = (alerts.withColumn("value", alert_json())
                  .withColumn("key", content_key(F.col("value"))))
         write_batch(keyed.select(*ALERT_SINK_COLUMNS), sinks.alerts, batch_id)
         write_batch(A.unregistered_violations(violations, owners), sinks.unregistered, batch_id)
+        write_counters(batch.sparkSession, sinks, batch_id, seen.get, sent.get)
     finally:
         classified.unpersist()
         owners.unpersist()
 
 
+COUNTER_SCHEMA = "batch_id bigint, records bigint, rejects bigint, violations bigint, alerts bigint"
+
+
+def write_counters(spark: SparkSession, sinks: DetectorSinks, batch_id: int, seen: dict,
+                   sent: dict) -> None:
+    """Write the batch's running counters: one small row, gathered while the
+    batch's sinks were written."""
+    row = (int(batch_id), seen.get("records", 0), seen.get("rejects", 0),
+           seen.get("violations", 0), sent.get("alerts", 0))
+    write_batch(spark.createDataFrame([row], COUNTER_SCHEMA).drop("batch_id"), sinks.counters, batch_id)
+
+
+def read_counters(spark: SparkSession, sinks: DetectorSinks) -> DataFrame:
+    """Records, rejects, violations and alerts of every detector batch."""
+    return spark.read.parquet(sinks.counters).select(
+        F.col("batch_id").cast("long").alias("batch_id"), "records", "rejects", "violations", "alerts")
+
+
 def observed(records: DataFrame, name: str = "detector_input") -> DataFrame:
     """Attach per-batch counters (records, payload bytes) to a record stream.
 

@@ -260,3 +260,24 @@ def test_stream_dedup_over_many_batches_loses_no_identity(spark, sf001, scratch)
                   .select("licensePlate", "event_time").distinct())
     assert out.count() == identities.count()
     assert out.select("licensePlate", "event_time").distinct().count() == out.count()
+
+
+def test_detector_counters_add_up(spark, sf001):
+    from pyspark.sql import functions as F
+    root = tempfile.mkdtemp(prefix="detector-counters-")
+    sinks = SD.DetectorSinks(os.path.join(root, "sinks"))
+    inbox = os.path.join(root, "input")
+    replay_in_order(tables.reading_records(spark, sf001, spread_out=False), inbox, "record_id", 3)
+
+    def loader():
+        return tables.drivers(spark, sf001)
+
+    SD.start_detector(record_stream(spark, inbox, 1), loader, sinks, available_now=True).awaitTermination()
+    counters = SD.read_counters(spark, sinks)
+    assert counters.count() == 3
+    totals = counters.agg(*[F.sum(c).alias(c) for c in ["records", "rejects", "violations", "alerts"]]).first()
+    batch = streams.speed_alert_backfill(spark, sf001)
+    assert totals["alerts"] == batch.count()
+    assert totals["records"] == tables.reading_records(spark, sf001).count()
+    assert totals["rejects"] == spark.read.parquet(sinks.rejects).count()
+    assert totals["violations"] == R.speeding(R.parse_records(tables.reading_records(spark, sf001))).count()
