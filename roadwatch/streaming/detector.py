@@ -63,8 +63,13 @@ class DetectorSinks:
 
 
 def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], DataFrame],
-                  sinks: DetectorSinks) -> None:
-    """Run the detector over one batch of raw records."""
+                  sinks: DetectorSinks, counters: bool = False) -> None:
+    """Run the detector over one batch of raw records.
+
+    With ``counters`` the batch also writes one row of running counters
+    (records, rejects, violations, alerts), gathered by observing the sink
+    writes; the row itself costs one small extra job.
+    """
     classified = R.classify_records(spread(batch, key="record_id")).persist(StorageLevel.MEMORY_AND_DISK)
     owners = A.registry_owners(load_registry()).persist(StorageLevel.MEMORY_AND_DISK)
     tag = f"{batch_id}_{uuid.uuid4().hex[:8]}"
@@ -84,7 +89,8 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], D
                  .withColumn("key", content_key(F.col("value"))))
         write_batch(keyed.select(*ALERT_SINK_COLUMNS), sinks.alerts, batch_id)
         write_batch(A.unregistered_violations(violations, owners), sinks.unregistered, batch_id)
-        write_counters(batch.sparkSession, sinks, batch_id, seen.get, sent.get)
+        if counters:
+            write_counters(batch.sparkSession, sinks, batch_id, seen.get, sent.get)
     finally:
         classified.unpersist()
         owners.unpersist()
@@ -126,10 +132,11 @@ def start_console_preview(records: DataFrame, rows: int = 20, processing_time: s
 
 
 def start_detector(records: DataFrame, load_registry: Callable[[], DataFrame], sinks: DetectorSinks,
-                   processing_time: str | None = "5 seconds", available_now: bool = False):
+                   processing_time: str | None = "5 seconds", available_now: bool = False,
+                   counters: bool = True):
     """Start the detector over a stream of raw records; returns the query."""
     writer = (observed(records).writeStream
-              .foreachBatch(lambda df, bid: process_batch(df, bid, load_registry, sinks))
+              .foreachBatch(lambda df, bid: process_batch(df, bid, load_registry, sinks, counters))
               .option("checkpointLocation", sinks.checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
