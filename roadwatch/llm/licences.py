@@ -59,7 +59,7 @@ CUES = "(?i)licen[cs]|copyright|reserved|permi(?:ssion|tted)|redistribut|public
 WORD = "[a-z0-9][a-z0-9.+-]*[a-z0-9]|[a-z0-9]"
 
 #: Corpus paragraphs used for training and calibration, at most.
-BACKGROUND_PARAGRAPHS = 4_000
+BACKGROUND_PARAGRAPHS = 2_000
 CONFIRMING_SHARE = 0.6
 LEAST_PROBABILITY = 0.5
 
@@ -111,7 +111,8 @@ class LicenceModel:
                      *(F.sum(c).alias(c) for c in shares)))
         best = F.greatest(*(F.struct(F.col(c).alias("logit"), F.lit(name).alias("family"))
                             for c, name in zip(logits, self.classes)))
-        scaled = sums.withColumn("best", best)
+        # A generator keeps the best class from being worked out once for each use.
+        scaled = sums.select("*", F.inline(F.array(F.struct(best.alias("best")))))
         total = sum((F.exp(F.col(c) - F.col("best.logit")) for c in logits), F.lit(0.0))
         share = F.greatest(F.lit(0.0), *(
             F.when(F.col("best.family") == family, F.col(c)) for c, (family, _) in zip(shares, templates)))
@@ -152,7 +153,7 @@ def train_licence_model(docs: DataFrame, most: int = BACKGROUND_PARAGRAPHS) -> L
         array_to_vector(flags).alias("features"),
         (F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1).cast("double").alias("label")),
         "licence-examples")
-    fitted = LogisticRegression(family="multinomial", regParam=0.002, maxIter=60).fit(training)
+    fitted = LogisticRegression(family="multinomial", regParam=0.002, maxIter=40).fit(training)
     matrix = fitted.coefficientMatrix.toArray()
     model = LicenceModel(classes, tuple(fitted.interceptVector.toArray().tolist()),
                          {g: tuple(matrix[:, i].tolist()) for i, g in enumerate(vocabulary)})

@@ -2,12 +2,12 @@
 
 Documents whose shingle sets are equal form a class, and the class's first document
 stands for it.  Signatures are cut into bands, and classes that agree on a band share
-a bucket.  In the first round each bucket compares its members with its first one;
-links are confirmed on signatures and then on whole shingle sets, and join classes
-into components.  Only buckets whose members are still in several components are
-looked at again: each member meets its next neighbours from other components, which
-covers a small bucket at once, and a large one over several rounds in new orders,
-until a round finds no link.
+a bucket.  Members are first compared with the first one of a bucket; links are
+confirmed on signatures and then on whole shingle sets, and join classes into
+components.  Only buckets whose members are still in several components are looked at
+again: each member meets its next neighbours from other components, which covers a
+small bucket at once, and a large one over several rounds in new orders, until a round
+finds no link.
 """
 
 from __future__ import annotations
@@ -130,36 +130,54 @@ def _size_allows(one: str, other: str):
     return F.least(one, other) * 100 >= F.greatest(one, other) * LEAST_PERCENT
 
 
+def _candidates(labelled: DataFrame, turn: int) -> DataFrame:
+    """Pairs (u, v) to compare, from buckets whose members lie in several components.
+
+    ``labelled`` has band, doc, n and component.  At first every document meets one
+    other, the smallest that is first in one of its buckets, which joins even a very
+    large group; then the first of every bucket; and from then on its next neighbours.
+    """
+    split = (labelled.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min(F.struct("doc", "n", "component")).alias("first")).where("low < high"))
+    if turn < 2:
+        apart = labelled.join(split.select("band", "first"), "band").where(
+            (F.col("component") != F.col("first.component")) & _size_allows("n", "first.n"))
+        pairs = apart.select(F.col("first.doc").alias("u"), F.col("doc").alias("v"))
+        return pairs.groupBy("v").agg(F.min("u").alias("u")) if turn == 0 else pairs.distinct()
+    order = Window.partitionBy("band").orderBy(F.xxhash64("doc", F.lit(turn)), "doc")
+    ahead = F.collect_list(F.struct("doc", "n", "component")).over(order.rowsBetween(1, NEIGHBOURS))
+    return (labelled.join(split.select("band"), "band", "left_semi").withColumn("next", ahead)
+            .select("doc", "n", "component", F.explode("next").alias("next"))
+            .where((F.col("component") != F.col("next.component")) & _size_allows("n", "next.n"))
+            .select(F.least("doc", "next.doc").alias("u"), F.greatest("doc", "next.doc").alias("v"))
+            .distinct())
+
+
 def class_components(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """node (first document of a class) and component, for all classes with a link."""
     buckets = _buckets(signed)
-    firsts = buckets.groupBy("band").agg(F.min(F.struct("doc", "n")).alias("first"))
-    pairs = stored(buckets.join(firsts, "band").where(
-        (F.col("doc") > F.col("first.doc")) & _size_allows("n", "first.n")).select(
-        F.col("first.doc").alias("u"), F.col("doc").alias("v")).distinct(), "pairs")
-    links, compared = confirmed(pairs, docs, signed), pairs
+    links = compared = found = None
     turn = 0
     while True:
-        found = connected_components(links)
-        turn += 1
-        labelled = buckets.join(found, buckets["doc"] == found["node"], "left").select(
-            "band", "doc", "n", F.coalesce("component", "doc").alias("component"))
-        split = (labelled.groupBy("band").agg(F.min("component").alias("low"),
-                                              F.max("component").alias("high"))
-                 .where("low < high").select("band"))
-        order = Window.partitionBy("band").orderBy(F.xxhash64("doc", F.lit(turn)), "doc")
-        ahead = F.collect_list(F.struct("doc", "n", "component")).over(
-            order.rowsBetween(1, NEIGHBOURS))
-        pairs = (labelled.join(split, "band", "left_semi").withColumn("next", ahead)
-                 .select("doc", "n", "component", F.explode("next").alias("next"))
-                 .where((F.col("component") != F.col("next.component")) & _size_allows("n", "next.n"))
-                 .select(F.least("doc", "next.doc").alias("u"), F.greatest("doc", "next.doc").alias("v"))
-                 .distinct().join(compared, ["u", "v"], "left_anti"))
-        pairs = stored(pairs, "pairs")
+        component = F.col("doc")
+        labelled = buckets
+        if found is not None:
+            labelled = buckets.join(found, buckets["doc"] == found["node"], "left")
+            component = F.coalesce("component", "doc")
+        pairs = _candidates(labelled.select("band", "doc", "n", component.alias("component")), turn)
+        if compared is not None:
+            pairs = pairs.join(compared, ["u", "v"], "left_anti")
+        pairs = stored(pairs.select("u", "v"), "pairs")
         more = confirmed(pairs, docs, signed)
-        if more.isEmpty():
+        fresh = not more.isEmpty()
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        links = more if links is None else links.unionByName(more)
+        if fresh or found is None:
+            found = connected_components(links)
+        if turn >= 2 and not fresh:
             return found
-        links, compared = links.unionByName(more), compared.unionByName(pairs)
+        turn += 1
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
