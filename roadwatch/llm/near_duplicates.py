@@ -53,8 +53,9 @@ def signatures(docs: DataFrame) -> DataFrame:
                                    (found * found).sum(dtype=np.uint64)]).view(np.int64)
                 rows.append((doc_id, len(found), *prints.tolist(),
                              hasher.band_keys(signature), signature.tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), fields.values())], list(fields))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), fields.values())], list(fields))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, print_a long, print_b long, "

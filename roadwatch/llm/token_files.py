@@ -29,8 +29,9 @@ BLOCK_SCHEMA = ("part int, start long, doc_ids array<long>, tokens array<long>,
                 "sizes array<long>, checkpoints binary, payload binary")
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None) -> DataFrame:
-    """doc_id and ids (little-endian, 32 bits each) of every whole text, end id last."""
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None,
+                     kind: str = "<u4") -> DataFrame:
+    """doc_id and ids of every whole text, end id last, as numbers of ``kind``."""
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +39,8 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None) -> Dat
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                ids = [x + end for x in encoder.encode(part.column("text").to_pylist())]
+                ids = [np.frombuffer(x + end, "<u4").astype(kind).tobytes()
+                       for x in encoder.encode(part.column("text").to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -46,17 +48,6 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None) -> Dat
         encode, "doc_id long, ids binary")
 
 
-def _narrow(encoded: DataFrame) -> DataFrame:
-    """Keep each id in 16 bits where every id fits (the high halves are dropped)."""
-    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.frombuffer(x, "<u4").astype("<u2").tobytes()
-                   for x in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-    return encoded.mapInArrow(halve, encoded.schema)
-
-
 def count_ids(encoded: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Each id that occurs and its count; their number is bounded by the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,11 +139,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str,
     """
     spark = docs.sparkSession
     highest = max(text_encoder(tokenizer).library.get_vocab_size(), end_id or 0)
-    kind, encoded = "<u4", encode_documents(docs, tokenizer, end_id)
-    if highest < 1 << 16:
-        kind, encoded = "<u2", _narrow(encoded)
+    kind = "<u2" if highest < 1 << 16 else "<u4"
     path = workspace(spark, "token-ids")
-    encoded.write.option("compression", "zstd").parquet(path)
+    encode_documents(docs, tokenizer, end_id, kind).write.option("compression", "zstd").parquet(path)
     encoded = spark.read.parquet(path)
 
     book = Codebook.of_counts(*count_ids(encoded, kind))
