@@ -21,8 +21,8 @@ CSV_LINE_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# A quoted field, with doubled quotes inside.
-_QUOTED = r'"(?:[^"]|"")*"'
+# A quoted part; a doubled quote reads as the end of one part and the start of the next.
+_QUOTED = r'"[^"]*"'
 
 
 def drop_trailing_cr(line: Column) -> Column:

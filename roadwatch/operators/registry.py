@@ -39,7 +39,6 @@ def owner_groups(drivers: DataFrame) -> DataFrame:
     then jumps each label to its own label.  Labels are checkpointed every
     round to cut lineage, and rounds continue until no label changes.
     """
-    spark = drivers.sparkSession
     registered = drivers.where(F.col("licenseplate").isNotNull())
     edges = (registered.select(F.col("licenseplate").alias("plate"),
                                phone_endpoint(F.col("myphone")).alias("endpoint"))
@@ -63,7 +62,6 @@ def owner_groups(drivers: DataFrame) -> DataFrame:
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_plates"))
-    del spark
     return (labels.join(sizes, "label")
             .select(F.col("plate").alias("licenseplate"), F.col("label").alias("group_id"),
                     "group_plates"))

@@ -207,3 +207,15 @@ SELECT licensePlate, violation_days::BIGINT AS violation_days, length AS longest
        streak_start, streak_end
 FROM ranked WHERE rn = 1
 """
+
+ALERT_LATENCY_SQL = """
+WITH timed AS (
+  SELECT a.batch_id, r.record_id IS NULL AS lost,
+         (epoch_us(a.written_at) - epoch_us(r.arrival_time)) / 1e6 AS seconds
+  FROM alert_log a LEFT JOIN reading_records r USING (record_id)
+)
+SELECT batch_id, count(*) AS alerts, count(*) FILTER (lost) AS unmatched,
+       avg(seconds) AS mean_seconds, max(seconds) AS max_seconds,
+       count(*) FILTER (seconds > 5) AS over_budget
+FROM timed GROUP BY batch_id
+"""

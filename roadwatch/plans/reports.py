@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch.operators import analytics as AN
+from roadwatch.operators import latency as LT
 from roadwatch.operators import readings as R
 from roadwatch.operators import risk as RK
 from roadwatch.session import workspace
@@ -191,3 +192,9 @@ def shard_redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
 def violation_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per plate: days with a violation and the longest run of such days."""
     return AN.violation_streaks(_distinct_violations(spark, folder))
+
+
+def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per detector batch: alerts, and seconds from arrival to the alert's write."""
+    return LT.alert_latency(tables.read_table(spark, folder, "alert_log"),
+                            tables.read_table(spark, folder, "reading_records"))

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from roadwatch.sources.tables import SPREAD_SETTING
+
 # Settings every job assumes: UTC session time, adaptive execution with
 # skew-join splitting, and size-checked automatic broadcast joins.
 DEFAULT_CONF = {
@@ -33,6 +35,8 @@ def build_session(master: str = "local[*]", app_name: str = "roadwatch",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if master.startswith("local") and spark.conf.get(SPREAD_SETTING, None) is None:
+        spark.conf.set(SPREAD_SETTING, str(spark.sparkContext.defaultParallelism))
     ensure_checkpoint_dir(spark)
     return spark
 

@@ -19,6 +19,10 @@ RECORD_SCHEMA = T.StructType([
 REGISTRY_COLUMNS = ["first_name", "last_name", "licenseplate", "myphone", "email", "address"]
 
 
+# How many partitions small inputs are spread over; unset, scans stay as they are.
+SPREAD_SETTING = "spark.roadwatch.spreadPartitions"
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of a table inside a data folder."""
     return os.path.join(folder, f"{name}.parquet")
@@ -29,24 +33,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, parallelism: int | None = None, key: str | None = None) -> DataFrame:
-    """Spread an input that has fewer partitions than there are cores.
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
+    """Spread an input over as many partitions as the session setting asks for.
 
-    A table stored as a few large unsplittable files would otherwise parse
-    in a few tasks; a large input already has many splits and is returned
-    unchanged, with no shuffle.  With ``key`` (a unique id) rows are hashed
-    on it, which is deterministic on retry without the sort a round-robin
-    repartition needs.
+    Tables stored as one unsplittable file would otherwise parse in one task.
+    Without ``spark.roadwatch.spreadPartitions`` the scan stays as it is, with
+    no shuffle, which suits tables of many files.  With ``key`` (a unique id)
+    rows are hashed on it, which is deterministic on retry.
     """
-    try:
-        target = parallelism or df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if partitions >= target:
+    partitions = df.sparkSession.conf.get(SPREAD_SETTING, None)
+    if not partitions:
         return df
-    return df.repartition(target, key) if key else df.repartition(target)
+    return df.repartition(int(partitions), key) if key else df.repartition(int(partitions))
 
 
 def reading_records(spark: SparkSession, folder: str, spread_out: bool = True) -> DataFrame:

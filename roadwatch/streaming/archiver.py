@@ -5,18 +5,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.operators import changes as C
 from roadwatch.sinks.files import batch_path, write_batch
 from roadwatch.sources.tables import spread
 
 
-def archive_stream(envelopes: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Archive lines of complete after-images, one per distinct eventID."""
-    lines = _archive_lines(C.change_entries(envelopes, keep=["invoked_at"]))
-    return (lines.withWatermark("invoked_at", delay)
-            .dropDuplicatesWithinWatermark(["eventID"])
-            .select("eventID", "line"))
+def archive_stream(envelopes: DataFrame) -> DataFrame:
+    """Archive lines of complete after-images, however late their envelopes arrive.
+
+    Redelivered changes come again; :func:`read_archive` keeps one per eventID.
+    """
+    return _archive_lines(C.change_entries(envelopes, keep=["invoked_at"]))
 
 
 def _archive_lines(entries: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def _archive_lines(entries: DataFrame) -> DataFrame:
 
 
 def _write_archive_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    batch.persist()
+    batch = batch.dropDuplicates(["eventID"]).persist()
     try:
         write_batch(batch, os.path.join(root, "index"), batch_id)
         batch.select("line").write.mode("overwrite").text(
@@ -42,9 +43,9 @@ def _write_counts_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 
 def start_archiver(envelopes: DataFrame, root: str, available_now: bool = True,
-                   processing_time: str = "5 seconds", delay: str = "7 days"):
+                   processing_time: str = "5 seconds"):
     """Start the archive stream and the per-envelope accounting stream."""
-    archive = (archive_stream(envelopes, delay).writeStream
+    archive = (archive_stream(envelopes).writeStream
                .foreachBatch(lambda df, bid: _write_archive_batch(df, bid, root))
                .option("checkpointLocation", os.path.join(root, "_checkpoint", "archive")))
     counts = (envelopes.writeStream
@@ -59,4 +60,7 @@ def start_archiver(envelopes: DataFrame, root: str, available_now: bool = True,
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "index")).select("eventID", "line")
+    """The archived lines, one per eventID: that of its first invocation."""
+    rows = spark.read.parquet(os.path.join(root, "index"))
+    return rows.groupBy("eventID").agg(F.min(F.struct("invoked_at", "line")).alias("first")).select(
+        "eventID", "first.line")

@@ -10,20 +10,15 @@ from pyspark.sql import functions as F
 from roadwatch.operators import notifications as N
 
 
-def outbox_stream(envelopes: DataFrame, delay: str = "7 days") -> DataFrame:
-    """One outbox row per distinct eventID among decodable entries.
-
-    Redelivered entries are dropped by eventID while the watermark on the
-    invocation time is within ``delay`` of their first delivery; the delay
-    must exceed the longest pause between invocations, since a redelivery
-    comes with the next one.  The state is checkpointed, so a restart does
-    not send them again.
+def outbox_stream(envelopes: DataFrame) -> DataFrame:
+    """One outbox row per decodable entry, however late its envelope arrives.
+
+    Redelivered entries are written too; :func:`read_outbox` keeps the first of
+    each eventID, so no state has to outlast the pauses between invocations.
     """
     decoded = N.decoded_alerts(envelopes, keep=["invoked_at"])
-    unique = (decoded.withWatermark("invoked_at", delay)
-              .dropDuplicatesWithinWatermark(["eventID"]))
-    return (N.with_notification(unique)
-            .select(F.col("eventID").alias("alert_key"), "endpoint", "message", "status"))
+    return N.with_notification(decoded).select(
+        F.col("eventID").alias("alert_key"), "endpoint", "message", "status", "invoked_at")
 
 
 def rejects_stream(envelopes: DataFrame) -> DataFrame:
@@ -32,10 +27,10 @@ def rejects_stream(envelopes: DataFrame) -> DataFrame:
 
 
 def start_notifier(envelopes: DataFrame, root: str, available_now: bool = True,
-                   processing_time: str = "5 seconds", delay: str = "7 days"):
+                   processing_time: str = "5 seconds"):
     """Start the outbox and reject streams; both sinks are exactly-once file sinks."""
     queries = []
-    for name, df in [("outbox", outbox_stream(envelopes, delay)), ("rejects", rejects_stream(envelopes))]:
+    for name, df in [("outbox", outbox_stream(envelopes)), ("rejects", rejects_stream(envelopes))]:
         writer = (df.writeStream.format("parquet").outputMode("append")
                   .option("path", os.path.join(root, name))
                   .option("checkpointLocation", os.path.join(root, "_checkpoint", name)))
@@ -46,4 +41,8 @@ def start_notifier(envelopes: DataFrame, root: str, available_now: bool = True,
 
 
 def read_outbox(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "outbox"))
+    """The notifications written so far, one per eventID: that of its first invocation."""
+    rows = spark.read.parquet(os.path.join(root, "outbox"))
+    first = F.min(F.struct("invoked_at", "endpoint", "message", "status")).alias("first")
+    return rows.groupBy("alert_key").agg(first).select(
+        "alert_key", "first.endpoint", "first.message", "first.status")

@@ -185,3 +185,11 @@ def test_canonical_plate_agrees_across_engines(spark):
     expr = reading_sql._CANON.replace("PLATE", "p")
     rows = con.execute(f"SELECT p, {expr} FROM (SELECT unnest(?) AS p)", [plates]).fetchall()
     assert dict(rows) == expected
+
+
+def test_long_quoted_device_fields(spark):
+    from pyspark.sql import functions as F
+    from roadwatch.functions.csvline import csv_field_count
+    lines = ['a,"' + "x," * 50_000 + '",b', 'a,"' + '""' * 20_000 + ',",b']  # made up for the test
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert [r[0] for r in rows.select(csv_field_count(F.col("line"))).collect()] == [3, 3]

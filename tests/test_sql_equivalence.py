@@ -31,6 +31,7 @@ CASES = [
     (reports.top_speeds, report_sql.TOP_SPEEDS_SQL),
     (reports.daily_plate_summary, report_sql.DAILY_PLATE_SUMMARY_SQL),
     (reports.camera_speeding_rate, report_sql.CAMERA_SPEEDING_RATE_SQL),
+    (reports.alert_latency, report_sql.ALERT_LATENCY_SQL),
     (reports.shard_volume, report_sql.SHARD_VOLUME_SQL),
     (reports.late_readings, report_sql.LATE_READINGS_SQL),
     (reports.speed_histogram, report_sql.SPEED_HISTOGRAM_SQL),

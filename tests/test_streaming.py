@@ -281,3 +281,24 @@ def test_detector_counters_add_up(spark, sf001):
     assert totals["records"] == tables.reading_records(spark, sf001).count()
     assert totals["rejects"] == spark.read.parquet(sinks.rejects).count()
     assert totals["violations"] == R.speeding(R.parse_records(tables.reading_records(spark, sf001))).count()
+
+
+def test_late_envelopes_reach_outbox_and_archive(spark, sf001, scratch):
+    """Envelopes that arrive weeks late, newest first, give the same rows as a batch run."""
+    from pyspark.sql import functions as F
+    from roadwatch.plans import archiver
+    from roadwatch.streaming import archiver as SA
+    for name, start, read, batch_job in [
+            ("alert_envelopes", SN.start_notifier, SN.read_outbox, notifier.alert_notifier),
+            ("change_envelopes", SA.start_archiver, SA.read_archive, archiver.change_archiver)]:
+        root = os.path.join(scratch, f"late-{name}")
+        inbox = os.path.join(root, "input")
+        table = spark.read.parquet(tables.table_path(sf001, name))
+        cuts = table.agg(F.percentile("envelope_id", [0.33, 0.66])).first()[0]
+        table.limit(0).write.parquet(inbox)
+        for part in (F.col("envelope_id") > cuts[1], F.col("envelope_id").between(cuts[0], cuts[1]),
+                     F.col("envelope_id") < cuts[0]):
+            table.where(part).write.mode("append").parquet(inbox)
+            for q in start(table_stream(spark, inbox), root):
+                q.awaitTermination()
+        assert _bag(read(spark, root)) == _bag(batch_job(spark, sf001)), name
