@@ -2,12 +2,12 @@
 
 Documents whose shingle sets are equal form a class, and the class's first document
 stands for it.  Signatures are cut into bands, and classes that agree on a band share
-a bucket.  Members are first compared with the first one of a bucket; links are
-confirmed on signatures and then on whole shingle sets, and join classes into
-components.  Only buckets whose members are still in several components are looked at
+a bucket.  Members are first compared with one member of a bucket, over few bands and
+then over all; links are confirmed on signatures and then on whole shingle sets, and
+join classes into components.  Only buckets whose members are still in several components are looked at
 again: each member meets its next neighbours from other components, which covers a
 small bucket at once, and a large one over several rounds in new orders, until a round
-finds no link.
+finds no link.  Each order sorts by another band, so that likely partners are close.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ BANDS, ROWS = 45, 5
 LEAST_PERCENT = 75
 #: How far a signature's estimate may fall short of the similarity (over 6 deviations).
 SIGNATURE_MARGIN = 0.2
-NEIGHBOURS = 30
+NEIGHBOURS = 10
+#: Bands that each of the first turns looks at.
+FIRST_BANDS = (1, 6, BANDS)
 #: Ids that are sent to every task instead of moving the texts; more are joined by key.
 BROADCAST_IDS = 1_000_000
 
@@ -116,15 +118,11 @@ def confirmed(pairs: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame
                   "links")
 
 
-def _buckets(signed: DataFrame) -> DataFrame:
-    """band, doc and n_shingles of each class in every bucket that several classes share."""
-    rows = signed.where("doc_id is not null and n_shingles > 0").select(
-        F.explode("bands").alias("band"), "print_a", "print_b", "doc_id", "n_shingles")
-    shared = (rows.groupBy("band").agg(F.min("print_a").alias("low"), F.max("print_a").alias("high"))
-              .where("low < high").select("band"))
-    return stored(rows.join(shared, "band", "left_semi").groupBy("band", "print_a", "print_b").agg(
-        F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n")).select("band", "doc", "n"),
-        "buckets")
+def _classes(signed: DataFrame) -> DataFrame:
+    """doc, n, bands: the first document of each class, its set's size and band keys."""
+    return signed.where("doc_id is not null and n_shingles > 0").groupBy("print_a", "print_b").agg(
+        F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("one")).select(
+        F.col("one.doc_id").alias("doc"), F.col("one.n_shingles").alias("n"), "one.bands")
 
 
 def _size_allows(one: str, other: str):
@@ -134,21 +132,29 @@ def _size_allows(one: str, other: str):
 def _candidates(labelled: DataFrame, turn: int) -> DataFrame:
     """Pairs (u, v) to compare, from buckets whose members lie in several components.
 
-    ``labelled`` has band, doc, n and component.  At first every document meets one
-    other, the smallest that is first in one of its buckets, which joins even a very
-    large group; then the first of every bucket; and from then on its next neighbours.
+    ``labelled`` has doc, n, bands and component.  In the first turns, members meet the
+    one of their bucket whose component is named lowest.  These turns look at more and
+    more bands: one band joins most of a very large group, so that few of its members
+    are left for the others.  From then on members meet their next neighbours,
+    in an order that puts those side by side that agree on a second band as well.
     """
-    split = (labelled.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min(F.struct("doc", "n", "component")).alias("first")).where("low < high"))
-    if turn < 2:
-        apart = labelled.join(split.select("band", "first"), "band").where(
+    neighbours = turn >= len(FIRST_BANDS)
+    bands = F.col("bands") if neighbours else F.slice("bands", 1, FIRST_BANDS[turn])
+    second = F.get("bands", (F.col("at") + turn) % BANDS).alias("second")
+    rows = labelled.select(F.posexplode(bands).alias("at", "band"), "doc", "n", "component", "bands"
+                           ).select("band", "doc", "n", "component", second)
+    split = (rows.groupBy("band").agg(
+        F.max("component").alias("high"), F.min(F.struct("component", "doc", "n")).alias("first"))
+        .where("first.component < high").select("band", "first"))
+    if not neighbours:
+        apart = rows.join(split, "band").where(
             (F.col("component") != F.col("first.component")) & _size_allows("n", "first.n"))
-        pairs = apart.select(F.col("first.doc").alias("u"), F.col("doc").alias("v"))
-        return pairs.groupBy("v").agg(F.min("u").alias("u")) if turn == 0 else pairs.distinct()
-    order = Window.partitionBy("band").orderBy(F.xxhash64("doc", F.lit(turn)), "doc")
+        u, v = F.col("first.doc"), F.col("doc")
+        return apart.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v")).distinct()
+    order = Window.partitionBy("band").orderBy(
+        "second", F.xxhash64("doc", F.lit(turn)), "doc")
     ahead = F.collect_list(F.struct("doc", "n", "component")).over(order.rowsBetween(1, NEIGHBOURS))
-    return (labelled.join(split.select("band"), "band", "left_semi").withColumn("next", ahead)
+    return (rows.join(split, "band", "left_semi").withColumn("next", ahead)
             .select("doc", "n", "component", F.explode("next").alias("next"))
             .where((F.col("component") != F.col("next.component")) & _size_allows("n", "next.n"))
             .select(F.least("doc", "next.doc").alias("u"), F.greatest("doc", "next.doc").alias("v"))
@@ -157,16 +163,15 @@ def _candidates(labelled: DataFrame, turn: int) -> DataFrame:
 
 def class_components(docs: DataFrame, signed: DataFrame) -> DataFrame:
     """node (first document of a class) and component, for all classes with a link."""
-    buckets = _buckets(signed)
+    classes = stored(_classes(signed), "classes")
     links = compared = found = None
     turn = 0
     while True:
-        component = F.col("doc")
-        labelled = buckets
+        labelled = classes.withColumn("component", F.col("doc"))
         if found is not None:
-            labelled = buckets.join(found, buckets["doc"] == found["node"], "left")
-            component = F.coalesce("component", "doc")
-        pairs = _candidates(labelled.select("band", "doc", "n", component.alias("component")), turn)
+            labelled = classes.join(found, classes["doc"] == found["node"], "left").select(
+                "doc", "n", "bands", F.coalesce("component", "doc").alias("component"))
+        pairs = _candidates(labelled, turn)
         if compared is not None:
             pairs = pairs.join(compared, ["u", "v"], "left_anti")
         pairs = stored(pairs.select("u", "v"), "pairs")
@@ -176,7 +181,7 @@ def class_components(docs: DataFrame, signed: DataFrame) -> DataFrame:
         links = more if links is None else links.unionByName(more)
         if fresh or found is None:
             found = connected_components(links)
-        if turn >= 2 and not fresh:
+        if turn >= len(FIRST_BANDS) and not fresh:
             return found
         turn += 1
 
