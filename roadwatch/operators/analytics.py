@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions.readings import SPEED_LIMIT, event_day, event_time
 from roadwatch.functions.unicode import nfc
 from roadwatch.operators.alerts import registry_owners, unregistered_violations
+from roadwatch.session import ensure_checkpoint_dir
 
 
 def _is_violation(limit: int = SPEED_LIMIT) -> Column:
@@ -143,15 +144,13 @@ def speed_histogram(readings: DataFrame, width: int = 5) -> DataFrame:
 
 def redelivered_payloads(records: DataFrame) -> DataFrame:
     """Payloads delivered two or more times, with copies and arrival spread."""
-    agg = (records.groupBy("payload")
+    return (records.groupBy(F.sha2("payload", 256).alias("payload_sha256"))
            .agg(F.count(F.lit(1)).alias("copies"),
                 F.min("record_id").alias("first_record_id"),
                 F.max("record_id").alias("last_record_id"),
                 F.min("arrival_time").alias("first_arrival"),
                 F.max("arrival_time").alias("last_arrival"))
            .where(F.col("copies") >= 2))
-    return agg.select(F.sha2(F.col("payload"), 256).alias("payload_sha256"), "copies",
-                      "first_record_id", "last_record_id", "first_arrival", "last_arrival")
 
 
 def arrival_batches(arrival: Column, seconds: int = 5) -> Column:
@@ -163,19 +162,19 @@ def arrival_batches(arrival: Column, seconds: int = 5) -> Column:
 def micro_batch_counts(classified: DataFrame, drivers: DataFrame, seconds: int = 5) -> DataFrame:
     """Per arrival batch: records, rejects, violations and alerts.
 
-    Alerts are counted by joining each violation to its plate's owner count,
-    one registry row per plate, instead of expanding violation-owner pairs.
+    Records are first counted per batch and speeding plate, so the join to the
+    owner counts sees one row for each of these, however often a plate was seen.
     """
-    owners = owner_counts(drivers)
-    rows = (classified.withColumn("batch_start", arrival_batches(F.col("arrival_time"), seconds))
-            .join(owners, "licensePlate", "left"))
     viol = _is_violation()
-    return (rows.groupBy("batch_start")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 _count_if(F.col("reason").isNotNull()).alias("rejects"),
-                 _count_if(viol).alias("violations"),
-                 F.coalesce(F.sum(F.when(viol, F.coalesce(F.col("owners"), F.lit(0)))),
-                            F.lit(0)).cast("long").alias("alerts")))
+    per_plate = (classified
+                 .groupBy(arrival_batches(F.col("arrival_time"), seconds).alias("batch_start"),
+                          F.when(viol, F.col("licensePlate")).alias("licensePlate"))
+                 .agg(F.count(F.lit(1)).alias("records"),
+                      _count_if(F.col("reason").isNotNull()).alias("rejects"),
+                      _count_if(viol).alias("violations")))
+    return (per_plate.join(owner_counts(drivers), "licensePlate", "left").groupBy("batch_start")
+            .agg(*(F.sum(c).alias(c) for c in ("records", "rejects", "violations")),
+                 F.coalesce(F.sum(F.col("violations") * F.col("owners")), F.lit(0)).alias("alerts")))
 
 
 def unregistered_daily_report(violations: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -208,47 +207,31 @@ def drive_sessions(readings: DataFrame, gap_minutes: int = 30, chunk_seconds: in
     """Split each plate's readings into sessions separated by a gap.
 
     A reading opens a session when its plate has no reading in the
-    ``gap_minutes`` before it.  Ordering happens inside (plate, five-minute chunk)
-    windows; the plate-wide carry between chunks uses one summary row per
-    chunk.  A plate with a third of all readings is therefore spread over
-    its chunks instead of landing in one task.
+    ``gap_minutes`` before it.  A chunk of time no longer than the gap cannot hold
+    one, so readings are summed up per plate and chunk first, and sessions follow
+    from these summaries: a plate with a third of all readings stays small.
     """
-    gap = gap_minutes * 60 * 1_000_000
-    chunk = chunk_seconds * 1_000_000
-    t = (readings.withColumn("event_time", event_time(F.col("iottimestamp")))
-         .where(F.col("licensePlate").isNotNull() & F.col("event_time").isNotNull())
-         .select("licensePlate", "event_time", "speed",
-                 F.unix_micros("event_time").alias("_t"))
-         .withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk)).cast("long")))
-    in_chunk = Window.partitionBy("licensePlate", "_chunk").orderBy("_t")
-    t = t.withColumn("_prev", F.lag("_t").over(in_chunk))
-
-    by_plate = Window.partitionBy("licensePlate").orderBy("_chunk")
-    before = by_plate.rowsBetween(Window.unboundedPreceding, -1)
-    ends = (t.groupBy("licensePlate", "_chunk").agg(F.max("_t").alias("_last"))
-            .withColumn("_carry_prev", F.max("_last").over(before))
-            .drop("_last"))
-    t = t.join(ends, ["licensePlate", "_chunk"])
-    prev = F.coalesce(F.col("_prev"), F.col("_carry_prev"))
-    t = t.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev >= F.lit(gap)),
-                                      F.col("_t")))
-
-    starts = (t.groupBy("licensePlate", "_chunk").agg(F.max("_start").alias("_last_start"))
-              .withColumn("_carry_start", F.max("_last_start").over(before))
-              .drop("_last_start"))
-    running = in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    t = (t.withColumn("_run_start", F.max("_start").over(running))
-         .join(starts, ["licensePlate", "_chunk"])
-         .withColumn("_session", F.coalesce(F.col("_run_start"), F.col("_carry_start"))))
-    sessions = (t.groupBy("licensePlate", "_session")
-                .agg(F.min("event_time").alias("session_start"),
-                     F.max("_t").alias("_end"),
-                     F.count(F.lit(1)).alias("readings"),
-                     _count_if(_is_violation()).alias("violations"),
-                     F.max("speed").alias("max_speed")))
-    return sessions.select("licensePlate", "session_start",
-                           F.timestamp_micros(F.col("_end") + F.lit(gap)).alias("session_end"),
-                           "readings", "violations", "max_speed")
+    if chunk_seconds > gap_minutes * 60:
+        raise ValueError("a chunk must not be longer than the gap between sessions")
+    gap = F.lit(gap_minutes * 60 * 1_000_000)
+    t = F.unix_micros("event_time")
+    chunks = (readings.withColumn("event_time", event_time(F.col("iottimestamp")))
+              .where(F.col("licensePlate").isNotNull() & F.col("event_time").isNotNull())
+              .groupBy("licensePlate", F.floor(t / F.lit(chunk_seconds * 1_000_000)).alias("_chunk"))
+              .agg(F.min(t).alias("_first"), F.max(t).alias("_last"),
+                   F.count(F.lit(1)).alias("readings"),
+                   _count_if(_is_violation()).alias("violations"),
+                   F.max("speed").alias("max_speed")))
+    in_order = Window.partitionBy("licensePlate").orderBy("_chunk")
+    opens = F.coalesce(F.col("_first") - F.lag("_last").over(in_order) >= gap, F.lit(True))
+    sessions = (chunks.withColumn("_opens", opens.cast("int"))
+                .withColumn("_session", F.sum("_opens").over(in_order))
+                .groupBy("licensePlate", "_session")
+                .agg(F.timestamp_micros(F.min("_first")).alias("session_start"),
+                     F.timestamp_micros(F.max("_last") + gap).alias("session_end"),
+                     F.sum("readings").alias("readings"), F.sum("violations").alias("violations"),
+                     F.max("max_speed").alias("max_speed")))
+    return sessions.drop("_session")
 
 
 def approx_distinct_plates(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -282,13 +265,13 @@ def arrival_lag_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataF
 def heavy_hitter_plates(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """Plates carrying at least ``share`` of all plate-bearing records.
 
-    Counts are exact: a partially aggregated count per plate, compared with
-    the total through a scalar subquery (one number), so no record list is
-    gathered anywhere.
+    Counts are exact.  They are checkpointed, and the total is their sum, so the
+    readings are parsed once.
     """
-    plated = readings.where(F.col("licensePlate").isNotNull())
-    total = plated.agg(F.count(F.lit(1))).scalar()
-    counts = plated.groupBy("licensePlate").agg(F.count(F.lit(1)).alias("count_estimate"))
+    ensure_checkpoint_dir(readings.sparkSession)
+    counts = (readings.where(F.col("licensePlate").isNotNull())
+              .groupBy("licensePlate").agg(F.count(F.lit(1)).alias("count_estimate"))).checkpoint()
+    total = counts.agg(F.sum("count_estimate")).scalar()
     return counts.where(F.col("count_estimate") >= total * F.lit(share))
 
 
@@ -398,10 +381,10 @@ def shard_redelivery_rate(records: DataFrame) -> DataFrame:
 
     A record is a redelivery when a record with the same payload bytes and a
     smaller record_id exists anywhere in the stream.  First deliveries are
-    found by a partially aggregated ``min`` per payload, then removed with an
+    found by a partially aggregated ``min`` per payload hash, then removed with an
     anti join on the unique record_id.
     """
-    firsts = records.groupBy("payload").agg(F.min("record_id").alias("record_id"))
+    firsts = records.groupBy(F.sha2("payload", 256)).agg(F.min("record_id").alias("record_id"))
     repeats = records.select("record_id", "shard_id").join(firsts, "record_id", "left_anti")
     per_shard = records.groupBy("shard_id").agg(F.count(F.lit(1)).alias("records"))
     again = repeats.groupBy("shard_id").agg(F.count(F.lit(1)).alias("redelivered"))

@@ -87,12 +87,15 @@ def first_deliveries(records: DataFrame) -> DataFrame:
                         "_f.arrival_time", "payload")
 
 
-def distinct_payload_records(records: DataFrame) -> DataFrame:
-    """record_id and payload of one record per distinct payload."""
-    return (records.groupBy("payload").agg(F.min("record_id").alias("record_id"))
-            .select("record_id", "payload"))
+def distinct_readings(records: DataFrame, columns: list[str] = READING_FIELDS,
+                      above: int | None = None) -> DataFrame:
+    """record_id and ``columns`` of the readings, counting identical payloads once.
 
-
-def distinct_readings(records: DataFrame) -> DataFrame:
-    """Parsed readings counting identical payloads once."""
-    return parse_records(distinct_payload_records(records))
+    Identical payloads parse alike, so parsing and the filter on speeds ``above`` a
+    limit come first.  Only the payload's hash and the columns are shuffled.
+    """
+    readings = parse_records(records, keep=["payload"])
+    if above is not None:
+        readings = speeding(readings, above)
+    return (readings.groupBy(F.unhex(F.sha2("payload", 256)).alias("_payload"), *columns)
+            .agg(F.min("record_id").alias("record_id")).select("record_id", *columns))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadwatch.functions.readings import SPEED_LIMIT
 from roadwatch.operators import analytics as AN
 from roadwatch.operators import latency as LT
 from roadwatch.operators import readings as R
@@ -17,38 +18,41 @@ def _records(spark, folder):
     return tables.reading_records(spark, folder)
 
 
-def _distinct_readings(spark, folder):
-    """Readings counting records with identical payload bytes once."""
-    return R.distinct_readings(_records(spark, folder))
+def _distinct_readings(spark, folder, *columns):
+    """``columns`` of the readings, counting records with identical payload bytes once."""
+    return R.distinct_readings(_records(spark, folder), list(columns))
 
 
-def _distinct_violations(spark, folder):
-    return R.speeding(_distinct_readings(spark, folder))
+def _distinct_violations(spark, folder, *columns):
+    return R.distinct_readings(_records(spark, folder), list(columns), above=SPEED_LIMIT)
 
 
 def violations_per_plate(spark: SparkSession, folder: str) -> DataFrame:
     """Per plate: violations, top speed, first and last violation time."""
-    return AN.violations_per_plate(_distinct_violations(spark, folder))
+    return AN.violations_per_plate(
+        _distinct_violations(spark, folder, "licensePlate", "speed", "iottimestamp"))
 
 
 def repeat_offenders(spark: SparkSession, folder: str) -> DataFrame:
     """Plates with three or more violations and how often they are registered."""
-    return AN.repeat_offenders(_distinct_violations(spark, folder), tables.drivers(spark, folder))
+    return AN.repeat_offenders(_distinct_violations(spark, folder, "licensePlate", "speed"),
+                               tables.drivers(spark, folder))
 
 
 def violations_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Violations and distinct speeding plates per state and city."""
-    return AN.violations_by_location(_distinct_violations(spark, folder))
+    return AN.violations_by_location(_distinct_violations(spark, folder, "state", "city", "licensePlate"))
 
 
 def top_speeds(spark: SparkSession, folder: str) -> DataFrame:
     """The ten fastest violations, identical payloads counted once."""
-    return AN.top_speeds(_distinct_violations(spark, folder))
+    return AN.top_speeds(_distinct_violations(
+        spark, folder, "licensePlate", "speed", "iottimestamp", "city", "state"))
 
 
 def daily_plate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per plate and UTC day: readings, violations, top and mean speed."""
-    return AN.daily_plate_summary(_distinct_readings(spark, folder))
+    return AN.daily_plate_summary(_distinct_readings(spark, folder, "licensePlate", "iottimestamp", "speed"))
 
 
 def camera_speeding_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +73,7 @@ def late_readings(spark: SparkSession, folder: str, delay_seconds: float = 60.0)
 
 def speed_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Readings and violations per five-unit speed band."""
-    return AN.speed_histogram(_distinct_readings(spark, folder))
+    return AN.speed_histogram(_distinct_readings(spark, folder, "speed"))
 
 
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,24 +96,24 @@ def micro_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unregistered_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: unregistered violations and distinct such plates."""
-    return AN.unregistered_daily_report(_distinct_violations(spark, folder),
+    return AN.unregistered_daily_report(_distinct_violations(spark, folder, "licensePlate", "iottimestamp"),
                                         tables.drivers(spark, folder))
 
 
 def hourly_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Violations and distinct plates per event-time hour and state."""
-    return AN.window_violation_counts(_distinct_violations(spark, folder), "1 hour",
-                                      by=["state"], with_plates=True)
+    violations = _distinct_violations(spark, folder, "iottimestamp", "state", "licensePlate")
+    return AN.window_violation_counts(violations, "1 hour", by=["state"], with_plates=True)
 
 
 def sliding_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Violations in one-hour windows sliding every fifteen minutes."""
-    return AN.window_violation_counts(_distinct_violations(spark, folder), "1 hour", "15 minutes")
+    return AN.window_violation_counts(_distinct_violations(spark, folder, "iottimestamp"), "1 hour", "15 minutes")
 
 
 def plate_drive_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each plate's readings grouped into sessions split by 30-minute gaps."""
-    return AN.drive_sessions(_distinct_readings(spark, folder))
+    return AN.drive_sessions(_distinct_readings(spark, folder, "licensePlate", "iottimestamp", "speed"))
 
 
 def approx_distinct_plates(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +147,8 @@ def speeding_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     week when the model is fit without it.
     """
     root = workspace(spark, "speeding-risk")
-    features = RK.weekly_features(_distinct_readings(spark, folder)).checkpoint()
+    readings = _distinct_readings(spark, folder, "licensePlate", "iottimestamp", "speed")
+    features = RK.weekly_features(readings).checkpoint()
     training = RK.labelled(features).checkpoint()
     week, auc, rows = RK.held_out_auc(training)
     metrics = spark.createDataFrame([(week, auc, rows)],
@@ -155,7 +160,7 @@ def speeding_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def violations_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
     """When speeding happens: readings and violations per UTC hour of day."""
-    return AN.violations_by_hour_of_day(_distinct_readings(spark, folder))
+    return AN.violations_by_hour_of_day(_distinct_readings(spark, folder, "iottimestamp", "speed"))
 
 
 def camera_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,12 +171,12 @@ def camera_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def speed_excess_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Violations grouped by how far over the limit they were."""
-    return AN.speed_excess_bands(_distinct_violations(spark, folder))
+    return AN.speed_excess_bands(_distinct_violations(spark, folder, "speed", "licensePlate"))
 
 
 def plate_format_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Violations by plate layout; misread plates land in 'other'."""
-    return AN.plate_format_mix(_distinct_violations(spark, folder))
+    return AN.plate_format_mix(_distinct_violations(spark, folder, "licensePlate"))
 
 
 def camera_p85_speeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +186,8 @@ def camera_p85_speeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def speeding_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per state and 0.01-degree map cell, for patrol planning."""
-    return AN.speeding_hotspots(_distinct_violations(spark, folder))
+    return AN.speeding_hotspots(_distinct_violations(
+        spark, folder, "latitude", "longitude", "state", "licensePlate", "speed"))
 
 
 def shard_redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +197,7 @@ def shard_redelivery_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def violation_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per plate: days with a violation and the longest run of such days."""
-    return AN.violation_streaks(_distinct_violations(spark, folder))
+    return AN.violation_streaks(_distinct_violations(spark, folder, "licensePlate", "iottimestamp"))
 
 
 def alert_latency(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,20 +63,18 @@ def speed_alert_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speed_alert_restart(spark: SparkSession, folder: str, chunks: int = 6) -> DataFrame:
-    """The detector stopped after part of the stream and resumed from its checkpoint.
+    """The detector stopped after parts of the stream and resumed from its checkpoint.
 
-    The stored records are replayed into an input folder in record_id order;
-    the first run sees half of the chunks, the second run the rest.
+    The stored records are replayed into an input folder in record_id order, and
+    every slice is processed by a new run.
     """
     root = workspace(spark, "speed-alert-restart")
     sinks = SD.DetectorSinks(os.path.join(root, "sinks"))
     inbox = os.path.join(root, "input")
     records = tables.reading_records(spark, folder)
     loader = _registry_loader(spark, folder)
-    replay_in_order(records, inbox, "record_id", chunks, 0, chunks // 2)
-    _run(SD.start_detector(record_stream(spark, inbox, 1), loader, sinks, available_now=True))
-    replay_in_order(records, inbox, "record_id", chunks, chunks // 2, chunks)
-    _run(SD.start_detector(record_stream(spark, inbox, 1), loader, sinks, available_now=True))
+    for _ in replay_in_order(records, inbox, "record_id", chunks):
+        _run(SD.start_detector(record_stream(spark, inbox), loader, sinks, available_now=True))
     return SD.read_alerts(spark, sinks)
 
 
@@ -89,9 +87,9 @@ def stream_registry_refresh(spark: SparkSession, folder: str, chunks: int = 4) -
     root = workspace(spark, "stream-registry-refresh")
     sinks = SD.DetectorSinks(os.path.join(root, "sinks"))
     inbox = os.path.join(root, "input")
-    replay_in_order(tables.reading_records(spark, folder), inbox, "record_id", chunks)
-    _run(SD.start_detector(record_stream(spark, inbox, 1), _registry_loader(spark, folder), sinks,
-                           available_now=True))
+    for _ in replay_in_order(tables.reading_records(spark, folder), inbox, "record_id", chunks):
+        _run(SD.start_detector(record_stream(spark, inbox), _registry_loader(spark, folder), sinks,
+                               available_now=True))
     return spark.read.parquet(sinks.alerts).select(*A.ALERT_COLUMNS, "batch_id")
 
 
@@ -124,9 +122,9 @@ def late_drop_window_counts(spark: SparkSession, folder: str, delay: str = "10 m
     """
     root = workspace(spark, "late-drop-window-counts")
     inbox = os.path.join(root, "input")
-    replay_in_order(tables.reading_records(spark, folder), inbox, "record_id", chunks)
-    counts = SW.hourly_counts_stream(record_stream(spark, inbox, 1), delay=delay)
-    _run(SW.start_window_counts(counts, root))
+    for _ in replay_in_order(tables.reading_records(spark, folder), inbox, "record_id", chunks):
+        counts = SW.hourly_counts_stream(record_stream(spark, inbox), delay=delay)
+        _run(SW.start_window_counts(counts, root))
     return SW.read_window_counts(spark, root)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,21 +33,21 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return _stream_reader(spark, path, schema, max_files_per_trigger)
 
 
-def replay_in_order(table: DataFrame, folder: str, order_col: str, chunks: int,
-                    first: int = 0, last: int | None = None) -> None:
-    """Append a stored table to a stream input folder as ordered chunk files.
+def replay_in_order(table: DataFrame, folder: str, order_col: str, slices: int) -> Iterator[int]:
+    """Append a stored table to a stream's input folder in ordered slices.
 
-    The ``order_col`` range is cut into ``chunks`` equal slices; chunks
-    ``first`` to ``last`` (exclusive) are appended one write at a time, so a
-    file source with one file per trigger sees them in order.  Each slice is
-    a filtered scan whose range predicate reaches the Parquet reader.
+    The ``order_col`` range is cut into equal slices, each written by as many tasks as
+    its scan has.  The caller runs the stream after each slice, before asking for the
+    next.  The range predicate of a slice reaches the Parquet reader.
     """
     bounds = table.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds["lo"] is None:
+        table.limit(0).write.mode("append").parquet(folder)
+        yield 0
         return
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = (hi - lo) // chunks + 1
-    for i in range(first, chunks if last is None else last):
-        start, end = lo + i * width, lo + (i + 1) * width
-        part = table.where((F.col(order_col) >= start) & (F.col(order_col) < end))
-        part.coalesce(1).write.mode("append").parquet(folder)
+    width = (hi - lo) // slices + 1
+    for i in range(slices):
+        part = table.where(F.col(order_col).between(lo + i * width, lo + (i + 1) * width - 1))
+        part.write.mode("append").parquet(folder)
+        yield i

@@ -24,7 +24,9 @@ def hourly_counts_stream(records: DataFrame, delay: str = "3 days", size: str =
                 .withColumn("event_time", event_time(F.col("iottimestamp")))
                 .where(F.col("event_time").isNotNull()))
     violations = R.speeding(readings).withWatermark("event_time", delay)
-    unique = violations.dropDuplicatesWithinWatermark(["payload"])
+    unique = (violations.select("event_time", "state", "licensePlate",
+                                F.sha2("payload", 256).alias("payload_hash"))
+              .dropDuplicatesWithinWatermark(["payload_hash"]))
     counts = (unique.groupBy(F.window("event_time", size).alias("w"), "state", "licensePlate")
               .agg(F.count(F.lit(1)).alias("violations")))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

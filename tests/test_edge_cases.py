@@ -6,12 +6,15 @@ import datetime as dt
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.operators import alerts as A
 from roadwatch.operators import analytics as AN
 from roadwatch.operators import devices as D
 from roadwatch.operators import readings as R
+from roadwatch.sources import tables
+from roadwatch.sources.registry import text_ranges
 from tests import builders as B
 
 
@@ -56,11 +59,13 @@ def test_sessions_match_python_across_chunk_edges(spark):
     payloads = [B.reading_payload(0, plate, None if s is None else str(s)).replace(
         b"2020-07-01 10:00:00.000001", t.strftime("%Y-%m-%d %H:%M:%S.%f").encode()) for plate, t, s in rows]
     readings = R.parse_records(B.records(spark, payloads))
-    for chunk in (60, 300, 3600):
+    for chunk in (60, 300, 1800):
         got = {(r.licensePlate, r.session_start.replace(tzinfo=None), r.session_end.replace(tzinfo=None),
                 r.readings, r.violations, r.max_speed)
                for r in AN.drive_sessions(readings, chunk_seconds=chunk).collect()}
         assert got == _python_sessions(rows), chunk
+    with pytest.raises(ValueError):
+        AN.drive_sessions(readings, chunk_seconds=3600)
 
 
 def test_csv_line_edge_cases(spark):
@@ -193,3 +198,11 @@ def test_long_quoted_device_fields(spark):
     lines = ['a,"' + "x," * 50_000 + '",b', 'a,"' + '""' * 20_000 + ',",b']  # made up for the test
     rows = spark.createDataFrame([(line,) for line in lines], "line string")
     assert [r[0] for r in rows.select(csv_field_count(F.col("line"))).collect()] == [3, 3]
+
+
+def test_text_ranges_cover_every_registry_row_once(spark, sf001):
+    drivers = tables.drivers(spark, sf001)
+    ranges = text_ranges("licenseplate", ["5", "H", "R", "O'"])
+    met = sum((F.coalesce(F.expr(r), F.lit(False)).cast("int") for r in ranges), F.lit(0))
+    assert drivers.where(met != 1).count() == 0
+    assert len(ranges) == 5
