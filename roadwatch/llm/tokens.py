@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -18,10 +19,18 @@ import tokenizers
 
 # White space as the tokenizers' own patterns understand it.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-# A word with the blank before it, or white space up to the last sign of a run.
-WORDS = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
+# ASCII signs that always begin a new piece after a letter or digit; an apostrophe may not.
+SIGNS = "!-&(-/:-@\\[-`{-~"
+# Letters and digits up to a sign or blank, other words whole, each with the blank before
+# it, or white space up to the last one of a run.
+WORDS = re.compile(f" ?[^\\W_]++(?=[{SIGNS}{WHITE}]|\\Z)| ?[^{WHITE}]+"
+                   f"|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]")
 BETWEEN_WORDS = re.compile(f"(?<=[^{WHITE}]) (?=[^{WHITE}])")
 
+# Byte-level vocabularies write bytes that do not print as characters from 256 on.
+UNPRINTED = [*range(33), *range(127, 161), 173]
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(UNPRINTED)}
+
 SLICE_CHARS = 1_000_000
 MOST_WORDS = 500_000
 
@@ -72,6 +81,11 @@ class WordTable:
         return results
 
 
+def _byte_signs(word: str) -> str:
+    """The word's bytes in the alphabet of byte-level vocabularies."""
+    return word.encode().decode("latin-1").translate(BYTE_SIGNS)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, exactly as the library does."""
 
@@ -82,6 +96,11 @@ class TextEncoder:
         added = self.library.get_added_tokens_decoder().values()
         self.added = [token.content for token in added]
         self.line_end = self._ids("\n")
+        self.model = self.library.model
+        # Words of letters can go straight to the model if the file's rules keep them whole.
+        self.keeps_letters = self.library.normalizer is None and [
+            piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(" \xe9t\xe9")
+        ] == [_byte_signs(" \xe9t\xe9")]
         self.table = WordTable(WORDS, self._encode_words)
 
     def _ids(self, text: str) -> np.ndarray:
@@ -89,14 +108,21 @@ class TextEncoder:
         return np.array(encoded[0].ids, dtype="<u4")
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode new words in one call: a line end keeps neighbours apart."""
-        joined = [w for w in words if not w.isspace()]
+        """Encode new words: those of letters one by one, the others in one call."""
+        known = {w: self._encode_letters(w) for w in words
+                 if self.keeps_letters and w.removeprefix(" ").isalpha()}
+        # A line end keeps neighbours apart.
+        joined = [w for w in words if w not in known and not w.isspace()]
         ids = self._ids("\n".join(joined))
         ends = np.flatnonzero(ids == self.line_end[0]) * 4
         raw = ids.tobytes()
         cuts = zip([0, *(ends + 4).tolist()], [*ends.tolist(), len(raw)])
-        parts = iter([raw[a:b] for a, b in cuts])
-        return [self._ids(w).tobytes() if w.isspace() else next(parts) for w in words]
+        known.update(zip(joined, (raw[a:b] for a, b in cuts)))
+        return [known[w] if w in known else self._ids(w).tobytes() for w in words]
+
+    def _encode_letters(self, word: str) -> bytes:
+        ids = [token.id for token in self.model.tokenize(_byte_signs(word))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text; a missing text is empty."""
