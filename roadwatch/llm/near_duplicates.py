@@ -4,10 +4,10 @@ Documents whose shingle sets are equal form a class, and the class's first docum
 stands for it.  Signatures are cut into bands, and classes that agree on a band share
 a bucket.  Members are first compared with one member of a bucket, over few bands and
 then over all; links are confirmed on signatures and then on whole shingle sets, and
-join classes into components.  Only buckets whose members are still in several components are looked at
-again: each member meets its next neighbours from other components, which covers a
-small bucket at once, and a large one over several rounds in new orders, until a round
-finds no link.  Each order sorts by another band, so that likely partners are close.
+join classes into components.  Buckets whose members are still in several components are
+then compared in full.  Small ones are listed pair by pair.  Large ones that overlap form
+a group, which is cut into blocks; each two blocks meet in one task, which counts the
+common shingles of all their members at once and returns only links.
 """
 
 from __future__ import annotations
@@ -29,7 +29,14 @@ BANDS, ROWS = 45, 5
 LEAST_PERCENT = 75
 #: How far a signature's estimate may fall short of the similarity (over 6 deviations).
 SIGNATURE_MARGIN = 0.2
-NEIGHBOURS = 10
+#: Buckets of up to so many members are compared pair by pair.
+SMALL_BUCKET = 11
+#: Large groups are cut into so many blocks, as long as a block's weight stays in these bounds.
+BLOCKS, LEAST_BLOCK, LARGEST_BLOCK = 16, 500, 2000
+#: A document weighs 1, and a longer one 1 for each so many shingles.
+WEIGHT_SHINGLES = 1000
+#: Shingles whose holders are multiplied at once.
+COLUMNS = 2048
 #: Bands that each of the first turns looks at.
 FIRST_BANDS = (1, 6, BANDS)
 #: Ids that are sent to every task instead of moving the texts; more are joined by key.
@@ -129,61 +136,141 @@ def _size_allows(one: str, other: str):
     return F.least(one, other) * 100 >= F.greatest(one, other) * LEAST_PERCENT
 
 
-def _candidates(labelled: DataFrame, turn: int) -> DataFrame:
-    """Pairs (u, v) to compare, from buckets whose members lie in several components.
+def _buckets(labelled: DataFrame, bands: int) -> tuple[DataFrame, DataFrame]:
+    """Members of the buckets of the first ``bands``, and the buckets that are still split.
 
-    ``labelled`` has doc, n, bands and component.  In the first turns, members meet the
-    one of their bucket whose component is named lowest.  These turns look at more and
-    more bands: one band joins most of a very large group, so that few of its members
-    are left for the others.  From then on members meet their next neighbours,
-    in an order that puts those side by side that agree on a second band as well.
+    ``labelled`` has doc, n, bands and component.  A bucket is split if its members lie in
+    several components; ``first`` is the member whose component is named lowest.
     """
-    neighbours = turn >= len(FIRST_BANDS)
-    bands = F.col("bands") if neighbours else F.slice("bands", 1, FIRST_BANDS[turn])
-    second = F.get("bands", (F.col("at") + turn) % BANDS).alias("second")
-    rows = labelled.select(F.posexplode(bands).alias("at", "band"), "doc", "n", "component", "bands"
-                           ).select("band", "doc", "n", "component", second)
-    split = (rows.groupBy("band").agg(
-        F.max("component").alias("high"), F.min(F.struct("component", "doc", "n")).alias("first"))
-        .where("first.component < high").select("band", "first"))
-    if not neighbours:
-        apart = rows.join(split, "band").where(
-            (F.col("component") != F.col("first.component")) & _size_allows("n", "first.n"))
-        u, v = F.col("first.doc"), F.col("doc")
-        return apart.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v")).distinct()
-    order = Window.partitionBy("band").orderBy(
-        "second", F.xxhash64("doc", F.lit(turn)), "doc")
-    ahead = F.collect_list(F.struct("doc", "n", "component")).over(order.rowsBetween(1, NEIGHBOURS))
-    return (rows.join(split, "band", "left_semi").withColumn("next", ahead)
-            .select("doc", "n", "component", F.explode("next").alias("next"))
+    members = labelled.select(F.explode(F.slice("bands", 1, bands)).alias("band"), "doc", "n", "component")
+    split = (members.groupBy("band").agg(
+        F.count("*").alias("size"), F.max("component").alias("high"),
+        F.min(F.struct("component", "doc", "n")).alias("first"))
+        .where("first.component < high").select("band", "size", "first"))
+    return members, split
+
+
+def _pairs_with_first(members: DataFrame, split: DataFrame) -> DataFrame:
+    """Pairs (u, v) of each split bucket's first member and those of other components."""
+    apart = members.join(split, "band").where(
+        (F.col("component") != F.col("first.component")) & _size_allows("n", "first.n"))
+    u, v = F.col("first.doc"), F.col("doc")
+    return apart.select(F.least(u, v).alias("u"), F.greatest(u, v).alias("v")).distinct()
+
+
+def _pairs_of_small(members: DataFrame, split: DataFrame) -> DataFrame:
+    """All pairs (u, v) across components in the small ones of the split buckets."""
+    ahead = F.collect_list(F.struct("doc", "n", "component")).over(
+        Window.partitionBy("band").orderBy("doc").rowsBetween(1, SMALL_BUCKET - 1))
+    return (members.join(split.where(F.col("size") <= SMALL_BUCKET), "band", "left_semi")
+            .withColumn("next", ahead).select("doc", "n", "component", F.explode("next").alias("next"))
             .where((F.col("component") != F.col("next.component")) & _size_allows("n", "next.n"))
             .select(F.least("doc", "next.doc").alias("u"), F.greatest("doc", "next.doc").alias("v"))
             .distinct())
 
 
+def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Few (row, column) entries of a matrix that join all that its true entries join."""
+    chosen = []
+    owner = np.full(linked.shape[1], -1)
+    for row in np.flatnonzero(linked.any(axis=1)).tolist():
+        columns = np.flatnonzero(linked[row])
+        owners, at = np.unique(owner[columns], return_index=True)
+        new = columns[owner[columns] < 0]
+        chosen += [(row, c) for c in (*new.tolist(), *columns[at[owners >= 0]].tolist())]
+        owner[np.isin(owner, owners[owners >= 0])] = row
+        owner[new] = row
+    return chosen
+
+
+def _compare_blocks(table: pa.Table) -> pa.Table:
+    """Links (u, v) across components between the blocks ``low`` and ``high``, by whole sets."""
+    doc, component, block, low, high = (
+        table.column(c).to_numpy() for c in ("doc", "component", "block", "low", "high"))
+    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    holder = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = holders[shingle] > 1
+    # A set that shares too few of its shingles with all others together has no link.
+    able = 100 * np.bincount(holder[common], minlength=len(sets)) >= LEAST_PERCENT * sizes
+    common &= able[holder]
+    holder, shingle = holder[common], np.unique(shingle[common], return_inverse=True)[1]
+    order = np.argsort(shingle, kind="stable")
+    holder, shingle = holder[order], shingle[order]
+    one, other = np.flatnonzero(able & (block == low)), np.flatnonzero(able & (block == high))
+    both = np.zeros((len(one), len(other)))
+    for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, COLUMNS):
+        part = slice(*np.searchsorted(shingle, (start, start + COLUMNS)))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[holder[part], shingle[part] - start] = 1
+        both += holds[one] @ holds[other].T
+    linked = (100 * both >= LEAST_PERCENT * (sizes[one][:, None] + sizes[other] - both)) & (
+        component[one][:, None] != component[other])
+    chosen = np.array(spanning_links(linked), np.int64).reshape(-1, 2)
+    return pa.table({"u": doc[one[chosen[:, 0]]], "v": doc[other[chosen[:, 1]]]})
+
+
+def _links_of_large(labelled: DataFrame, members: DataFrame, split: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (u, v) that join all similar members of the large ones of the split buckets.
+
+    Most members of a group may lie in one component.  Its blocks only meet those of
+    the other members, so work grows with the square of what is left to join.
+    """
+    large = split.where(F.col("size") > SMALL_BUCKET).select("band", F.col("first.doc").alias("u"))
+    groups = connected_components(members.join(large, "band").select("u", F.col("doc").alias("v")))
+    grouped = stored(labelled.join(groups.select(F.col("node").alias("doc"), F.col("component").alias("group")), "doc")
+                     .select("doc", "component", "group",
+                             F.greatest(F.lit(1.0), F.col("n") / WEIGHT_SHINGLES).alias("weight")), "groups")
+    weights = (grouped.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+               .groupBy("group").agg(F.sum("weight").alias("all"), F.max(F.struct("weight", "component")).alias("main")))
+    block = F.least(F.greatest(F.col("all") / BLOCKS, F.lit(LEAST_BLOCK)), F.lit(LARGEST_BLOCK))
+    cuts = weights.select(
+        "group", F.col("main.component").alias("main"), F.ceil(F.col("main.weight") / block).alias("of_main"),
+        F.greatest(F.lit(1), F.ceil((F.col("all") - F.col("main.weight")) / block)).alias("of_rest"))
+    in_main, dealt = F.col("component") == F.col("main"), F.xxhash64("doc")
+    blocks = grouped.join(cuts, "group").select(
+        "doc", "component", "group",
+        F.when(in_main, F.col("of_rest") + F.pmod(dealt, "of_main")).otherwise(F.pmod(dealt, "of_rest")).alias("block"),
+        F.when(in_main, F.col("of_rest")).otherwise(F.col("of_rest") + F.col("of_main")).alias("meets"))
+    ids = grouped.select(F.col("doc").alias("doc_id"))
+    sets = _shingles(_only(docs.select("doc_id", "text"), ids, ids.count()))
+    met = blocks.join(sets, blocks["doc"] == sets["doc_id"]).select(
+        "doc", "component", "group", "block", "shingles",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("meets") - 1)).alias("other"))
+    return stored(met.select("doc", "component", "group", "block", "shingles",
+                             F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+                  .groupBy("group", "low", "high").applyInArrow(_compare_blocks, "u long, v long"), "links")
+
+
 def class_components(docs: DataFrame, signed: DataFrame) -> DataFrame:
-    """node (first document of a class) and component, for all classes with a link."""
+    """node (first document of a class) and component, for all classes with a link.
+
+    The first turns look at more and more bands: one band joins most of a very large
+    group, so that few of its members are left for the others.
+    """
     classes = stored(_classes(signed), "classes")
-    links = compared = found = None
-    turn = 0
-    while True:
-        labelled = classes.withColumn("component", F.col("doc"))
-        if found is not None:
-            labelled = classes.join(found, classes["doc"] == found["node"], "left").select(
-                "doc", "n", "bands", F.coalesce("component", "doc").alias("component"))
-        pairs = _candidates(labelled, turn)
+    labelled = classes.withColumn("component", F.col("doc"))
+    links = compared = None
+
+    def confirm(pairs: DataFrame) -> None:
+        nonlocal links, compared
         if compared is not None:
             pairs = pairs.join(compared, ["u", "v"], "left_anti")
         pairs = stored(pairs.select("u", "v"), "pairs")
         more = confirmed(pairs, docs, signed)
-        fresh = not more.isEmpty()
         compared = pairs if compared is None else compared.unionByName(pairs)
         links = more if links is None else links.unionByName(more)
-        if fresh or found is None:
-            found = connected_components(links)
-        if turn >= len(FIRST_BANDS) and not fresh:
-            return found
-        turn += 1
+
+    for bands in FIRST_BANDS:
+        confirm(_pairs_with_first(*_buckets(labelled, bands)))
+        found = connected_components(links)
+        labelled = classes.join(found, classes["doc"] == found["node"], "left").select(
+            "doc", "n", "bands", F.coalesce("component", "doc").alias("component"))
+    members, split = _buckets(labelled, BANDS)
+    split = stored(split, "split-buckets")
+    confirm(_pairs_of_small(members, split))
+    return connected_components(links.unionByName(_links_of_large(labelled, members, split, docs)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

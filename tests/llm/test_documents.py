@@ -42,6 +42,31 @@ def test_near_duplicates_match_brute_force(spark):
     assert [got[i]["n_shingles"] for i in range(len(TEXTS))] == list(map(len, sets))
 
 
+def test_near_duplicates_in_a_large_group_on_one_template(spark):
+    # Made-up texts: 294 common words and 50 own ones, so any two have a similarity of
+    # 290 / 390.  Ten pairs also share the first four own words: 294 / 386.
+    common = " ".join(f"common{i}" for i in range(294))
+    texts = [" ".join([common, *(f"own{i % 1990 if k < 4 else i}x{k}" for k in range(50))])
+             for i in range(2000)]
+    got = near_duplicates.near_duplicates(_docs(spark, texts)).where("not kept").collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {1990 + i: i for i in range(10)}
+
+
+def test_spanning_links_join_what_the_matrix_joins():
+    random = np.random.default_rng(5)
+    for share in (0.02, 0.05, 0.3):
+        linked = random.random((40, 30)) < share
+        groups = []
+        for entries in (np.argwhere(linked).tolist(), near_duplicates.spanning_links(linked)):
+            group = list(range(70))
+            for row, column in entries:
+                assert linked[row, column]
+                old, new = group[row], group[40 + column]
+                group = [min(old, new) if g in (old, new) else g for g in group]
+            groups.append(group)
+        assert groups[0] == groups[1]
+
+
 def test_quality_counts_match_plain_counts(spark):
     got = {r["doc_id"]: r for r in quality.quality_verdicts(_docs(spark), []).collect()}
     for i, text in enumerate(TEXTS):
