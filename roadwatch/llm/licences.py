@@ -54,14 +54,17 @@ OTHER_USES = (
     "The table was reserved for the general.", "Copyright law is taught in the third version of the course.",
     "Under the new version of the work plan all are free.", "Public transport is free of charge.",
 )
-#: A notice has one of these; other paragraphs are unknown without a closer look.
-CUES = "(?i)licen[cs]|copyright|reserved|permi(?:ssion|tted)|redistribut|public domain|cc0|gplv"
+#: Documents with one of these may hold a notice, so they are no background.
+CUES = ("(?i)licen[cs]|copyright|reserved|permi(?:ssion|tted)|redistribut|public domain|cc0|gplv"
+        "|\\bcc[ -]by|creative commons|\\bgnu\\b|\\bgpl|\\bbsd\\b|\\bmpl\\b|mozilla|apache|(?-i:\\bMIT\\b)")
 WORD = "[a-z0-9][a-z0-9.+-]*[a-z0-9]|[a-z0-9]"
 
 #: Corpus paragraphs used for training and calibration, at most.
 BACKGROUND_PARAGRAPHS = 2_000
 CONFIRMING_SHARE = 0.6
 LEAST_PROBABILITY = 0.5
+#: Sums of weights may differ by this much with the order of their terms.
+ROUNDING = 1e-6
 
 
 def words_of(text: str) -> list[str]:
@@ -90,6 +93,36 @@ class LicenceModel:
     weights: dict[str, tuple[float, ...]]
     threshold: float = LEAST_PROBABILITY
 
+    def telling_words(self) -> list[str]:
+        """Words of which a paragraph must hold one for any family to be as likely as ``unknown``.
+
+        A word's reach is what it, and the pairs that are counted with it, can add to a
+        family's lead.  Words are taken until the reach of all others leaves every family behind.
+        """
+        leads = {g: [x - w[0] for x in w[1:]] for g, w in self.weights.items()}
+        reach: dict[str, list[float]] = {}
+        for gram, lead in leads.items():
+            word = max(gram.split(), key=lambda w: (max(leads.get(w, [0.0])), w))
+            reach[word] = [a + max(b, 0.0) for a, b in zip(reach.get(word, [0.0] * len(lead)), lead)]
+        chosen = set()
+        for i, bias in enumerate(self.biases[1:]):
+            left = bias - self.biases[0] + sum(r[i] for w, r in reach.items() if w not in chosen)
+            for word in sorted(reach.keys() - chosen, key=lambda w: (-reach[w][i], w)):
+                if left < -ROUNDING or not reach[word][i]:
+                    break
+                chosen.add(word)
+                left -= reach[word][i]
+            if left >= -ROUNDING:
+                return []
+        return sorted(chosen)
+
+    def may_be_notice(self, paragraph: Column) -> Column:
+        """False only for paragraphs that no family can win."""
+        words = self.telling_words()
+        if not words:
+            return F.lit(True)
+        return F.lower(paragraph).rlike(f"(?<![a-z0-9])(?:{'|'.join(map(re.escape, words))})(?![a-z0-9])")
+
     def verdicts(self, paragraphs: DataFrame) -> DataFrame:
         """family, probability and template_share of each distinct ``paragraph``.
 
@@ -170,7 +203,7 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     no paragraph is a notice, as in null and empty texts; ``confirmed`` tells whether a
     template agrees; ``notices`` counts the paragraphs that name a family.
     """
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(CUES))
+    lines = F.filter(F.split("text", "\n"), model.may_be_notice)
     notices = docs.select("doc_id", F.explode(lines).alias("paragraph"))
     named = notices.join(model.verdicts(notices), "paragraph").where(
         (F.col("family") != UNKNOWN) & (F.col("probability") >= model.threshold))

@@ -144,6 +144,23 @@ def test_licence_notices(spark):
         0: "mit", 1: "all-rights-reserved", 2: "unknown", 3: "unknown", 4: "unknown", 5: "unknown"}
 
 
+def test_licence_notices_without_the_word_licence(spark):
+    # Made-up notices.
+    docs = _docs(spark, ["Text is available under CC BY-SA 4.0.", "plain\nContent under CC BY 4.0.",
+                         "Released under CC BY-NC 4.0.", "The work was done under the bridge.", "plain"])
+    model = licences.train_licence_model(docs)
+    found = licences.licence_notices(docs, model).collect()
+    assert {r["doc_id"]: r["family"] for r in found} == {
+        0: "cc-by-sa", 1: "cc-by", 2: "cc-by-nc", 3: "unknown", 4: "unknown"}
+
+
+def test_the_licence_filter_drops_only_what_no_family_can_win():
+    weights = {"cc": (0.0, 3.0), "by": (0.0, 0.5), "cc by": (0.0, 2.0), "under": (0.0, 1.0), "the": (1.0, 0.0)}
+    assert licences.LicenceModel(("unknown", "cc-by"), (2.0, 0.0), weights).telling_words() == ["cc"]
+    assert licences.LicenceModel(("unknown", "cc-by"), (1.0, 0.0), weights).telling_words() == ["cc", "under"]
+    assert licences.LicenceModel(("unknown", "cc-by"), (0.0, 1.0), weights).telling_words() == []
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
