@@ -47,7 +47,9 @@ PATTERN_RULES = (
     UrlRule("cheap pills", "^(?:[^/]*[.-])?cheap-pills[.-]", ("pills",), "block", 10),
     UrlRule("casino", "^(?:[^/]*[.-])?casino[.-]", ("casino",), "block", 10),
     UrlRule("log-in page", "/login(?:[/.]|$)", ("login",), "block", 5),
-    UrlRule("shopping basket", "/(?:cart|basket)/checkout", ("checkout",), "block", 5),
+    # "checkout" may go on in the URL, so it is no token to look up.
+    UrlRule("shopping basket", "/cart/checkout", ("cart",), "block", 5),
+    UrlRule("shopping basket", "/basket/checkout", ("basket",), "block", 5),
 )
 
 

@@ -114,13 +114,15 @@ def test_shards_keep_groups_and_number_slots(spark):
 def test_url_rules(spark):
     # Made-up addresses.
     urls = ["http://Sub.Example.org/es/x?q", "http://example.org/en/12", "http://notexample.org/en/1",
-            "https://a.com/de/", "https://cheap-pills.example.com/en/1", "nothing", None, "x://com"]
+            "https://a.com/de/", "https://cheap-pills.example.com/en/1", "nothing", None, "x://com",
+            "http://a.net/cart/checkouts/1", "http://a.net/basket/checkout"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_rules.judge_urls(
         pages, url_rules.SITE_RULES + url_rules.PATTERN_RULES).collect()}
     assert got == {0: ("example.org/es/", "block"), 1: ("example.org/en/1", "block"), 2: ("org/", "allow"),
                    3: ("com/de/", "block"), 4: ("cheap pills", "block"), 5: (None, "allow"),
-                   6: (None, "allow"), 7: (None, "allow")}
+                   6: (None, "allow"), 7: (None, "allow"), 8: ("shopping basket", "block"),
+                   9: ("shopping basket", "block")}
 
 
 def test_nearest_neighbours_of_odd_vectors(spark):
