@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 SHINGLE_WORDS = 5
-GROUP_BYTES = 1_000_000
+GROUP_BYTES = 250_000
 _RANDOM = np.random.default_rng(20_240_501)
 BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 BASE = int(_RANDOM.integers(1 << 40, 1 << 62)) | 1
@@ -23,23 +23,31 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps)
 
 
-def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of each word of ``data``, which ends in white space."""
-    signs = np.frombuffer(data, np.uint8)
-    white = (signs == 32) | ((signs >= 9) & (signs <= 13))
-    edges = np.flatnonzero(np.diff(np.concatenate(([True], white))))
+def run_hashes(signs: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each run of bytes; ``apart`` marks the bytes between runs.
+
+    The last byte must be such a one.
+    """
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], apart))))
     starts, ends = edges[::2], edges[1::2]
-    size = 1 << max(16, len(data).bit_length())
+    size = 1 << max(19, len(signs).bit_length())
     sums = np.concatenate(([np.uint64(0)], np.cumsum(
         BYTE_VALUES[signs] * _powers(BASE, size)[:len(signs)])))
-    return starts, mix((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, size)[starts])
+    return starts, ends, mix((sums[ends] - sums[starts]) * _powers(BASE_INVERSE, size)[starts])
+
+
+def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and hash of each word of ``data``, which ends in white space."""
+    signs = np.frombuffer(data, np.uint8)
+    starts, _, hashes = run_hashes(signs, (signs == 32) | ((signs >= 9) & (signs <= 13)))
+    return starts, hashes
 
 
 def _batches(texts: list[str | None]) -> Iterator[list[bytes]]:
