@@ -207,9 +207,11 @@ def span_list(spans: Column) -> Column:
 def personal_data_digests(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data of every document: counts of the base kinds, their digest, and all spans."""
     found = find_personal_data(read_table(spark, folder, "documents"))
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
     names = [kind.name for kind in BASE_KINDS]
-    counts = [F.size(F.filter("spans", lambda s, name=name: s["kind"] == name)).cast("long").alias(f"n_{name}")
-              for name in names]
-    base = F.filter("spans", lambda s: s["kind"].isin(names))
-    return found.select("doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"),
+    counts = [F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in names]
+    return found.select("doc_id", *counts, F.sha2(span_list(of_kinds(*names)), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))
