@@ -1,9 +1,9 @@
 """Words that stand together more often than chance: frequent phrases and their scores.
 
-Frequent phrases are found in two readings of the texts.  The first mines each shard, a
-few million words of one language, completely: a phrase that is frequent overall must reach
-its share of the least count in at least one shard.  The hashes of all phrases that do are
-united in one table of bits.  The second reading counts every phrase whose bit is set, in
+Frequent phrases are found in two readings of the texts.  The texts form a few equal shards,
+and the first reading mines each of them completely: a phrase that is frequent overall must
+reach its share of the least count in at least one shard.  The hashes of all phrases that do
+are united in one table of bits.  The second reading counts every phrase whose bit is set, in
 all texts.  Phrases that only share a bit with a candidate are counted in full as well, so
 the least count alone decides, and the results are exact.
 """
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,15 +25,19 @@ from roadwatch.llm.tokens import groups
 from roadwatch.sources.tables import read_table
 
 LONGEST = 5
-#: Words that are mined together, at most; with fewer shards fewer phrases become candidates.
-SHARD_WORDS = 4_000_000
+#: Shards in which phrases must reach their share; their number does not grow with the corpus.
+SHARDS = 4
+#: Bytes of a phrase's key while shards are mined.
+KEY_BYTES = 5
+#: Phrases that a task counts at once, and about how many a slice of a shard has.
+TASK_PHRASES, SLICE_PHRASES = 5_000_000, 4_000_000
 #: Small partitions are read together: one task for so many bytes, but at least so many tasks.
 TASK_BYTES, LEAST_TASKS = 24_000_000, 8
 #: The table of candidates has so many bits, whatever the size of the corpus (16 MB).
 TABLE_BITS = 1 << 27
 BUCKET_BITS = 1 << 15
 #: Counts that a task holds before it passes them on.
-HELD_COUNTS = 500_000
+HELD_COUNTS = 200_000
 
 BLANK, BREAK = 1, 2
 SIGN_KINDS = np.zeros(256, np.uint8)
@@ -79,33 +84,63 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, _Text]]:
             yield language, _Text(group)
 
 
-def _candidates(texts: DataFrame, least: int) -> DataFrame:
-    """Places in the bit table of all phrases that are frequent in one of the shards."""
-    sizes = {r["lang"]: r["bytes"] for r in texts.groupBy("lang").agg(
-        F.sum(F.octet_length("text") + 1).alias("bytes")).collect()}
+def _as_planes(keys: np.ndarray) -> bytes:
+    """Sorted keys with all first bytes together, then all second ones: they compress well so."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].T.tobytes()
 
-    def places(language: str, parts: list[_Text]) -> Iterator[pa.RecordBatch]:
-        words = np.concatenate([part[0] for part in parts])
-        reach = np.concatenate([part[1] for part in parts])
-        support = -(-least * sum(part[2] for part in parts) // sizes[language])
-        for length in range(1, LONGEST + 1):
-            hashes = _phrase_hashes(words, length, language)
-            found, counts = np.unique(hashes[reach[:len(hashes)] >= length], return_counts=True)
-            chosen = np.unique(found[counts >= support] % np.uint64(TABLE_BITS))
-            yield pa.RecordBatch.from_arrays([pa.array(chosen.astype(np.int64))], ["place"])
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    keys = np.zeros((len(planes) // KEY_BYTES, 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(planes, np.uint8).reshape(KEY_BYTES, -1).T
+    return keys.view("<u8").ravel()
+
+
+def _candidates(texts: DataFrame, size: int, least: int) -> DataFrame:
+    """Places in the bit table of all phrases that are frequent in one of the shards.
+
+    A shard is mined by many tasks.  Each counts the phrases of its own texts, cuts their keys
+    into slices, and a shard's counts meet slice by slice.  Keys that two phrases share
+    only add candidates.
+    """
+    support = -(-least // SHARDS)
+    slices = 1 << (size // (SHARDS * SLICE_PHRASES)).bit_length()
+    width = (1 << 8 * KEY_BYTES) // slices
+
+    def sliced(shard: int, held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        cuts = np.searchsorted(keys, np.arange(slices + 1, dtype=np.uint64) * np.uint64(width))
+        full = np.flatnonzero(np.diff(cuts))
+        bounds = [(cuts[i], cuts[i + 1]) for i in full]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([shard] * len(full), pa.int32()), pa.array(full),
+             pa.array([_as_planes(keys[a:b]) for a, b in bounds], pa.binary()),
+             pa.array([counts[a:b].astype("<u4").tobytes() for a, b in bounds], pa.binary())],
+            ["shard", "slice", "keys", "counts"])
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[str, list[tuple]] = {}
+        shard, held = TaskContext.get().partitionId() % SHARDS, []
         for batch in batches:
             for language, text in _by_language(batch):
-                shard = shards.setdefault(language, [])
-                shard.append((text.hashes, text.reach, len(text.data)))
-                if sum(len(part[0]) for part in shard) >= SHARD_WORDS:
-                    yield from places(language, shards.pop(language))
-        for language, shard in shards.items():
-            yield from places(language, shard)
+                for length in range(1, LONGEST + 1):
+                    hashes = _phrase_hashes(text.hashes, length, language)
+                    held.append(hashes[text.reach[:len(hashes)] >= length] >> np.uint64(64 - 8 * KEY_BYTES))
+                if sum(map(len, held)) >= TASK_PHRASES:
+                    yield sliced(shard, held)
+                    held = []
+        if held:
+            yield sliced(shard, held)
+
+    def frequent(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([_from_planes(k) for k in table.column("keys").to_pylist()])
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<u4")
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        firsts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        chosen = keys[firsts][np.add.reduceat(counts, firsts, dtype=np.int64) >= support]
+        return pa.table({"place": np.unique(chosen % np.uint64(TABLE_BITS)).astype(np.int64)})
 
-    return texts.mapInArrow(mine, "place long")
+    return (texts.mapInArrow(mine, "shard int, slice long, keys binary, counts binary")
+            .groupBy("shard", "slice").applyInArrow(frequent, "place long"))
 
 
 def _bit_table(places: DataFrame) -> np.ndarray:
@@ -134,7 +169,7 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     texts = texts.coalesce(max(LEAST_TASKS, size // TASK_BYTES))
-    table = spark.sparkContext.broadcast(_bit_table(_candidates(texts, least)))
+    table = spark.sparkContext.broadcast(_bit_table(_candidates(texts, size, least)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, held = table.value, {}
@@ -150,7 +185,7 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
                 held[language, ""] = held.get((language, ""), 0) + len(text.hashes)
                 for length in range(1, LONGEST + 1):
                     hashes = _phrase_hashes(text.hashes, length, language)
-                    place = hashes % np.uint64(TABLE_BITS)
+                    place = (hashes >> np.uint64(64 - 8 * KEY_BYTES)) % np.uint64(TABLE_BITS)
                     is_set = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
                     at = np.flatnonzero(is_set.astype(bool) & (text.reach[:len(hashes)] >= length))
                     _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)

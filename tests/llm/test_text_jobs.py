@@ -107,6 +107,18 @@ def test_personal_data_of_odd_rows(spark):
     assert rows[1]["masked"] is None and rows[2]["masked"] == "\U0001f600 [email]"
 
 
+def test_personal_data_digests(spark, tmp_path):
+    # Made-up rows: one kind twice, a further kind, and none.
+    texts = ["a@b.example c@d.example 10.0.0.1", "token 40de95a46bc1f0aa77d3e8b2 +1 202 555 0143", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    rows = sorted(tuple(r) for r in personal_data.personal_data_digests(spark, str(tmp_path)).collect())
+    spans = ["email:0:11,email:12:23,ip:24:32", "secret:6:30,phone:31:46", ""]
+    base = [spans[0], "phone:31:46", ""]
+    counts = [(2, 1, 0, 0), (0, 0, 0, 1), (0, 0, 0, 0)]
+    assert rows == [(i, *counts[i], hashlib.sha256(base[i].encode()).hexdigest(), spans[i]) for i in range(3)]
+
+
 def _plain_collocations(rows, least, best):
     counts, words = {}, Counter()
     for text, lang in rows:
@@ -136,8 +148,9 @@ def test_collocations_match_plain_counts(spark, monkeypatch):
     rows = [(" ".join(random.choice(signs, random.integers(0, 60))), random.choice(["en", "fr"])) for _ in range(300)]
     rows += [("in spite of it " * 40, None), (None, "en"), ("", "de"), ("x y " * 9, "und")] + rows[:20]
     docs = spark.createDataFrame([(t, None if l is None else str(l), 1) for t, l in rows], "text string, lang string, n int")
-    for shard_words in (phrases.SHARD_WORDS, 500):
-        monkeypatch.setattr(phrases, "SHARD_WORDS", shard_words)
+    for size in (phrases.TASK_PHRASES, 500):
+        monkeypatch.setattr(phrases, "TASK_PHRASES", size)
+        monkeypatch.setattr(phrases, "SLICE_PHRASES", size)
         got = sorted(tuple(r) for r in phrases.collocations(docs, least=12, best=30).collect())
         assert got == _plain_collocations(rows, 12, 30)
 
