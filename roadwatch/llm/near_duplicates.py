@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.components import connected_components
 from roadwatch.llm.shingles import MinHasher, shingle_sets
-from roadwatch.llm.tables import stored
+from roadwatch.llm.tables import small_batches, stored
 from roadwatch.sources.tables import read_table
 
 #: A pair at the least similarity shares no band once in 200,000 times.
@@ -45,26 +45,26 @@ BROADCAST_IDS = 1_000_000
 
 def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, a 128-bit fingerprint of the set, band keys and signature."""
-    fields = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "print_a": pa.int64(),
-              "print_b": pa.int64(), "bands": pa.list_(pa.int64()), "signature": pa.binary()}
-
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = MinHasher(BANDS, ROWS)
-        for batch in batches:
-            rows = []
-            ids = batch.column("doc_id").to_pylist()
-            for doc_id, found in zip(ids, shingle_sets(batch.column("text").to_pylist())):
-                if not len(found):
-                    rows.append((doc_id, 0, 0, 0, [], b""))
-                    continue
-                signature = hasher.signature(found)
-                prints = np.array([found.sum(dtype=np.uint64),
-                                   (found * found).sum(dtype=np.uint64)]).view(np.int64)
-                rows.append((doc_id, len(found), *prints.tolist(),
-                             hasher.band_keys(signature), signature.tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), fields.values())], list(fields))
+        for batch in small_batches(batches):
+            rows = batch.num_rows
+            sizes, prints = np.zeros(rows, np.int64), np.zeros((2, rows), np.uint64)
+            bands, signed = [], []
+            for i, found in enumerate(shingle_sets(batch.column("text").to_pylist())):
+                sizes[i] = len(found)
+                signed.append(b"")
+                if len(found):
+                    signature = hasher.signature(found)
+                    prints[:, i] = found.sum(dtype=np.uint64), (found * found).sum(dtype=np.uint64)
+                    bands.append(hasher.band_keys(signature))
+                    signed[i] = signature.tobytes()
+            ends = np.concatenate(([0], np.cumsum((sizes > 0) * BANDS))).astype(np.int32)
+            keys = np.concatenate(bands) if bands else np.zeros(0, np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes), *map(pa.array, prints.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys)), pa.array(signed, pa.binary())],
+                ["doc_id", "n_shingles", "print_a", "print_b", "bands", "signature"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         sign, "doc_id long, n_shingles long, print_a long, print_b long, "
@@ -104,7 +104,7 @@ def _sets_agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingles(texts: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])

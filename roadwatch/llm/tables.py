@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,15 @@ from roadwatch.session import workspace
 
 #: Rows that one task numbers; the count of cells follows from the table's size.
 ROWS_PER_CELL = 200_000
+#: Rows of texts that a Python worker handles at once.
+ROWS_AT_ONCE = 500
+
+
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made from them stays small too."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
