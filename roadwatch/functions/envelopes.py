@@ -8,18 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from roadwatch.functions.alerts import ALERT_FIELDS
-from roadwatch.functions.readings import (
-    CORRUPT_FIELD, JSON_OPTIONS, TEXT_FIELDS, parsed_is_object)
+from roadwatch.functions.jsontext import parse_object
+from roadwatch.functions.readings import TEXT_FIELDS, parsed_is_object
 from roadwatch.functions.text import utf8_text
 
-ALERT_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in ALERT_FIELDS])
-
-ALERT_PARSE_SCHEMA = T.StructType(
-    ALERT_TEXT_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
 # Strict standard-alphabet base64 with correct padding.
 BASE64_PATTERN = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
@@ -57,7 +51,7 @@ def decode_entry(entry: Column) -> Column:
     clean = base64_text(data)
     return F.struct(entry.getField("eventID").alias("eventID"), data.alias("data"),
                     clean.rlike(BASE64_PATTERN).alias("b64"),
-                    F.from_json(alert_text(data), ALERT_PARSE_SCHEMA, JSON_OPTIONS).alias("alert"))
+                    parse_object(alert_text(data), ALERT_FIELDS).alias("alert"))
 
 
 def decoded_reason(decoded: Column) -> Column:

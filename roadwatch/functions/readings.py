@@ -2,16 +2,17 @@
 
 A payload is UTF-8 JSON holding one object with the seven reading fields,
 all meant as strings.  Parsing is permissive: keys are matched case
-sensitively, extra keys are ignored, a bare number is read as its text and
-anything that is not an object leaves every field NULL.
+sensitively, extra keys are ignored, a bare number is read as the text it was
+written as, other values that are no strings are NULL, and anything but one
+object leaves every field NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from roadwatch.functions.jsontext import CORRUPT_FIELD, parse_object
 from roadwatch.functions.text import utf8_text
 
 # The seven wire fields of a reading, in wire order.
@@ -19,17 +20,6 @@ READING_FIELDS = ["iottimestamp", "licensePlate", "longitude", "latitude",
                   "city", "state", "speed"]
 TEXT_FIELDS = READING_FIELDS[:-1]
 
-READING_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in READING_FIELDS])
-
-# Field that receives the text of a payload that is not one JSON object.
-CORRUPT_FIELD = "_corrupt"
-
-READING_PARSE_SCHEMA = T.StructType(
-    READING_TEXT_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-
 # Speed text: an optionally signed integer part, an optional fraction that is
 # truncated away, and surrounding white space.
 SPEED_PATTERN = r"^\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*$"
@@ -48,10 +38,10 @@ def payload_text(payload: Column) -> Column:
 def parse_reading(text: Column) -> Column:
     """Parse payload text into a struct of the seven text fields.
 
-    The struct also carries ``_corrupt``, set to the text when it is not one
-    JSON object; empty text gives a NULL struct.
+    The struct also carries ``_corrupt``, set to the text when it is not exactly
+    one JSON object.
     """
-    return F.from_json(text, READING_PARSE_SCHEMA, JSON_OPTIONS)
+    return parse_object(text, READING_FIELDS)
 
 
 def parsed_is_object(parsed: Column) -> Column:

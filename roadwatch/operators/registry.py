@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.phones import phone_endpoint
@@ -24,6 +24,36 @@ def registry_duplicates(drivers: DataFrame) -> DataFrame:
             .where(F.col("copies") >= 2))
 
 
+def plate_ranges(drivers: DataFrame, ranges: int = 16) -> DataFrame:
+    """Cut the registry into at most ``ranges`` ranges of plate text with about equally many rows.
+
+    Returns range_no, lower, upper and rows.  A range holds the plates from ``lower`` up to,
+    but not including, ``upper``, by the bytes of their text; the first is open below and
+    holds the rows without a plate, the last is open above.  A range holds more than its
+    share by the rows of one plate at most.  Rows are counted by plate and sorted across
+    tasks; only one sum for each sorted part is added up in one place.
+    """
+    counts = drivers.groupBy("licenseplate").agg(F.count("*").alias("rows"))
+    in_order = counts.repartitionByRange("licenseplate").withColumn("_part", F.spark_partition_id()).checkpoint()
+    total = in_order.agg(F.sum("rows")).first()[0] or 0
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = in_order.groupBy("_part").agg(F.sum("rows").alias("_sum")).select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part").orderBy("licenseplate").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.col("_before") + F.coalesce(F.sum("rows").over(within), F.lit(0))
+    dealt = in_order.join(F.broadcast(parts), "_part").withColumn(
+        "_range", F.floor(place * ranges / F.lit(max(1, total))))
+    found = dealt.groupBy("_range").agg(F.min("licenseplate").alias("lower"), F.sum("rows").alias("rows"))
+    order = Window.orderBy("_range")
+    cut = found.select(F.row_number().over(order).alias("range_no"), "lower",
+                       F.lead("lower").over(order).alias("upper"), "rows")
+    bounded = cut.withColumn("lower", F.when(F.col("range_no") > 1, F.col("lower")))
+    if total:
+        return bounded
+    return drivers.sparkSession.range(1).selectExpr(
+        "1 AS range_no", "CAST(null AS string) AS lower", "CAST(null AS string) AS upper", "0L AS rows")
+
+
 def phone_endpoints(drivers: DataFrame) -> DataFrame:
     """Each distinct phone text with its SMS endpoint and how many rows hold it."""
     per_phone = drivers.groupBy("myphone").agg(F.count(F.lit(1)).alias("drivers"))

@@ -57,6 +57,12 @@ def violation_current_state(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, out)
 
 
+def violation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each stored violation with its time of validity, written as a table."""
+    out = write_parquet(C.violation_versions(_envelopes(spark, folder)), workspace(spark, "violation-history"))
+    return read_parquet(spark, out)
+
+
 def violation_modifications(spark: SparkSession, folder: str) -> DataFrame:
     """Speed and city before and after every MODIFY change."""
     return C.violation_modifications(_entries(spark, folder))

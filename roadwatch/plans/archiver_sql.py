@@ -100,3 +100,17 @@ CHANGE_ARCHIVE_SQL = _LINES_CTE + """
 SELECT eventID, line FROM lines
 QUALIFY row_number() OVER (PARTITION BY eventID ORDER BY envelope_id, position) = 1
 """
+
+VIOLATION_HISTORY_SQL = CHANGES_CTE + """,
+changes AS (
+  SELECT j.*, e.dynamodb.ApproximateCreationDateTime AS valid_from
+  FROM judged j JOIN entries n ON j.envelope_id = n.envelope_id AND j.position = n.position
+  QUALIFY row_number() OVER (PARTITION BY eventID ORDER BY j.envelope_id, j.position) = 1),
+ended AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY keys['licensePlate'].S, keys['iottimestamp'].S
+                                   ORDER BY TRY_CAST(sequence_number AS DECIMAL(38, 0))) AS valid_to
+  FROM changes)
+SELECT keys['licensePlate'].S AS licensePlate, keys['iottimestamp'].S AS iottimestamp,
+       longitude, latitude, city, state, speed, sequence_number, valid_from, valid_to
+FROM ended WHERE eventName IS DISTINCT FROM 'REMOVE'
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,17 +80,11 @@ def reading_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, out)
 
 
-def shard_union(spark: SparkSession, folder: str,
-                shards: list[str] | None = None) -> DataFrame:
-    """Each shard read as its own source, then all unioned with duplicates.
+def shard_union(spark: SparkSession, folder: str, shards: list[str] | None = None) -> DataFrame:
+    """All shards of the stream, or the named ones, as one input with every record kept.
 
-    The shard list defaults to the shard ids present; each source is a scan
-    whose shard filter is pushed into the Parquet reader.
+    The stored table holds all shards, so it is read once.  Live shards with a source of
+    their own are joined by :func:`roadwatch.streaming.sources.union_streams`.
     """
     records = tables.reading_records(spark, folder, spread_out=False)
-    if shards is None:
-        shards = sorted(r.shard_id for r in records.select("shard_id").distinct().collect())
-    sources = [records.where(F.col("shard_id") == s) for s in shards]
-    if not sources:
-        return records.limit(0)
-    return reduce(DataFrame.unionByName, sources)
+    return records if shards is None else records.where(F.col("shard_id").isin(shards))

@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the notifier jobs return, used to test them."""
 
+from roadwatch.plans.reading_sql import READINGS_CTE
+
 # Every envelope entry with its decoded alert fields and failure reason.
 ENTRIES_CTE = r"""
 WITH entries AS (
@@ -112,3 +114,19 @@ SELECT eventID AS alert_key, endpoint, {_MESSAGE} AS message,
        CASE WHEN endpoint IS NOT NULL THEN 'ready' ELSE 'invalid_phone' END AS status
 FROM firsts
 """
+
+_PHONE = r"^(?:\+?1|001)?[-. ]?\(?([0-9]{3})\)?[-. ]?([0-9]{3})[-. ]?([0-9]{4})(?:x[0-9]+)?$"
+
+# A violation counts once for an endpoint, however many registry rows lead there.
+DAILY_DRIVER_DIGEST_SQL = READINGS_CTE + f""",
+told AS (
+  SELECT DISTINCT v.payload, v.licensePlate, v.speed, CAST(v.event_time AS DATE) AS day,
+         regexp_replace(o.myphone, '{_PHONE}', '+1\\1\\2\\3') AS endpoint
+  FROM violations v JOIN owners o ON v.licensePlate = o.plate
+  WHERE v.event_time IS NOT NULL AND regexp_matches(o.myphone, '{_PHONE}')),
+sums AS (
+  SELECT day, endpoint, count(*) AS violations, count(DISTINCT licensePlate) AS plates, max(speed) AS max_speed
+  FROM told GROUP BY day, endpoint)
+SELECT *, 'Your vehicles on ' || day || ': ' || violations || ' speeding violation(s), top speed ' || max_speed || '.' AS message
+FROM sums
+"""

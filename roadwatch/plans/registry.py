@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.operators import registry as G
 from roadwatch.session import workspace
@@ -62,3 +63,15 @@ def owner_groups(spark: SparkSession, folder: str) -> DataFrame:
     out = write_parquet(G.owner_groups(tables.drivers(spark, folder)),
                         workspace(spark, "owner-groups"))
     return read_parquet(spark, out)
+
+
+def registry_ranges(spark: SparkSession, folder: str, ranges: int = 16) -> DataFrame:
+    """The registry cut into ranges of plate text, and the rows read from each."""
+    registry = load_registry(spark, folder)
+    bounds = G.plate_ranges(registry, ranges).checkpoint()
+    conditions = REG.text_ranges("licenseplate", [r["lower"] for r in bounds.where("range_no > 1").collect()])
+    # Each row meets one condition, as when every range is read from a database by its own task.
+    read = F.coalesce(*[F.when(F.expr(c), F.lit(i)) for i, c in enumerate(conditions, 1)])
+    rows = registry.groupBy(read.alias("range_no")).agg(F.count("*").alias("rows"))
+    return bounds.drop("rows").join(rows, "range_no", "left").select(
+        "range_no", "lower", "upper", F.coalesce("rows", F.lit(0)).alias("rows"))

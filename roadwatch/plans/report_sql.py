@@ -219,3 +219,22 @@ SELECT batch_id, count(*) AS alerts, count(*) FILTER (lost) AS unmatched,
        count(*) FILTER (seconds > 5) AS over_budget
 FROM timed GROUP BY batch_id
 """
+
+# Distances on a sphere of 6371 km; a plate's readings follow each other by time and record.
+IMPOSSIBLE_TRIPS_SQL = _DISTINCT + r""",
+placed AS (
+  SELECT licensePlate, record_id, event_time, radians(longitude::DOUBLE) AS lon, radians(latitude::DOUBLE) AS lat
+  FROM dreadings
+  WHERE licensePlate IS NOT NULL AND event_time IS NOT NULL
+    AND regexp_full_match(longitude, '-?[0-9]+(\.[0-9]+)?') AND regexp_full_match(latitude, '-?[0-9]+(\.[0-9]+)?')),
+pairs AS (
+  SELECT licensePlate, lag(record_id) OVER w AS previous_record_id, record_id,
+         lag(event_time) OVER w AS previous_time, event_time,
+         2 * 6371 * asin(least(1, sqrt(pow(sin((lat - lag(lat) OVER w) / 2), 2)
+           + cos(lat) * cos(lag(lat) OVER w) * pow(sin((lon - lag(lon) OVER w) / 2), 2)))) AS distance_km
+  FROM placed WINDOW w AS (PARTITION BY licensePlate ORDER BY event_time, record_id))
+SELECT licensePlate, previous_record_id, record_id, previous_time, event_time, distance_km
+FROM pairs
+WHERE previous_record_id IS NOT NULL
+  AND distance_km > 250 * (epoch_us(event_time) - epoch_us(previous_time)) / 3600000000.0
+"""

@@ -9,6 +9,7 @@ from roadwatch.operators import analytics as AN
 from roadwatch.operators import latency as LT
 from roadwatch.operators import readings as R
 from roadwatch.operators import risk as RK
+from roadwatch.operators import trips as TR
 from roadwatch.session import workspace
 from roadwatch.sinks.files import read_parquet, write_parquet
 from roadwatch.sources import tables
@@ -204,3 +205,8 @@ def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Per detector batch: alerts, and seconds from arrival to the alert's write."""
     return LT.alert_latency(tables.read_table(spark, folder, "alert_log"),
                             tables.read_table(spark, folder, "reading_records"))
+
+
+def impossible_trips(spark: SparkSession, folder: str, max_kmh: float = 250.0) -> DataFrame:
+    """Plates read at two places too far apart for the time between: cloned or misread ones."""
+    return TR.impossible_trips(_records(spark, folder), max_kmh)

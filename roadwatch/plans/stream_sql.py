@@ -18,3 +18,14 @@ SELECT iottimestamp, licensePlate, longitude, latitude, city, state, speed
 FROM violations WHERE licensePlate IS NOT NULL AND iottimestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY licensePlate, iottimestamp ORDER BY record_id DESC) = 1
 """
+
+RECORD_LANDING_SQL = """
+SELECT record_id, shard_id, partition_key, arrival_time, payload,
+       CAST(arrival_time AT TIME ZONE 'UTC' AS DATE) AS arrival_day
+FROM reading_records
+"""
+
+VIOLATION_STORE_COMPACTION_SQL = """
+SELECT * FROM store_log
+QUALIFY row_number() OVER (PARTITION BY licensePlate, iottimestamp ORDER BY write_id DESC) = 1
+"""

@@ -26,7 +26,8 @@ from roadwatch.streaming import detector as SD
 from roadwatch.streaming import notifier as SN
 from roadwatch.streaming import windows as SW
 from roadwatch.streaming.dedup import dedup_readings
-from roadwatch.streaming.sources import record_stream, replay_in_order, table_stream
+from roadwatch.streaming.landing import read_landed, start_landing
+from roadwatch.streaming.sources import file_source, record_stream, replay_in_order, table_stream
 
 
 def _registry_loader(spark, folder):
@@ -38,6 +39,13 @@ def _run(queries) -> None:
         q.awaitTermination()
 
 
+def record_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The record stream landed from its oldest record, every record once, by arrival day."""
+    root = workspace(spark, "record-landing")
+    _run(start_landing(spark, file_source(spark, tables.table_path(folder, "reading_records")), root))
+    return read_landed(spark, root)
+
+
 def speed_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The whole detector over the record stream; returns the alert sink.
 
@@ -56,27 +64,23 @@ def speed_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speed_alert_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The detector's batch function over the whole stored table at once."""
+    """The detector over the stored table, in ranges of record numbers instead of a stream."""
     sinks = SD.DetectorSinks(workspace(spark, "speed-alert-backfill"))
-    SD.process_batch(tables.reading_records(spark, folder), 0, _registry_loader(spark, folder), sinks)
+    SD.backfill(tables.reading_records(spark, folder), _registry_loader(spark, folder), sinks)
     return SD.read_alerts(spark, sinks)
 
 
-def speed_alert_restart(spark: SparkSession, folder: str, chunks: int = 6) -> DataFrame:
-    """The detector stopped after part of the stream and resumed from its checkpoint.
+def speed_alert_restart(spark: SparkSession, folder: str, chunks: int = 3) -> DataFrame:
+    """The detector stopped after each part of the stream and resumed from its checkpoint.
 
-    The stored records are replayed into an input folder in record_id order;
-    the first run sees half of the chunks, the second run the rest.
+    The stored records are replayed into an input folder in record_id order.
     """
     root = workspace(spark, "speed-alert-restart")
     sinks = SD.DetectorSinks(os.path.join(root, "sinks"))
     inbox = os.path.join(root, "input")
-    records = tables.reading_records(spark, folder)
     loader = _registry_loader(spark, folder)
-    replay_in_order(records, inbox, "record_id", chunks, 0, chunks // 2)
-    _run(SD.start_detector(record_stream(spark, inbox, 1), loader, sinks, available_now=True))
-    replay_in_order(records, inbox, "record_id", chunks, chunks // 2, chunks)
-    _run(SD.start_detector(record_stream(spark, inbox, 1), loader, sinks, available_now=True))
+    replay_in_order(tables.reading_records(spark, folder), inbox, "record_id", chunks, lambda: _run(
+        SD.start_detector(record_stream(spark, inbox), loader, sinks, available_now=True)))
     return SD.read_alerts(spark, sinks)
 
 
@@ -89,9 +93,9 @@ def stream_registry_refresh(spark: SparkSession, folder: str, chunks: int = 4) -
     root = workspace(spark, "stream-registry-refresh")
     sinks = SD.DetectorSinks(os.path.join(root, "sinks"))
     inbox = os.path.join(root, "input")
-    replay_in_order(tables.reading_records(spark, folder), inbox, "record_id", chunks)
-    _run(SD.start_detector(record_stream(spark, inbox, 1), _registry_loader(spark, folder), sinks,
-                           available_now=True))
+    loader = _registry_loader(spark, folder)
+    replay_in_order(tables.reading_records(spark, folder), inbox, "record_id", chunks, lambda: _run(
+        SD.start_detector(record_stream(spark, inbox), loader, sinks, available_now=True)))
     return spark.read.parquet(sinks.alerts).select(*A.ALERT_COLUMNS, "batch_id")
 
 
@@ -116,7 +120,7 @@ def hourly_violation_counts_stream(spark: SparkSession, folder: str) -> DataFram
 
 
 def late_drop_window_counts(spark: SparkSession, folder: str, delay: str = "10 minutes",
-                            chunks: int = 8) -> DataFrame:
+                            chunks: int = 6) -> DataFrame:
     """Hourly counts on a stream whose short watermark drops late readings.
 
     Records are replayed in arrival order over several batches so the
@@ -124,9 +128,8 @@ def late_drop_window_counts(spark: SparkSession, folder: str, delay: str = "10 m
     """
     root = workspace(spark, "late-drop-window-counts")
     inbox = os.path.join(root, "input")
-    replay_in_order(tables.reading_records(spark, folder), inbox, "record_id", chunks)
-    counts = SW.hourly_counts_stream(record_stream(spark, inbox, 1), delay=delay)
-    _run(SW.start_window_counts(counts, root))
+    replay_in_order(tables.reading_records(spark, folder), inbox, "record_id", chunks, lambda: _run(
+        SW.start_window_counts(SW.hourly_counts_stream(record_stream(spark, inbox), delay=delay), root)))
     return SW.read_window_counts(spark, root)
 
 
@@ -167,6 +170,11 @@ def violation_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_current(spark, root)
 
 
+def violation_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of store writes as one snapshot of the current rows."""
+    return S.compacted_log(tables.read_table(spark, folder, "store_log"), workspace(spark, "compacted-store"))
+
+
 def alert_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts wrapped as base64 envelope entries and decoded back."""
     alerts = A.speeding_alerts(R.speeding(R.parse_records(tables.reading_records(spark, folder))),

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadwatch.operators import changes as C
 from roadwatch.sinks.files import batch_path, write_batch
@@ -15,19 +14,19 @@ from roadwatch.sources.tables import spread
 def archive_stream(envelopes: DataFrame) -> DataFrame:
     """Archive lines of complete after-images, however late their envelopes arrive.
 
-    Redelivered changes come again; :func:`read_archive` keeps one per eventID.
+    A change that is delivered again, in whatever later batch, is left out: the eventIDs
+    archived so far are the query's state, which lies on disk with the RocksDB state store.
     """
-    return _archive_lines(C.change_entries(envelopes, keep=["invoked_at"]))
+    return _archive_lines(C.change_entries(envelopes)).dropDuplicates(["eventID"])
 
 
 def _archive_lines(entries: DataFrame) -> DataFrame:
     complete = C.complete_images(entries)
-    return complete.select("eventID", "invoked_at", *C.image_columns()).select(
-        "eventID", "invoked_at", C.archive_line().alias("line"))
+    return complete.select("eventID", *C.image_columns()).select("eventID", C.archive_line().alias("line"))
 
 
 def _write_archive_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    batch = batch.dropDuplicates(["eventID"]).persist()
+    batch = batch.persist()
     try:
         write_batch(batch, os.path.join(root, "index"), batch_id)
         batch.select("line").write.mode("overwrite").text(
@@ -60,7 +59,5 @@ def start_archiver(envelopes: DataFrame, root: str, available_now: bool = True,
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    """The archived lines, one per eventID: that of its first invocation."""
-    rows = spark.read.parquet(os.path.join(root, "index"))
-    return rows.groupBy("eventID").agg(F.min(F.struct("invoked_at", "line")).alias("first")).select(
-        "eventID", "first.line")
+    """The archived lines, one per eventID."""
+    return spark.read.parquet(os.path.join(root, "index")).select("eventID", "line")

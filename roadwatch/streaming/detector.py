@@ -28,6 +28,8 @@ from roadwatch.operators import readings as R
 from roadwatch.operators.store import read_current, write_store_batch
 from roadwatch.sinks.files import write_batch
 
+#: Stored records that one batch of a backfill takes, at most.
+BACKFILL_ROWS = 200_000_000
 ALERT_SINK_COLUMNS = A.ALERT_COLUMNS + ["key", "value"]
 
 
@@ -95,6 +97,23 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], D
         owners.unpersist()
 
 
+def backfill(records: DataFrame, load_registry: Callable[[], DataFrame], sinks: DetectorSinks,
+             rows_per_batch: int = BACKFILL_ROWS) -> None:
+    """Run the detector over stored records, a range of record numbers at a time.
+
+    Record numbers are unique, so no batch has more than ``rows_per_batch`` rows, and the
+    batch of a range is the same in every run: a backfill that is run again replaces its
+    own output.
+    """
+    bounds = records.agg(F.min("record_id").alias("low"), F.max("record_id").alias("high")).first()
+    if bounds["low"] is None:
+        return
+    for number in range(bounds["low"] // rows_per_batch, bounds["high"] // rows_per_batch + 1):
+        first = number * rows_per_batch
+        part = records.where(F.col("record_id").between(first, first + rows_per_batch - 1))
+        process_batch(part, number, load_registry, sinks)
+
+
 COUNTER_SCHEMA = "batch_id bigint, records bigint, rejects bigint, violations bigint, alerts bigint"
 
 

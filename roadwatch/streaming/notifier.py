@@ -13,12 +13,13 @@ from roadwatch.operators import notifications as N
 def outbox_stream(envelopes: DataFrame) -> DataFrame:
     """One outbox row per decodable entry, however late its envelope arrives.
 
-    Redelivered entries are written too; :func:`read_outbox` keeps the first of
-    each eventID, so no state has to outlast the pauses between invocations.
+    An entry that is delivered again, in whatever later batch, is left out: the keys
+    written so far are the query's state.  It grows by one key per alert and lies on
+    disk with the RocksDB state store.
     """
     decoded = N.decoded_alerts(envelopes, keep=["invoked_at"])
     return N.with_notification(decoded).select(
-        F.col("eventID").alias("alert_key"), "endpoint", "message", "status", "invoked_at")
+        F.col("eventID").alias("alert_key"), "endpoint", "message", "status", "invoked_at").dropDuplicates(["alert_key"])
 
 
 def rejects_stream(envelopes: DataFrame) -> DataFrame:
@@ -41,8 +42,5 @@ def start_notifier(envelopes: DataFrame, root: str, available_now: bool = True,
 
 
 def read_outbox(spark: SparkSession, root: str) -> DataFrame:
-    """The notifications written so far, one per eventID: that of its first invocation."""
-    rows = spark.read.parquet(os.path.join(root, "outbox"))
-    first = F.min(F.struct("invoked_at", "endpoint", "message", "status")).alias("first")
-    return rows.groupBy("alert_key").agg(first).select(
-        "alert_key", "first.endpoint", "first.message", "first.status")
+    """The notifications written so far, one per eventID."""
+    return spark.read.parquet(os.path.join(root, "outbox")).select("alert_key", "endpoint", "message", "status")

@@ -162,30 +162,49 @@ def test_store_compaction_keeps_the_current_rows(spark, sf001, scratch):
     from pyspark.sql import functions as F
     from roadwatch.operators import store as S
     root = os.path.join(scratch, "store-log")
-    violations = R.speeding(R.parse_records(tables.reading_records(spark, sf001)))
-    bounds = violations.agg(F.min("record_id"), F.max("record_id")).first()
-    step = (bounds[1] - bounds[0]) // 4 + 1
+    violations = S.store_rows(R.speeding(R.parse_records(tables.reading_records(spark, sf001))))
+    store = S.violation_store(root)
 
     def part(b):
-        return violations.where(F.col("record_id").between(bounds[0] + b * step,
-                                                           bounds[0] + (b + 1) * step - 1))
+        return violations.where(F.pmod(F.xxhash64("record_id"), F.lit(5)) == b)
 
     for b in range(4):
-        S.write_store_batch(part(b), root, b)
-    S.write_store_batch(part(1), root, 1)
-    full = _bag(S.read_current(spark, root))
-    snap = S.compact(spark, root, os.path.join(scratch, "store-snapshots"), 2)
-    assert _bag(S.read_current_from(spark, root, snap, 2)) == full
-    assert full == _bag(S.latest_per_key(S.store_rows(violations)))
+        store.write(part(b), b)
+    before = _bag(store.current(spark))
+    # A batch that arrives while the snapshot is being written is not part of it.
+    latest, late = S.KeyedStore.latest, []
+
+    def interrupted(self, rows):
+        if not late:
+            late.append(S.write_store_batch(part(4), root, 7))
+        return latest(self, rows)
+
+    S.KeyedStore.latest = interrupted
+    try:
+        assert store.compact(spark) == 1
+    finally:
+        S.KeyedStore.latest = latest
+    assert store.base(spark).batches == ((0, 3),)
+    assert _bag(spark.read.parquet(store.base(spark).folder)) == before
+    full = _bag(S.latest_per_key(violations))
+    assert _bag(S.read_current(spark, root)) == full
+    assert store.drop_superseded(spark) == [0, 1, 2, 3]
+    assert _bag(S.read_current(spark, root)) == full
+    assert store.compact(spark) == 2 and store.compact(spark) == 2
+    assert store.base(spark).batches == ((0, 3), (7, 7))
+    assert _bag(spark.read.parquet(store.base(spark).folder)) == full
+    # Batch 7 was written by another job, so it stays, unread.
+    assert store.drop_superseded(spark) == [] and os.path.exists(os.path.join(root, "batch_id=7"))
 
 
 def test_append_mode_emits_each_closed_window_once(spark, sf001, scratch):
     from roadwatch.streaming import windows as SW
     root = os.path.join(scratch, "windows-append")
     inbox = os.path.join(root, "input")
-    replay_in_order(tables.reading_records(spark, sf001, spread_out=False), inbox, "record_id", 6)
-    counts = SW.hourly_counts_stream(record_stream(spark, inbox, 1), delay="1 hour")
-    SW.start_window_counts(counts, root, output_mode="append").awaitTermination()
+    replay_in_order(
+        tables.reading_records(spark, sf001, spread_out=False), inbox, "record_id", 6,
+        lambda: SW.start_window_counts(SW.hourly_counts_stream(record_stream(spark, inbox), delay="1 hour"), root,
+                                       output_mode="append").awaitTermination())
     emitted = spark.read.parquet(os.path.join(root, "updates"))
     assert emitted.count() > 0
     keys = ["window_start", "state", "licensePlate"]
@@ -235,10 +254,18 @@ def test_notifier_and_archiver_dedup_across_batches(spark, sf001, scratch):
             ("change_envelopes", SA.start_archiver, SA.read_archive, archiver.change_archiver)]:
         root = os.path.join(scratch, f"multi-{name}")
         inbox = os.path.join(root, "input")
-        replay_in_order(spark.read.parquet(tables.table_path(sf001, name)), inbox, "envelope_id", 10)
-        for q in start(table_stream(spark, inbox, 1), root):
-            q.awaitTermination()
-        assert _bag(read(spark, root)) == _bag(batch_job(spark, sf001)), name
+
+        def run():
+            for q in start(table_stream(spark, inbox), root):
+                q.awaitTermination()
+
+        replay_in_order(spark.read.parquet(tables.table_path(sf001, name)), inbox, "envelope_id", 5, run)
+        expected = _bag(batch_job(spark, sf001))
+        assert _bag(read(spark, root)) == expected, name
+        if name == "change_envelopes":
+            # The text files themselves hold each change once.
+            lines = _bag(spark.read.text(os.path.join(root, "archive")).select("value"))
+            assert lines == collections.Counter((line,) for _, line in expected.elements())
 
 
 def test_stream_dedup_over_many_batches_loses_no_identity(spark, sf001, scratch):
@@ -248,12 +275,11 @@ def test_stream_dedup_over_many_batches_loses_no_identity(spark, sf001, scratch)
     root = os.path.join(scratch, "dedup-batches")
     inbox = os.path.join(root, "input")
     records = tables.reading_records(spark, sf001, spread_out=False)
-    replay_in_order(records, inbox, "record_id", 6)
-    query = (dedup_readings(record_stream(spark, inbox, 1)).writeStream.format("parquet")
-             .option("path", os.path.join(root, "out"))
-             .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    replay_in_order(
+        records, inbox, "record_id", 6,
+        lambda: dedup_readings(record_stream(spark, inbox)).writeStream.format("parquet")
+        .option("path", os.path.join(root, "out")).option("checkpointLocation", os.path.join(root, "_checkpoint"))
+        .trigger(availableNow=True).start().awaitTermination())
     out = spark.read.parquet(os.path.join(root, "out"))
     identities = (R.parse_records(records).withColumn("event_time", event_time(F.col("iottimestamp")))
                   .where("licensePlate IS NOT NULL AND event_time IS NOT NULL")
@@ -267,12 +293,13 @@ def test_detector_counters_add_up(spark, sf001):
     root = tempfile.mkdtemp(prefix="detector-counters-")
     sinks = SD.DetectorSinks(os.path.join(root, "sinks"))
     inbox = os.path.join(root, "input")
-    replay_in_order(tables.reading_records(spark, sf001, spread_out=False), inbox, "record_id", 3)
 
     def loader():
         return tables.drivers(spark, sf001)
 
-    SD.start_detector(record_stream(spark, inbox, 1), loader, sinks, available_now=True).awaitTermination()
+    replay_in_order(
+        tables.reading_records(spark, sf001, spread_out=False), inbox, "record_id", 3,
+        lambda: SD.start_detector(record_stream(spark, inbox), loader, sinks, available_now=True).awaitTermination())
     counters = SD.read_counters(spark, sinks)
     assert counters.count() == 3
     totals = counters.agg(*[F.sum(c).alias(c) for c in ["records", "rejects", "violations", "alerts"]]).first()
@@ -302,3 +329,103 @@ def test_late_envelopes_reach_outbox_and_archive(spark, sf001, scratch):
             for q in start(table_stream(spark, inbox), root):
                 q.awaitTermination()
         assert _bag(read(spark, root)) == _bag(batch_job(spark, sf001)), name
+
+
+def test_backfill_batches_are_bounded_and_alerts_do_not_depend_on_them(spark, sf0001):
+    records = tables.reading_records(spark, sf0001)
+    expected = _bag(detector.speeding_alerts(spark, sf0001))
+    for limit in (500, 10_000_000):
+        sinks = SD.DetectorSinks(tempfile.mkdtemp(prefix="backfill-limit-"))
+        sizes = []
+
+        def loader():
+            return tables.drivers(spark, sf0001)
+
+        process = SD.process_batch
+
+        def counted(batch, *rest):
+            sizes.append(batch.count())
+            process(batch, *rest)
+
+        SD.process_batch = counted
+        try:
+            SD.backfill(records, loader, sinks, rows_per_batch=limit)
+        finally:
+            SD.process_batch = process
+        assert max(sizes) <= limit and sum(sizes) == records.count()
+        assert _bag(SD.read_alerts(spark, sinks)) == expected
+
+
+def _landed(spark, root):
+    from roadwatch.streaming.landing import read_landed
+    return collections.Counter((r["record_id"], bytes(r["payload"])) for r in read_landed(spark, root).collect())
+
+
+def test_landing_stopped_anywhere_loses_and_repeats_nothing(spark, sf0001, scratch):
+    from roadwatch.streaming import landing
+    from roadwatch.streaming.sources import RecordSource
+    inbox, root = os.path.join(scratch, "landing-input"), os.path.join(scratch, "landed")
+    records = tables.reading_records(spark, sf0001)
+    records.limit(0).write.parquet(inbox)
+    source = RecordSource("parquet", {"path": inbox, "maxFilesPerTrigger": "1"}, {"record_id": "record_id"},
+                          schema=records.schema)
+
+    def stopped_early():
+        query = landing.start_landing(spark, source, root)
+        query.awaitTermination(1)
+        query.stop()
+
+    replay_in_order(records, inbox, "record_id", 3, stopped_early)
+    landing.start_landing(spark, source, root).awaitTermination()
+    landing.start_landing(spark, source, root).awaitTermination()
+    assert _landed(spark, root) == collections.Counter((r["record_id"], bytes(r["payload"])) for r in records.collect())
+
+
+def test_landing_names_records_of_sources_without_numbers(spark, sf0001, scratch):
+    from roadwatch.streaming import landing
+    from roadwatch.streaming.sources import RecordSource
+    inbox = os.path.join(scratch, "unnumbered")
+    records = tables.reading_records(spark, sf0001)
+    # Other names, no record number, and every row twice.
+    plain = records.selectExpr("shard_id AS shard", "partition_key", "arrival_time AS at", "payload AS value")
+    plain.unionByName(plain).write.parquet(inbox)
+    source = RecordSource("parquet", {"path": inbox}, {"shard_id": "shard", "arrival_time": "at", "payload": "value"},
+                          schema=plain.schema)
+    runs = []
+    for name in ("one", "two"):
+        root = os.path.join(scratch, f"unnumbered-{name}")
+        landing.start_landing(spark, source, root).awaitTermination()
+        runs.append(_landed(spark, root))
+    assert runs[0] == runs[1] and len({i for i, _ in runs[0]}) == 2 * records.count()
+
+
+def test_landing_from_the_newest_record_on(spark, sf0001, scratch):
+    import time
+    from roadwatch.streaming import landing
+    from roadwatch.streaming.sources import file_source
+    inbox, root = os.path.join(scratch, "newest-input"), os.path.join(scratch, "newest")
+    records = tables.reading_records(spark, sf0001)
+    records.where("record_id % 2 = 0").write.parquet(inbox)
+    time.sleep(1.1)
+    landing.start_landing(spark, file_source(spark, inbox), root, start="newest").awaitTermination()
+    assert not _landed(spark, root)
+    time.sleep(1.1)
+    # Records that arrive while the job is stopped are landed by the next run.
+    records.where("record_id % 2 = 1").write.mode("append").parquet(inbox)
+    landing.start_landing(spark, file_source(spark, inbox), root, start="newest").awaitTermination()
+    assert {i for i, _ in _landed(spark, root)} == {r[0] for r in records.where("record_id % 2 = 1").select("record_id").collect()}
+
+
+def test_live_shards_resume_from_one_checkpoint(spark, sf0001, scratch):
+    from roadwatch.streaming.sources import union_streams
+    records = tables.reading_records(spark, sf0001)
+    shards = [r[0] for r in records.select("shard_id").distinct().orderBy("shard_id").collect()][:3]
+    folders = [os.path.join(scratch, "shards", shard) for shard in shards]
+    out = os.path.join(scratch, "shards-out")
+    for half in (0, 1):
+        for shard, folder in zip(shards, folders):
+            records.where((records.shard_id == shard) & (records.record_id % 2 == half)).write.mode("append").parquet(folder)
+        union_streams([record_stream(spark, folder) for folder in folders]).writeStream.format("parquet").option(
+            "path", out).option("checkpointLocation", out + "-checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert _bag(spark.read.parquet(out).select("record_id")) == _bag(
+        records.where(records.shard_id.isin(shards)).select("record_id"))
