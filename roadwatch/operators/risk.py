@@ -9,11 +9,10 @@ so a plate with a third of all readings becomes a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.readings import SPEED_LIMIT, event_day
@@ -57,7 +56,7 @@ def labelled(features: DataFrame) -> DataFrame:
     """
     nxt = features.select("licensePlate", F.date_sub(F.col("week_start"), 7).alias("week_start"),
                           (F.col("violations") > 0).cast("double").alias("label"))
-    last_day = features.agg(F.max("last_day")).scalar()
+    last_day = F.lit(features.agg(F.max("last_day")).first()[0])
     return (features.where(F.date_add(F.col("week_start"), 13) <= last_day)
             .join(nxt, ["licensePlate", "week_start"], "left")
             .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0))))
@@ -66,7 +65,7 @@ def labelled(features: DataFrame) -> DataFrame:
 def scoring_rows(features: DataFrame) -> DataFrame:
     """For every plate, its features in the last week of data (zeros when it
     was not seen then) and all of its earlier violations."""
-    last = features.agg(F.max("week_start")).scalar()
+    last = F.lit(features.agg(F.max("week_start")).first()[0]).cast("date")
     earlier = F.col("week_start") < last
     plates = features.groupBy("licensePlate").agg(
         F.sum(F.when(earlier, F.col("violations")).otherwise(0)).cast("double").alias("prior_violations"),
@@ -86,6 +85,18 @@ def risk_pipeline(max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[assembler, model])
 
 
+def chance(model: PipelineModel) -> Column:
+    """The fitted model as a plain expression over the feature columns.
+
+    Scoring then needs no function objects that would have to travel to the tasks.
+    """
+    fitted = model.stages[-1]
+    logit = F.lit(float(fitted.intercept))
+    for name, weight in zip(FEATURES, fitted.coefficients.toArray().tolist()):
+        logit = logit + F.lit(weight) * F.col(name)
+    return 1 / (1 + F.exp(-logit))
+
+
 def speeding_risk(readings: DataFrame) -> DataFrame:
     """Train on every labelled plate-week and score each plate's next week."""
     return score_plates(weekly_features(readings).checkpoint())
@@ -97,12 +108,11 @@ def score_plates(features: DataFrame, training: DataFrame | None = None) -> Data
     ``training`` may pass the labelled rows when they are already built.
     """
     model = risk_pipeline().fit(training if training is not None else labelled(features))
-    scored = model.transform(scoring_rows(features))
-    return scored.select("licensePlate", "week_start",
+    return scoring_rows(features).select("licensePlate", "week_start",
                          F.col("readings").cast("long").alias("readings"),
                          F.col("violations").cast("long").alias("violations"),
                          F.col("prior_violations").cast("long").alias("prior_violations"),
-                         vector_to_array("probability")[1].alias("p_speeding"))
+                         chance(model).alias("p_speeding"))
 
 
 def held_out_auc(data: DataFrame) -> tuple[object, float | None, int]:
@@ -122,5 +132,6 @@ def held_out_auc(data: DataFrame) -> tuple[object, float | None, int]:
     if rows == 0 or classes < 2:
         return held, None, rows
     model = risk_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    scored = test.select("label", chance(model).alias("chance"))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="chance").evaluate(scored)
     return held, auc, rows

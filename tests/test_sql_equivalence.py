@@ -25,6 +25,11 @@ CASES = [
     (archiver.change_archiver, archiver_sql.CHANGE_ARCHIVE_SQL),
     (streams.stream_change_archive, archiver_sql.CHANGE_ARCHIVE_SQL),
     (detector.shard_union, reading_sql.SHARD_UNION_SQL),
+    (streams.record_landing, stream_sql.RECORD_LANDING_SQL),
+    (streams.violation_store_compaction, stream_sql.VIOLATION_STORE_COMPACTION_SQL),
+    (archiver.violation_history, archiver_sql.VIOLATION_HISTORY_SQL),
+    (reports.impossible_trips, report_sql.IMPOSSIBLE_TRIPS_SQL),
+    (notifier.daily_driver_digest, notifier_sql.DAILY_DRIVER_DIGEST_SQL),
     (reports.violations_per_plate, report_sql.VIOLATIONS_PER_PLATE_SQL),
     (reports.repeat_offenders, report_sql.REPEAT_OFFENDERS_SQL),
     (reports.violations_by_location, report_sql.VIOLATIONS_BY_LOCATION_SQL),
