@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.huffman import CHECKPOINT_TOKENS, Codebook, Packer, Unpacker
+from roadwatch.llm.tables import small_batches
 from roadwatch.llm.tokens import text_encoder
 from roadwatch.session import workspace
 from roadwatch.sources.tables import read_table
@@ -52,12 +53,11 @@ def count_ids(encoded: DataFrame, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Each id that occurs and its count; their number is bounded by the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for text in batch.column("ids").to_pylist():
-                seen = np.bincount(np.frombuffer(text, kind))
-                if len(seen) > len(total):
-                    total = np.pad(total, (0, len(seen) - len(total)))
-                total[:len(seen)] += seen
+        for batch in small_batches(batches):
+            seen = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind))
+            if len(seen) > len(total):
+                total = np.pad(total, (0, len(seen) - len(total)))
+            total[:len(seen)] += seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 

@@ -29,10 +29,13 @@ BETWEEN_WORDS = re.compile(f"(?<=[^{WHITE}]) (?=[^{WHITE}])")
 
 # Byte-level vocabularies write bytes that do not print as characters from 256 on.
 UNPRINTED = [*range(33), *range(127, 161), 173]
-BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate(UNPRINTED)}
+BYTE_SIGNS = "".join(chr(256 + UNPRINTED.index(b) if b in UNPRINTED else b) for b in range(256))
+
+ID_PACKERS = [struct.Struct(f"<{n}I").pack for n in range(16)]
 
 SLICE_CHARS = 1_000_000
 MOST_WORDS = 500_000
+LONGEST_KEPT = 60
 
 
 def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
@@ -76,8 +79,10 @@ class WordTable:
             for words, got in zip(found, results):
                 if None in got:
                     got[:] = [fresh[w] if known is None else known for w, known in zip(words, got)]
-            if len(self.known) + len(fresh) <= self.most:
-                self.known.update(fresh)
+            if len(self.known) + len(fresh) > self.most:
+                # Begin afresh: the words in use now come back at once.
+                self.known.clear()
+            self.known.update((word, got) for word, got in fresh.items() if len(word) <= LONGEST_KEPT)
         return results
 
 
@@ -86,6 +91,11 @@ def _byte_signs(word: str) -> str:
     return word.encode().decode("latin-1").translate(BYTE_SIGNS)
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return ID_PACKERS[len(ids)](*ids) if len(ids) < len(ID_PACKERS) else struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, exactly as the library does."""
 
@@ -109,8 +119,7 @@ class TextEncoder:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode new words: those of letters one by one, the others in one call."""
-        known = {w: self._encode_letters(w) for w in words
-                 if self.keeps_letters and w.removeprefix(" ").isalpha()}
+        known = self._encode_letters(words) if self.keeps_letters else {}
         # A line end keeps neighbours apart.
         joined = [w for w in words if w not in known and not w.isspace()]
         ids = self._ids("\n".join(joined))
@@ -120,9 +129,18 @@ class TextEncoder:
         known.update(zip(joined, (raw[a:b] for a, b in cuts)))
         return [known[w] if w in known else self._ids(w).tobytes() for w in words]
 
-    def _encode_letters(self, word: str) -> bytes:
-        ids = [token.id for token in self.model.tokenize(_byte_signs(word))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of those of the ``words`` that are all letters, perhaps with a blank before them."""
+        known, blank, tokenize = {}, BYTE_SIGNS[32], self.model.tokenize
+        for word in words:
+            letters = word[1:] if word[0] == " " else word
+            if letters.isalpha():
+                if not word.isascii():
+                    signs = _byte_signs(word)
+                else:
+                    signs = blank + letters if letters is not word else word
+                known[word] = pack_ids([token.id for token in tokenize(signs)])
+        return known
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text; a missing text is empty."""
