@@ -3,7 +3,8 @@
 The trees are fitted on a bounded sample; every vector is then filed under one leaf
 of each tree.  A query looks into all trees through one shared priority queue, in
 which the branch with the closest boundary comes next, until it has its leaves.
-The vectors found there are ranked by exact distance.
+The vectors found there are ranked by exact distance.  A query that finds too few is
+compared with all vectors.
 
 Equal vectors are filed once, with the smallest ids that have them, so a vector held
 by very many rows costs no more than another.  Large leaves are dealt to several tasks.
@@ -27,6 +28,8 @@ NEIGHBOURS = 10
 QUERY_EVERY = 100
 #: The forest: its trees, their depth, and the vectors they are fitted on at most.
 TREES, DEPTH, SAMPLE = 8, 6, 50_000
+#: Small tables get shallower trees, so that a leaf holds about this many vectors.
+LEAF_VECTORS = 64
 #: Leaves that a query looks into, of all trees together (one in eight of 512).
 LEAVES = 64
 #: Distinct vectors of a leaf that one task compares.
@@ -143,8 +146,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = N
         F.col("vec_id").alias("query_id"), F.col("item").alias("query")), "queries")
 
     sample = items.orderBy(F.xxhash64("item"), "item").select("vector").limit(SAMPLE).toArrow()
-    forest = Forest.fit(_matrix(sample["vector"]))
-    parts = items.count() // (LEAF_ROWS << DEPTH) + 1
+    count = items.count()
+    depth = min(DEPTH, max(0, (count // LEAF_VECTORS).bit_length() - 1))
+    forest = Forest.fit(_matrix(sample["vector"]), depth=depth)
+    parts = count // (LEAF_ROWS << depth) + 1
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,8 +175,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = N
     probes = wanted.mapInArrow(look, schema).select(
         F.explode("leaves").alias("leaf"), F.col("item").alias("query"), "vector").withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)).cast("array<long>")))
-    found = probes.groupBy("leaf", "part").cogroup(index.groupBy("leaf", "part")).applyInArrow(
-        _compare, _MATCH).distinct()
+    found = stored(probes.groupBy("leaf", "part").cogroup(index.groupBy("leaf", "part")).applyInArrow(
+        _compare, _MATCH).distinct(), "found-in-leaves")
+
+    # Queries whose leaves held too few vectors are compared with all of them, block by block.
+    enough = found.groupBy("query").count().where(F.col("count") >= min(count, NEIGHBOURS + 1))
+    short = wanted.join(enough, wanted["item"] == enough["query"], "left_anti")
+    if not short.isEmpty():
+        blocks = count // LEAF_ROWS + 1
+        asking = short.select(F.col("item").alias("query"), "vector", F.explode(
+            F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")).alias("part"))
+        held = plain.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+        found = found.unionByName(asking.groupBy("part").cogroup(held.groupBy("part")).applyInArrow(
+            _compare, _MATCH)).distinct()
 
     nearest = Window.partitionBy("query").orderBy("score", "vec_id")
     listed = found.join(items.select("item", "ids"), "item").select(

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.llm import (
@@ -138,6 +139,39 @@ def test_nearest_neighbours_of_odd_vectors(spark):
     assert all(r["vec_id"] < 100 for r in got)
 
 
+def _plain_neighbours(vectors, query):
+    scores = sorted((float(np.sqrt(((np.array(v, np.float64) - np.array(vectors[query], np.float64)) ** 2).sum())), i)
+                    for i, v in enumerate(vectors) if i != query)
+    return [i for _, i in scores[:10]]
+
+
+@pytest.mark.parametrize("count", [1, 2, 12, 30, 200])
+def test_small_tables_have_all_neighbours(spark, count):
+    # Multiples of a half are exact in single precision; the last vectors lie on one line.
+    random = np.random.default_rng(count)
+    vectors = [(random.integers(1, 200, 6) / 2).tolist() for _ in range(count * 2 // 3)]
+    vectors += [[float(i + 1), 0.0, 0.0, 0.0, 0.0, 0.0] for i in range(count - len(vectors))]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    got = {}
+    for r in sorted(nearest.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect()):
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert got == {q: _plain_neighbours(vectors, q) for q in range(0, count, 10) if count > 1}
+
+
+def test_recall_of_nearest_neighbours(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    rows = spark.read.parquet(os.path.join(folder, "embeddings.parquet")).select("vec_id", "embedding").toArrow()
+    ids, matrix = rows["vec_id"].to_numpy(), np.array(rows["embedding"].to_pylist(), np.float64)
+    got = {(r["query_id"], r["vec_id"]) for r in nearest.nearest_embeddings(spark, folder).collect()}
+    hits = asked = 0
+    for place in np.flatnonzero(ids % 100 == 0):
+        score = np.sqrt(((matrix - matrix[place]) ** 2).sum(axis=1))
+        best = [i for i in ids[np.lexsort((ids, score))] if i != ids[place]][:10]
+        hits += sum((ids[place], i) in got for i in best)
+        asked += len(best)
+    assert hits >= 0.9 * asked
+
+
 def test_licence_notices(spark):
     docs = _docs(spark, ["text\nReleased under the MIT License.", "All rights reserved.", "plain", None, "",
                          "You need a driving licence to rent a car."])
