@@ -1,20 +1,21 @@
 """Licence notices in texts: a paragraph classifier, confirmed against templates.
 
 A logistic regression over word n-grams names the licence family of a paragraph, or
-``unknown``.  It is trained on templates, on parts of them, and on paragraphs of the
-corpus, some of which also set the probability that a family must reach.  A named
-family is confirmed if the paragraph holds enough of one of its templates.  Each
-distinct paragraph is judged once.
+``unknown``.  It is trained on notices made from the names of licences, on sentences that
+only mention them, and on paragraphs of the corpus.  Other such sentences set the
+probability that a family must reach.  A named family is confirmed if the paragraph
+holds enough of one of its templates.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,37 +24,95 @@ from roadwatch.llm.tables import stored
 from roadwatch.sources.tables import read_table
 
 UNKNOWN = "unknown"
-# Short notices by which works name their licence.
-TEMPLATES = {
-    "mit": ("Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "apache-2.0": ("Licensed under the Apache License, Version 2.0.",
-                   "you may not use this file except in compliance with the License",
-                   "Released under the Apache License 2.0."),
-    "gpl-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the "
-                "terms of the GNU General Public License", "Licensed under the GPLv3."),
-    "bsd": ("Licensed under the BSD 3-Clause License.", "Released under the BSD License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-                "Licensed under the Mozilla Public License 2.0."),
-    "cc-by": ("Licensed under CC BY 4.0.",
-              "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "cc-by-nc": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons "
-                 "Attribution-NonCommercial 4.0 International License."),
-    "cc-by-sa": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons "
-                 "Attribution-ShareAlike 4.0 International License."),
-    "public-domain": ("This work is in the public domain.", "Released under CC0 1.0 Universal."),
-    "all-rights-reserved": ("All rights reserved.", "Copyright. All rights reserved."),
+# What each licence family is called in notices.
+NAMES = {
+    "mit": ("MIT License", "MIT licence", "Expat License", "MIT"),
+    "apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"),
+    "gpl-2.0": ("GNU General Public License, version 2", "GNU General Public License version 2.0", "GNU GPL version 2",
+                "GNU GPL v2", "GPLv2", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"),
+    "gpl-3.0": ("GNU General Public License, version 3", "GNU General Public License", "GNU GPL version 3", "GNU GPL v3",
+                "GPLv3", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
+    "lgpl": ("GNU Lesser General Public License", "GNU Lesser General Public License, version 2.1",
+             "GNU Lesser General Public License, version 3", "GNU Library General Public License", "GNU LGPL", "LGPLv3",
+             "LGPL-2.1", "LGPL-3.0"),
+    "agpl": ("GNU Affero General Public License", "GNU Affero General Public License, version 3", "GNU AGPL version 3",
+             "AGPLv3", "AGPL-3.0"),
+    "bsd": ("BSD 3-Clause License", "BSD 2-Clause License", "BSD License", "BSD-3-Clause", "BSD-2-Clause"),
+    "mpl-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, v. 2.0", "MPL 2.0", "MPL-2.0"),
+    "isc": ("ISC License", "ISC"),
+    "epl-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "EPL-2.0"),
+    "cc-by": ("Creative Commons Attribution 4.0 International License", "Creative Commons Attribution License",
+              "CC BY 4.0", "CC BY 3.0", "CC BY", "CC-BY-4.0"),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike 4.0 International License",
+                 "Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC BY-SA 3.0", "CC BY-SA", "CC-BY-SA-4.0"),
+    "cc-by-nc": ("Creative Commons Attribution-NonCommercial 4.0 International License",
+                 "Creative Commons Attribution-NonCommercial License", "CC BY-NC 4.0", "CC BY-NC", "CC-BY-NC-4.0"),
+    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0", "CC BY-ND",
+                 "CC-BY-ND-4.0"),
+    "cc-by-nc-sa": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC BY-NC-SA 4.0",
+                    "CC BY-NC-SA", "CC-BY-NC-SA-4.0"),
+    "cc-by-nc-nd": ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+                    "CC BY-NC-ND 4.0", "CC BY-NC-ND", "CC-BY-NC-ND-4.0"),
+    "public-domain": ("CC0 1.0 Universal", "CC0 1.0", "CC0-1.0", "CC0", "Unlicense"),
 }
-# Sentences with a notice's words that grant nothing.
+# Sentences that put a work under a licence.
+GRANTS = (
+    "Licensed under the {}.", "Licensed under {}.", "Released under the {}.", "This work is licensed under a {}.",
+    "Text is available under {}.",
+    "This program is distributed under the terms of the {}.", "SPDX-License-Identifier: {}", "Content under {}.",
+    "The source code is made available under the {}.", "License: {}")
+# Sentences that only speak of a licence; those in the second group set the threshold.
+MENTIONS = (
+    ("They argued about the {} at the meeting.", "The talk explains the {} to beginners.", "This code does not use the {}.",
+     "Few people know the {} well.", "{} and others", "The {} is older than this project.", "Nobody asked for the {}.",
+     "We have a question about {}.", "the {}"),
+    ("She wrote a book about the {}.", "Is the {} better than others?", "My friend likes the {}."))
+# Notices with words of their own.
+NOTICES = {
+    "mit": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software",),
+    "apache-2.0": ("you may not use this file except in compliance with the License",),
+    "gpl-3.0": ("This program is free software: you can redistribute it and/or modify it under the terms of the "
+                "GNU General Public License",),
+    "bsd": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
+    "mpl-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "isc": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+            "is hereby granted",),
+    "public-domain": ("This work is in the public domain.", "This is free and unencumbered software released into the "
+                      "public domain."),
+    "all-rights-reserved": ("All rights reserved.", "Copyright. All rights reserved.", "All rights reserved by the author."),
+}
+# Sentences with a notice's words that grant nothing, in the same two groups.
 OTHER_USES = (
-    "You need a driving licence to rent a car.", "The fishing license costs ten dollars.",
-    "Permission to enter the building was refused.", "He asked for permission to leave early.",
-    "The warranty covers parts and labour for two years.", "Civil rights were debated in public.",
-    "The table was reserved for the general.", "Copyright law is taught in the third version of the course.",
-    "Under the new version of the work plan all are free.", "Public transport is free of charge.",
-)
+    ("You need a driving licence to rent a car.", "The fishing license costs ten dollars.",
+     "Permission to enter the building was refused.", "He asked for permission to leave early.",
+     "The warranty covers parts and labour for two years.", "Civil rights were debated in public.",
+     "The table was reserved for the general.", "Copyright law is taught in the third version of the course.",
+     "Under the new version of the work plan all are free.", "Public transport is free of charge.",
+     "The studio reserved all rights to the film.", "She reserves all her rights in this matter.",
+     "The work was released under pressure.", "The album was released by the author in public."),
+    ("The club reserved all rights to the name.", "A licence for the bar was granted to the owner.",
+     "The general public was not permitted to use the source of the river.", "All seats are reserved.",
+     "The terms of the work were distributed to any person under version 2.0 of the plan."))
+
+
+def examples(group: int) -> list[tuple[str, str]]:
+    """Paragraphs and their families; those that grant nothing are of one group."""
+    rows = [(text, UNKNOWN) for text in OTHER_USES[group]]
+    rows += [(text, family) for family, texts in NOTICES.items() for text in texts for _ in range(3)]
+    for family, names in NAMES.items():
+        rows += [(grant.format(name), family) for name in names for grant in GRANTS]
+        rows += [(mention.format(name), UNKNOWN) for name in names for mention in MENTIONS[group]]
+    return rows
+
+
+def templates() -> dict[str, list[str]]:
+    """The notices that confirm each family: its own, and the plainest grant of each name."""
+    found = {family: list(texts) for family, texts in NOTICES.items()}
+    for family, names in NAMES.items():
+        found.setdefault(family, []).extend(grant.format(name) for name in names for grant in GRANTS[:3])
+    return found
+
+
 #: Documents with one of these may hold a notice, so they are no background.
 CUES = ("(?i)licen[cs]|copyright|reserved|permi(?:ssion|tted)|redistribut|public domain|cc0|gplv"
         "|\\bcc[ -]by|creative commons|\\bgnu\\b|\\bgpl|\\bbsd\\b|\\bmpl\\b|mozilla|apache|(?-i:\\bMIT\\b)")
@@ -61,8 +120,9 @@ WORD = "[a-z0-9][a-z0-9.+-]*[a-z0-9]|[a-z0-9]"
 
 #: Corpus paragraphs used for training and calibration, at most.
 BACKGROUND_PARAGRAPHS = 2_000
-CONFIRMING_SHARE = 0.6
-LEAST_PROBABILITY = 0.5
+CONFIRMING_SHARE = 0.75
+#: The threshold lies between these, wherever calibration would put it.
+LEAST_PROBABILITY, MOST_PROBABILITY = 0.8, 0.95
 #: Sums of weights may differ by this much with the order of their terms.
 ROUNDING = 1e-6
 
@@ -84,6 +144,15 @@ def grams(paragraph: Column) -> Column:
     return bound(F.regexp_extract_all(F.lower(paragraph), F.lit(f"({WORD})"), F.lit(1)), pairs)
 
 
+def one_of(words: list[str]) -> str:
+    """A pattern for any of the words, which looks at each letter once."""
+    ends, onward = "" in words, {}
+    for word in filter(None, words):
+        onward.setdefault(word[0], []).append(word[1:])
+    branches = [re.escape(first) + one_of(rest) for first, rest in sorted(onward.items())]
+    return f"(?:{'|'.join(branches)}){'?' if ends else ''}" if branches else ""
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """Class names (unknown first), their biases, and each n-gram's weight in each class."""
@@ -91,14 +160,17 @@ class LicenceModel:
     classes: tuple[str, ...]
     biases: tuple[float, ...]
     weights: dict[str, tuple[float, ...]]
-    threshold: float = LEAST_PROBABILITY
+    threshold: float = 0.5
+    fitted: LogisticRegressionModel | None = None
 
     def telling_words(self) -> list[str]:
         """Words of which a paragraph must hold one for any family to be as likely as ``unknown``.
 
         A word's reach is what it, and the pairs that are counted with it, can add to a
-        family's lead.  Words are taken until the reach of all others leaves every family behind.
+        family's lead.  Words are taken until the reach of all others leaves every family behind
+        by more than the threshold allows.
         """
+        due = math.log(self.threshold / (1 - self.threshold))
         leads = {g: [x - w[0] for x in w[1:]] for g, w in self.weights.items()}
         reach: dict[str, list[float]] = {}
         for gram, lead in leads.items():
@@ -106,7 +178,7 @@ class LicenceModel:
             reach[word] = [a + max(b, 0.0) for a, b in zip(reach.get(word, [0.0] * len(lead)), lead)]
         chosen = set()
         for i, bias in enumerate(self.biases[1:]):
-            left = bias - self.biases[0] + sum(r[i] for w, r in reach.items() if w not in chosen)
+            left = bias - self.biases[0] - due + sum(r[i] for w, r in reach.items() if w not in chosen)
             for word in sorted(reach.keys() - chosen, key=lambda w: (-reach[w][i], w)):
                 if left < -ROUNDING or not reach[word][i]:
                     break
@@ -121,79 +193,58 @@ class LicenceModel:
         words = self.telling_words()
         if not words:
             return F.lit(True)
-        return F.lower(paragraph).rlike(f"(?<![a-z0-9])(?:{'|'.join(map(re.escape, words))})(?![a-z0-9])")
-
-    def verdicts(self, paragraphs: DataFrame) -> DataFrame:
-        """family, probability and template_share of each distinct ``paragraph``.
+        return F.lower(paragraph).rlike(f"(?<![a-z0-9])(?:{one_of(words)})(?![a-z0-9])")
 
-        N-grams meet their weights in a join, so the vocabulary may be of any size.
-        """
-        spark = paragraphs.sparkSession
-        templates = [(family, set(grams_of(words_of(text))))
-                     for family, texts in TEMPLATES.items() for text in texts]
-        rows = [(g, *w, *(1.0 / len(held) if g in held else 0.0 for _, held in templates))
-                for g, w in self.weights.items()]
-        logits = [f"class_{i}" for i in range(len(self.classes))]
-        shares = [f"template_{i}" for i in range(len(templates))]
-        table = spark.createDataFrame(
-            rows, "gram string, " + ", ".join(f"{c} double" for c in (*logits, *shares)))
-        sums = (paragraphs.select("paragraph").distinct()
-                .select("paragraph", F.explode(grams(F.col("paragraph"))).alias("gram"))
-                .join(table, "gram").groupBy("paragraph")
-                .agg(*((F.sum(c) + bias).alias(c) for c, bias in zip(logits, self.biases)),
-                     *(F.sum(c).alias(c) for c in shares)))
-        best = F.greatest(*(F.struct(F.col(c).alias("logit"), F.lit(name).alias("family"))
-                            for c, name in zip(logits, self.classes)))
+    def named(self, paragraphs: DataFrame) -> DataFrame:
+        """``paragraphs`` with their family and its probability, where that reaches the threshold."""
+        scored = self.fitted.transform(with_features(paragraphs, list(self.weights)))
+        best = F.array_max(F.transform(vector_to_array("probability"), lambda p, i: F.struct(p.alias("p"), i.alias("i"))))
         # A generator keeps the best class from being worked out once for each use.
-        scaled = sums.select("*", F.inline(F.array(F.struct(best.alias("best")))))
-        total = sum((F.exp(F.col(c) - F.col("best.logit")) for c in logits), F.lit(0.0))
-        share = F.greatest(F.lit(0.0), *(
-            F.when(F.col("best.family") == family, F.col(c)) for c, (family, _) in zip(shares, templates)))
-        return scaled.select("paragraph", F.col("best.family").alias("family"),
-                             (1 / total).alias("probability"), share.alias("template_share"))
-
-
-def _examples() -> list[tuple[str, str]]:
-    """Templates, their halves, and sentences that only sound like them."""
-    rows = [(text, UNKNOWN) for text in OTHER_USES]
-    for family, templates in TEMPLATES.items():
-        for text in templates:
-            words = text.split()
-            rows += [(text, family)] * 3
-            if len(words) > 8:
-                rows += [(" ".join(words[:len(words) * 2 // 3]), family),
-                         (" ".join(words[len(words) // 3:]), family)]
-    return rows
+        return scored.select(*paragraphs.columns, F.inline(F.array(F.struct(best.alias("_best"))))).where(
+            (F.col("_best.i") > 0) & (F.col("_best.p") >= self.threshold)).select(
+            *paragraphs.columns, F.element_at(F.array(*map(F.lit, self.classes)), F.col("_best.i") + 1).alias("family"),
+            F.col("_best.p").alias("probability"))
+
+
+def with_features(paragraphs: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add which n-grams of the vocabulary each ``paragraph`` holds, as a sparse vector."""
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_grams", outputCol="features")
+    return counter.setBinary(True).transform(paragraphs.withColumn("_grams", grams(F.col("paragraph"))))
+
+
+def template_share(paragraph: Column, family: Column) -> Column:
+    """The largest share of the n-grams of one of the family's templates that the paragraph holds."""
+    of_family = F.create_map(*[x for name, texts in templates().items() for x in (F.lit(name), F.array(*[
+        F.array(*map(F.lit, grams_of(words_of(text)))) for text in texts]))])
+    return bound(grams(paragraph), lambda found: F.array_max(F.transform(
+        F.element_at(of_family, family), lambda own: F.size(F.array_intersect(own, found)) / F.size(own))))
 
 
 def train_licence_model(docs: DataFrame, most: int = BACKGROUND_PARAGRAPHS) -> LicenceModel:
     """Fit the classifier and calibrate when a paragraph counts as unknown.
 
-    Background paragraphs come from documents without any cue, so none is a notice.
+    Background paragraphs come from documents without any cue, so none is a notice.  The
+    threshold is what the likeliest family reaches on sentences that speak of licences,
+    or use their words, and were kept out of training.
     """
     spark = docs.sparkSession
-    chosen = (docs.where(~F.coalesce("text", F.lit("")).rlike(CUES))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-              .select(F.split("text", "\n")[0].alias("paragraph"), F.lit(UNKNOWN).alias("family")))
-    background = stored(chosen, "background-paragraphs")
-    held = F.pmod(F.xxhash64("paragraph"), F.lit(2)) == 0
-    examples = spark.createDataFrame(_examples(), "paragraph string, family string")
-    vocabulary = sorted({g for text, _ in _examples() for g in grams_of(words_of(text))})
-    classes = (UNKNOWN, *TEMPLATES)
-    flags = bound(grams(F.col("paragraph")), lambda found: F.transform(
-        F.array(*map(F.lit, vocabulary)), lambda g: F.array_contains(found, g).cast("double")))
-    training = stored(examples.unionByName(background.where(~held)).select(
-        array_to_vector(flags).alias("features"),
-        (F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1).cast("double").alias("label")),
+    background = (docs.where(~F.col("text").rlike(CUES))
+                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+                  .select(F.split("text", "\n")[0].alias("paragraph"), F.lit(UNKNOWN).alias("family")))
+    rows = examples(0)
+    vocabulary = sorted({g for text, _ in rows for g in grams_of(words_of(text))})
+    classes = (UNKNOWN, *sorted({family for _, family in rows} - {UNKNOWN}))
+    labelled = background.unionByName(spark.createDataFrame(rows, "paragraph string, family string"))
+    training = stored(with_features(labelled, vocabulary).select(
+        "features", (F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1).cast("double").alias("label")),
         "licence-examples")
-    fitted = LogisticRegression(family="multinomial", regParam=0.002, maxIter=40).fit(training)
+    fitted = LogisticRegression(family="multinomial", regParam=0.0005, maxIter=60).fit(training)
     matrix = fitted.coefficientMatrix.toArray()
     model = LicenceModel(classes, tuple(fitted.interceptVector.toArray().tolist()),
-                         {g: tuple(matrix[:, i].tolist()) for i, g in enumerate(vocabulary)})
-    wrong = model.verdicts(background.where(held)).where(
-        F.col("family") != UNKNOWN).agg(F.max("probability")).first()[0]
-    return LicenceModel(model.classes, model.biases, model.weights,
-                        max(LEAST_PROBABILITY, min(0.9, math.nextafter(wrong or 0.0, 1.0))))
+                         {g: tuple(matrix[:, i].tolist()) for i, g in enumerate(vocabulary)}, fitted=fitted)
+    held_out = spark.createDataFrame([text for text, family in examples(1) if family == UNKNOWN], "string").toDF("paragraph")
+    wrong = replace(model, threshold=0.0).named(held_out).agg(F.max("probability")).first()[0]
+    return replace(model, threshold=min(MOST_PROBABILITY, max(LEAST_PROBABILITY, math.nextafter(wrong or 0.0, 1.0))))
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -205,8 +256,7 @@ def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """
     lines = F.filter(F.split("text", "\n"), model.may_be_notice)
     notices = docs.select("doc_id", F.explode(lines).alias("paragraph"))
-    named = notices.join(model.verdicts(notices), "paragraph").where(
-        (F.col("family") != UNKNOWN) & (F.col("probability") >= model.threshold))
+    named = model.named(notices).withColumn("template_share", template_share(F.col("paragraph"), F.col("family")))
     best = named.groupBy("doc_id").agg(
         F.max(F.struct("probability", "template_share", "family")).alias("best"), F.count("*").alias("n"))
     return docs.select("doc_id").join(best, "doc_id", "left").select(

@@ -190,6 +190,27 @@ def test_licence_notices_without_the_word_licence(spark):
         0: "cc-by-sa", 1: "cc-by", 2: "cc-by-nc", 3: "unknown", 4: "unknown"}
 
 
+def test_licences_of_sentences_kept_out_of_training(spark):
+    # Made-up notices and sentences; none is among the examples that the model learns from.
+    cases = {
+        "This file is part of a library under the GNU Lesser General Public License, version 2.1.": "lgpl",
+        "This software is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+        "This software is licensed under the GNU General Public License, version 3.": "gpl-3.0",
+        "The server is licensed under the GNU Affero General Public License.": "agpl",
+        "SPDX-License-Identifier: MIT": "mit", "Photos are licensed under CC BY-ND 4.0.": "cc-by-nd",
+        "Everything here is released under the Mozilla Public License 2.0.": "mpl-2.0",
+        "The museum reserved all rights to the photograph.": "unknown",
+        "He never read the MIT License.": "unknown", "Her licence was taken away by the police.": "unknown",
+        "The general public was released from the terms.": "unknown", "long text " * 50_000: "unknown"}
+    docs = _docs(spark, [*cases, *cases])
+    found = licences.licence_notices(docs, licences.train_licence_model(docs)).collect()
+    texts = [*cases, *cases]
+    wrong = {texts[r["doc_id"]][:90]: (r["family"], r["probability"]) for r in found
+             if r["family"] != cases[texts[r["doc_id"]]]}
+    assert not wrong and len(found) == len(texts)
+    assert all(r["confirmed"] for r in found if r["family"] in ("gpl-2.0", "gpl-3.0", "mpl-2.0"))
+
+
 def test_the_licence_filter_drops_only_what_no_family_can_win():
     weights = {"cc": (0.0, 3.0), "by": (0.0, 0.5), "cc by": (0.0, 2.0), "under": (0.0, 1.0), "the": (1.0, 0.0)}
     assert licences.LicenceModel(("unknown", "cc-by"), (2.0, 0.0), weights).telling_words() == ["cc"]
