@@ -30,14 +30,14 @@ SHARDS = 4
 #: Bytes of a phrase's key while shards are mined.
 KEY_BYTES = 5
 #: Phrases that a task counts at once, and about how many a slice of a shard has.
-TASK_PHRASES, SLICE_PHRASES = 5_000_000, 4_000_000
+TASK_PHRASES, SLICE_PHRASES = 2_000_000, 2_000_000
 #: Small partitions are read together: one task for so many bytes, but at least so many tasks.
 TASK_BYTES, LEAST_TASKS = 24_000_000, 8
 #: The table of candidates has so many bits, whatever the size of the corpus (16 MB).
 TABLE_BITS = 1 << 27
 BUCKET_BITS = 1 << 15
 #: Counts that a task holds before it passes them on.
-HELD_COUNTS = 200_000
+HELD_COUNTS = 100_000
 
 BLANK, BREAK = 1, 2
 SIGN_KINDS = np.zeros(256, np.uint8)
