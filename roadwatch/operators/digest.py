@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.functions.phones import phone_endpoint
 from roadwatch.functions.readings import SPEED_LIMIT, event_day
 from roadwatch.operators.readings import distinct_readings
+from roadwatch.sinks.files import exists
 
 DIGEST_SCHEMA = "day date, endpoint string, violations bigint, plates bigint, max_speed int, message string"
 DIGEST_TEMPLATE = "Your vehicles on %s: %d speeding violation(s), top speed %d."
@@ -44,10 +44,7 @@ def add_digests(digests: DataFrame, outbox: str) -> None:
     A digest once written stays as it is, since it may have been sent.  The outbox is
     divided by day, and only the days at hand are looked up.
     """
-    try:
+    if exists(digests.sparkSession, outbox):
         known = read_digests(digests.sparkSession, outbox).select("day", "endpoint")
         digests = digests.join(known, ["day", "endpoint"], "left_anti")
-    except AnalysisException:
-        # The first run finds no outbox.
-        pass
     digests.write.mode("append").partitionBy("day").parquet(outbox)

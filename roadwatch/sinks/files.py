@@ -12,6 +12,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system takes it."""
+    context = spark.sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(context._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever storage it lies."""
+    storage, found = _storage(spark, path)
+    return storage.exists(found)
+
+
+def remove_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders, on whatever storage they lie."""
+    for folder in folders:
+        storage, found = _storage(spark, folder)
+        storage.delete(found, True)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write (replace) a Parquet table and return its path."""
     writer = df.write.mode("overwrite")

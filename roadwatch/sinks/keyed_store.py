@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.sinks.files import exists, remove_folders
+
 BASE_SCHEMA = "version long, folder string, batches array<struct<first:long,last:long>>"
 
 
@@ -30,14 +32,6 @@ def merged_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def remove_folders(spark: SparkSession, folders: list[str]) -> None:
-    """Delete folders, on whatever storage they lie."""
-    context = spark.sparkContext
-    for folder in folders:
-        path = context._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
-
-
 @dataclass(frozen=True)
 class Base:
     """A snapshot and the ranges of batches that it holds."""
@@ -76,13 +70,12 @@ class KeyedStore:
 
     def base(self, spark: SparkSession) -> Base:
         """The newest snapshot, or an empty one before the first compaction."""
-        try:
-            row = spark.read.schema(BASE_SCHEMA).parquet(os.path.join(self.root, "_bases")).orderBy(
-                F.desc("version")).first()
-        except AnalysisException:
-            row = None
-        return Base(row["version"], row["folder"], tuple((b["first"], b["last"]) for b in row["batches"])) \
-            if row else Base()
+        path = os.path.join(self.root, "_bases")
+        if not exists(spark, path):
+            return Base()
+        row = spark.read.schema(BASE_SCHEMA).parquet(path).orderBy(F.desc("version")).first()
+        # A first compaction that failed may have left the list empty.
+        return Base(row["version"], row["folder"], tuple((b["first"], b["last"]) for b in row["batches"])) if row else Base()
 
     def _log(self, spark: SparkSession) -> DataFrame | None:
         try:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadwatch.sinks.files import exists
 from roadwatch.sources.tables import RECORD_SCHEMA
 from roadwatch.streaming.sources import RecordSource, read_records
 
@@ -30,11 +30,9 @@ def with_arrival_day(records: DataFrame) -> DataFrame:
 def first_start(spark: SparkSession, root: str):
     """The moment when the job under ``root`` first ran, noted at that time."""
     path = os.path.join(root, "_first_start")
-    try:
-        return spark.read.parquet(path).first()[0]
-    except AnalysisException:
+    if not exists(spark, path):
         spark.range(1).select(F.current_timestamp().alias("at")).coalesce(1).write.parquet(path)
-        return spark.read.parquet(path).first()[0]
+    return spark.read.parquet(path).first()[0]
 
 
 def start_landing(spark: SparkSession, source: RecordSource, root: str, start: str = "oldest",
