@@ -19,16 +19,17 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tokens import WHITE, WordTable, groups, slices
+from roadwatch.llm.tables import small_batches
+from roadwatch.llm.tokens import WHITE, WordTable, groups, pack_ids, slices
 from roadwatch.sources.tables import read_table
 
 WORDS = re.compile(f"[^{WHITE}]+")
@@ -132,11 +133,11 @@ class WordEncoder:
         self.automaton = MergeAutomaton(
             {self._closed(token): i for token, i in model["vocab"].items()},
             [(self._closed(left), self._closed(right)) for left, right in merges])
-        self.labels = {i: token for token, i in model["vocab"].items()}
         self.special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
+        self.labels = {i: token for token, i in (model["vocab"] | self.special).items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.table = WordTable(WORDS, lambda words: [self._translate(w) for w in words])
-        self.pieces: dict[str, tuple[bytes, str]] = {}
+        self.pieces: dict[str, bytes] = {}
         # The short way for ASCII words holds for this splitting rule alone.
         self.plain = self._splits_plainly()
 
@@ -151,12 +152,12 @@ class WordEncoder:
         ends = self.end and token.endswith(self.end) and token != self.end
         return token[:-len(self.end)] + WORD_END if ends else token
 
-    def _spell(self, piece: str) -> tuple[bytes, str]:
-        """Ids and joined arc labels of one split piece."""
+    def _spell(self, piece: str) -> bytes:
+        """Ids of one split piece."""
         known = self.pieces.get(piece)
         if known is None:
             ids = self.automaton.path(piece + WORD_END if self.end else piece)
-            known = struct.pack(f"<{len(ids)}I", *ids), " ".join([self.labels[i] for i in ids])
+            known = pack_ids(ids)
             if len(self.pieces) >= MOST_PIECES:
                 self.pieces.clear()
             self.pieces[piece] = known
@@ -170,30 +171,26 @@ class WordEncoder:
             text = self.library.normalizer.normalize_str(text)
         return [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
 
-    def _translate(self, word: str) -> tuple[bytes, bytes]:
-        """Ids and decoded text of what stands between two blanks."""
-        ids, labels = [], []
+    def _translate(self, word: str) -> bytes:
+        """Ids of what stands between two blanks."""
+        ids = []
         for part in self.cut.split(word) if self.cut and "<|" in word else [word]:
             if part in self.special:
-                ids.append(struct.pack("<I", self.special[part]))
-                labels.append(part)
-                continue
-            for piece in self._split(part):
-                spelled = self._spell(piece)
-                ids.append(spelled[0])
-                labels.append(spelled[1])
-        return b"".join(ids), " ".join(labels).encode()
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
-        """Ids (little-endian, 32 bits) and decoded text of each text; a null one is empty."""
+                ids.append(pack_ids([self.special[part]]))
+            else:
+                ids.extend(map(self._spell, self._split(part)))
+        return b"".join(ids)
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids (little-endian, 32 bits) of each text; a null one has none."""
         for group in groups([text or "" for text in texts]):
             parts = group if len(group) > 1 else list(slices(group[0]))
-            found = self.table.look_up(parts)
-            if len(group) == 1:
-                found = [[w for words in found for w in words]]
-            for words in found:
-                yield (b"".join([ids for ids, _ in words]),
-                       b" ".join([labels for _, labels in words if labels]))
+            found = map(b"".join, self.table.look_up(parts))
+            yield from found if len(group) > 1 else [b"".join(found)]
+
+    def decode(self, ids: bytes) -> str:
+        """The labels of the arcs with these ids, special tokens included."""
+        return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 @lru_cache(maxsize=2)
@@ -202,26 +199,41 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id, ids and decoded text (both binary) of every whole text of ``docs``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id and ids (binary: little-endian, 32 bits) of every whole text of ``docs``.
+
+    Null and empty texts have no ids.  Repeated rows and null doc_ids are kept, each with its
+    own row; other columns are not read.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer)
+        for part in small_batches(batches):
+            ids = list(encoder.encode(part.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
+
+
+def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
+    """doc_id, ids and the text that the ids stand for, of every row of ``encoded``.
+
+    ``encoded`` is what :func:`encode_texts` returns, or a stored table of it.  The text is
+    the tokens' labels with a blank between them.  Null ids stand for an empty text, and an id
+    outside the vocabulary is an error.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids, decoded = zip(*encoder.encode(part.column("text").to_pylist()))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.binary()),
-                     pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+        for part in small_batches(batches):
+            texts = [encoder.decode(ids or b"") for ids in part.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, ids binary, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = encode_and_decode(read_table(spark, folder, "documents"), tokenizer)
+    coded = decode_ids(encode_texts(read_table(spark, folder, "documents"), tokenizer), tokenizer)
     return coded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

@@ -137,11 +137,32 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     return digested if keep_ids else digested.drop("ids")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every piece of every document with its place in a sequence."""
-    keyed = token_pieces(docs, tokenizer, capacity).withColumn(
-        "piece_key", F.monotonically_increasing_id())
-    return pack(stored(keyed, "token-pieces"), capacity).drop("piece_key")
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS,
+                   keep_ids: bool = False) -> DataFrame:
+    """Every piece of every document with its place in a sequence.
+
+    ``keep_ids`` adds the piece's token ids (binary: little-endian, 32 bits), from which
+    :func:`sequences` builds the sequences themselves.
+    """
+    pieces = stored(token_pieces(docs, tokenizer, capacity, keep_ids=keep_ids).withColumn(
+        "piece_key", F.monotonically_increasing_id()), "token-pieces")
+    # The ids stay out of the ranking and its shuffles.
+    placed = pack(pieces.drop("ids"), capacity)
+    if keep_ids:
+        placed = placed.join(pieces.select("piece_key", "ids"), "piece_key")
+    return placed.drop("piece_key")
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """sequence_id, its doc_ids in order, and its joined ids, from pieces that have kept their ids.
+
+    A document that has several pieces in a sequence is named for each.  A sequence is a
+    bounded group: its pieces hold at most the capacity they were packed for.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.col("parts.doc_id").alias("doc_ids"), joined.alias("ids"))
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

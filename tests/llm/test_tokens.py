@@ -39,9 +39,23 @@ def test_encoder_gives_the_library_s_ids():
 def test_automaton_encodes_and_decodes_as_the_library():
     texts = ODD + _random_texts()
     library = tokenizers.Tokenizer.from_file(WORDS)
-    for text, (ids, decoded), want in zip(texts, bpe.word_encoder(WORDS).encode(texts), _library(WORDS, texts)):
+    encoder = bpe.word_encoder(WORDS)
+    for text, ids, want in zip(texts, encoder.encode(texts), _library(WORDS, texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == want.ids, text
-        assert decoded.decode() == library.decode(want.ids, skip_special_tokens=False)
+        assert encoder.decode(ids) == library.decode(want.ids, skip_special_tokens=False)
+
+
+def test_stored_ids_are_decoded(spark):
+    rows = [*enumerate(ODD), (None, "no id"), (3, ODD[3])]
+    folder = workspace(spark, "test-ids")
+    bpe.encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), WORDS).write.parquet(folder)
+    # A row without ids, as a join could leave it.
+    encoded = spark.read.parquet(folder).unionByName(spark.createDataFrame([(99, None)], "doc_id long, ids binary"))
+    library = tokenizers.Tokenizer.from_file(WORDS)
+    want = [(i, library.decode(e.ids, skip_special_tokens=False))
+            for (i, _), e in zip(rows, _library(WORDS, [t for _, t in rows]))]
+    got = [(r["doc_id"], r["text"]) for r in bpe.decode_ids(encoded, WORDS).collect()]
+    assert sorted(got, key=str) == sorted([*want, (99, "")], key=str)
 
 
 @pytest.mark.parametrize("vocabulary", [1, 2, 3000])
@@ -82,10 +96,25 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert len(filled) <= -(-sum(filled.values()) // 64) + 1
 
 
+def test_sequences_join_the_ids_of_their_pieces(spark):
+    docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    packed = workspace(spark, "test-packed")
+    packing.pack_documents(docs, BYTES, capacity=64, keep_ids=True).write.parquet(packed)
+    pieces = spark.read.parquet(packed)
+    got = {r["sequence_id"]: r for r in packing.sequences(pieces).collect()}
+    whole = {i: np.array([*e.ids, 0], "<u4").tobytes() for i, e in enumerate(_library(BYTES, ODD))}
+    for r in pieces.collect():
+        piece = whole[r["doc_id"]][4 * r["start"]:4 * (r["start"] + r["length"])]
+        sequence = got[r["sequence_id"]]
+        assert r["ids"] == piece and r["doc_id"] in sequence["doc_ids"]
+        assert sequence["ids"][4 * r["offset"]:4 * (r["offset"] + r["length"])] == piece
+    assert sum(len(r["ids"]) for r in got.values()) == sum(map(len, whole.values()))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = workspace(spark, "test-empty")
     token_files.write_token_files(docs, folder, BYTES)
     assert token_files.read_token_files(spark, folder).count() == 0
     assert packing.pack_documents(docs, BYTES).count() == 0
-    assert bpe.encode_and_decode(docs, WORDS).count() == 0
+    assert bpe.decode_ids(bpe.encode_texts(docs, WORDS), WORDS).count() == 0
