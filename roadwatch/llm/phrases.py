@@ -32,12 +32,13 @@ KEY_BYTES = 5
 #: Phrases that a task counts at once, and about how many a slice of a shard has.
 TASK_PHRASES, SLICE_PHRASES = 2_000_000, 2_000_000
 #: Small partitions are read together: one task for so many bytes, but at least so many tasks.
-TASK_BYTES, LEAST_TASKS = 24_000_000, 8
+#: A task passes on each frequent phrase once, so fewer and larger tasks shuffle less.
+TASK_BYTES, LEAST_TASKS = 128_000_000, 8
 #: The table of candidates has so many bits, whatever the size of the corpus (16 MB).
 TABLE_BITS = 1 << 27
 BUCKET_BITS = 1 << 15
-#: Counts that a task holds before it passes them on.
-HELD_COUNTS = 100_000
+#: Phrases whose counts a task holds before it passes them on, and how many go out in one batch.
+HELD_COUNTS, SENT_COUNTS = 2_000_000, 50_000
 
 BLANK, BREAK = 1, 2
 SIGN_KINDS = np.zeros(256, np.uint8)
@@ -156,6 +157,49 @@ def _bit_table(places: DataFrame) -> np.ndarray:
     return table
 
 
+class _Counts:
+    """How often each phrase was met, by its hash; its text is cut out once, when it is new.
+
+    With the phrases that a task holds, two share a hash with a probability of one in ten million.
+    """
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)
+        self.counts, self.places = np.zeros((2, 0), np.int64)
+        # Languages and phrases in the order in which they were met; ``places`` points to them.
+        self.met: list[pa.RecordBatch] = []
+        self.words: dict[str, int] = {}
+
+    def add(self, language: str, text: _Text, length: int, firsts: np.ndarray, hashes: np.ndarray) -> None:
+        """Count the phrases of ``length`` words that start at the words ``firsts``."""
+        found, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+        at = np.searchsorted(self.hashes, found)
+        known = np.zeros(len(found), bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == found[inside]
+        self.counts[at[known]] += counts[known]
+        new = np.flatnonzero(~known)
+        if len(new):
+            phrases = [text.phrase(i, length) for i in firsts[first[new]].tolist()]
+            places = len(self.hashes) + np.arange(len(new))
+            self.hashes = np.insert(self.hashes, at[new], found[new])
+            self.counts = np.insert(self.counts, at[new], counts[new])
+            self.places = np.insert(self.places, at[new], places)
+            self.met.append(pa.RecordBatch.from_arrays(
+                [pa.array([language] * len(new)), pa.array(phrases)], ["lang", "phrase"]))
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """lang, phrase and n of all phrases, and of the empty one, which stands for all words."""
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(self.words), pa.string()), pa.array([""] * len(self.words), pa.string()),
+             pa.array(list(self.words.values()), pa.int64())], ["lang", "phrase", "n"])
+        if self.met:
+            in_order = np.empty_like(self.counts)
+            in_order[self.places] = self.counts
+            yield from pa.Table.from_batches(self.met).append_column("n", pa.array(in_order)).combine_chunks(
+            ).to_batches(SENT_COUNTS)
+
+
 def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
     """lang, phrase and n of every phrase of one to five words that occurs ``least`` times.
 
@@ -172,31 +216,20 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
     table = spark.sparkContext.broadcast(_bit_table(_candidates(texts, size, least)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, held = table.value, {}
-
-        def rows() -> pa.RecordBatch:
-            languages, phrases = zip(*held)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(languages), pa.array(phrases), pa.array(list(held.values()), pa.int64())],
-                ["lang", "phrase", "n"])
-
+        bits, held = table.value, _Counts()
         for batch in batches:
             for language, text in _by_language(batch):
-                held[language, ""] = held.get((language, ""), 0) + len(text.hashes)
+                held.words[language] = held.words.get(language, 0) + len(text.hashes)
                 for length in range(1, LONGEST + 1):
                     hashes = _phrase_hashes(text.hashes, length, language)
                     place = (hashes >> np.uint64(64 - 8 * KEY_BYTES)) % np.uint64(TABLE_BITS)
                     is_set = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
                     at = np.flatnonzero(is_set.astype(bool) & (text.reach[:len(hashes)] >= length))
-                    _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-                    for i, n in zip(at[first].tolist(), counts.tolist()):
-                        key = language, text.phrase(i, length)
-                        held[key] = held.get(key, 0) + n
-                if len(held) >= HELD_COUNTS:
-                    yield rows()
-                    held = {}
-        if held:
-            yield rows()
+                    held.add(language, text, length, at, hashes[at])
+                if len(held.hashes) >= HELD_COUNTS:
+                    yield from held.rows()
+                    held = _Counts()
+        yield from held.rows()
 
     return (texts.mapInArrow(count, "lang string, phrase string, n long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
