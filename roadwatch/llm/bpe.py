@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,7 +135,8 @@ class WordEncoder:
             {self._closed(token): i for token, i in model["vocab"].items()},
             [(self._closed(left), self._closed(right)) for left, right in merges])
         self.special = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
-        self.labels = {i: token for token, i in (model["vocab"] | self.special).items()}
+        labels = {i: token for token, i in (model["vocab"] | self.special).items()}
+        self.labels = pa.array([labels.get(i, "") for i in range(max(labels) + 1)], pa.large_string())
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.table = WordTable(WORDS, lambda words: [self._translate(w) for w in words])
         self.pieces: dict[str, bytes] = {}
@@ -188,9 +190,13 @@ class WordEncoder:
             found = map(b"".join, self.table.look_up(parts))
             yield from found if len(group) > 1 else [b"".join(found)]
 
-    def decode(self, ids: bytes) -> str:
-        """The labels of the arcs with these ids, special tokens included."""
-        return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, encoded: list[bytes | None]) -> pa.Array:
+        """For the ids of each text, the labels of their arcs, special tokens included."""
+        encoded = [ids or b"" for ids in encoded]
+        labels = self.labels.take(pa.array(np.frombuffer(b"".join(encoded), "<u4")))
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in encoded)])
+        return pc.binary_join(
+            pa.LargeListArray.from_arrays(ends, labels), pa.scalar(" ", pa.large_string())).cast(pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -224,8 +230,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         for part in small_batches(batches):
-            texts = [encoder.decode(ids or b"") for ids in part.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            texts = encoder.decode(part.column("ids").to_pylist())
+            yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
 

@@ -42,7 +42,7 @@ def test_automaton_encodes_and_decodes_as_the_library():
     encoder = bpe.word_encoder(WORDS)
     for text, ids, want in zip(texts, encoder.encode(texts), _library(WORDS, texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == want.ids, text
-        assert encoder.decode(ids) == library.decode(want.ids, skip_special_tokens=False)
+        assert encoder.decode([ids]).to_pylist() == [library.decode(want.ids, skip_special_tokens=False)]
 
 
 def test_stored_ids_are_decoded(spark):
