@@ -65,3 +65,32 @@ def parse_object(text: Column, fields: list[str]) -> Column:
             F.struct(*[nothing.alias(name) for name in fields], text.alias(CORRUPT_FIELD)))
 
     return F.when(text.isNotNull(), _bound(found, one_object))
+
+
+def key_types(text: Column) -> Column:
+    """The keys of a JSON object with the JSON type of each value, sorted by key.
+
+    An array of (key, value_type), or null where the text is not exactly one object.  Only the
+    object's own keys count, and the last of equal ones.  Every string gets a mark in front
+    before the text is parsed, which tells "81" from 81 afterwards.
+    """
+    marked = F.regexp_replace(text, f'"({JSON_STRING[1:-1]})"', '"s$1"')
+    wrapped = F.concat(F.lit('{"r":['), marked, F.lit('],"z":1}'))
+    parsed = F.from_json(wrapped, "r array<map<string,string>>, z int",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+    def value_type(value: Column) -> Column:
+        return (F.when(value.isNull(), "null").when(value.startswith("s"), "string")
+                .when(value.startswith("{"), "object").when(value.startswith("["), "array")
+                .when(value.isin("true", "false"), "boolean").otherwise("number"))
+
+    def last_of_equal_keys(entries: Column) -> Column:
+        placed = F.array_sort(F.transform(entries, lambda e, i: F.struct(
+            F.substring(e["key"], 2, 2_147_483_647).alias("key"), (-i).alias("place"),
+            value_type(e["value"]).alias("value_type"))))
+        return _bound(placed, lambda p: F.transform(
+            F.filter(p, lambda e, i: (i == 0) | (F.get(p, i - 1)["key"] != e["key"])),
+            lambda e: F.struct(e["key"].alias("key"), e["value_type"].alias("value_type"))))
+
+    return _bound(parsed, lambda p: F.when(
+        (p["z"] == 1) & (F.size(p["r"]) == 1), last_of_equal_keys(F.map_entries(F.get(p["r"], F.lit(0))))))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.phones import phone_endpoint
 from roadwatch.sources.tables import REGISTRY_COLUMNS
 
+REGISTRY_SCHEMA = ", ".join(f"{c} string" for c in REGISTRY_COLUMNS)
+
 
 def multi_owner_plates(drivers: DataFrame) -> DataFrame:
     """Plates with two or more distinct owners (name and phone, NULLs equal)."""
@@ -54,6 +58,22 @@ def plate_ranges(drivers: DataFrame, ranges: int = 16) -> DataFrame:
         "1 AS range_no", "CAST(null AS string) AS lower", "CAST(null AS string) AS upper", "0L AS rows")
 
 
+def updated_registry(drivers: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The registry after a wide drives file has been delivered.
+
+    A driver is a plate with a first and last name, compared exactly, nulls equal.  Drivers in
+    the delivery have its rows and none of their old ones; all others keep theirs.  Equal rows
+    are kept once.  Loading the same delivery again changes nothing.
+    """
+    driver = ["licenseplate", "first_name", "last_name"]
+    delivered = delivery.withColumnsRenamed({"licensePlate": "licenseplate", "phoneNumber": "myphone"}).select(
+        *REGISTRY_COLUMNS).distinct()
+    renewed = delivered.select(*[F.col(c).alias(f"_{c}") for c in driver]).distinct()
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in driver])
+    kept = drivers.select(*REGISTRY_COLUMNS).distinct().join(renewed, same, "left_anti")
+    return delivered.unionByName(kept)
+
+
 def phone_endpoints(drivers: DataFrame) -> DataFrame:
     """Each distinct phone text with its SMS endpoint and how many rows hold it."""
     per_phone = drivers.groupBy("myphone").agg(F.count(F.lit(1)).alias("drivers"))

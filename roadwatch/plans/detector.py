@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators import alerts as A
 from roadwatch.operators import readings as R
+from roadwatch.operators import recovery as RC
 from roadwatch.session import workspace
 from roadwatch.sinks.files import read_parquet, write_parquet
+from roadwatch.sinks.published import PublishedTable
 from roadwatch.sources import tables
 
 
@@ -80,6 +82,14 @@ def reading_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, out)
 
 
+def missed_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts owed for violations that the alert log does not have, written now."""
+    output = PublishedTable(workspace(spark, "recovered-alerts"), RC.RECOVERED_SCHEMA)
+    RC.write_missed_alerts(tables.reading_records(spark, folder), tables.drivers(spark, folder),
+                           tables.read_table(spark, folder, "alert_log"), output)
+    return output.read(spark).select(*A.ALERT_COLUMNS)
+
+
 def shard_union(spark: SparkSession, folder: str, shards: list[str] | None = None) -> DataFrame:
     """All shards of the stream, or the named ones, as one input with every record kept.
 

@@ -136,3 +136,14 @@ canon_registry AS (
 SELECT u.licensePlate AS reading_plate, r.registry_plate, u.violations
 FROM canon_unmatched u JOIN canon_registry r USING (canon) WHERE canon <> ''
 """
+
+# One alert per distinct owner for violations of which no record is in the alert log.
+MISSED_ALERTS_SQL = READINGS_CTE + """,
+settled AS (SELECT DISTINCT payload FROM violations WHERE record_id IN (SELECT record_id FROM alert_log)),
+owed AS (
+  SELECT * FROM violations WHERE payload NOT IN (SELECT payload FROM settled)
+  QUALIFY row_number() OVER (PARTITION BY payload ORDER BY record_id) = 1)
+SELECT v.record_id, v.iottimestamp, v.licensePlate, v.longitude, v.latitude, v.city, v.state, v.speed,
+       o.first_name, o.last_name, o.myphone
+FROM owed v JOIN (SELECT DISTINCT * FROM owners) o ON v.licensePlate = o.plate
+"""

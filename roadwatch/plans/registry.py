@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadwatch.operators import registry as G
 from roadwatch.session import workspace
 from roadwatch.sinks.files import read_parquet, write_parquet
+from roadwatch.sinks.published import PublishedTable
 from roadwatch.sources import registry as REG
 from roadwatch.sources import tables
 
@@ -43,6 +44,18 @@ def registry_snapshot(spark: SparkSession, folder: str, jdbc: dict | None = None
     return read_parquet(spark, out)
 
 
+def registry_update(spark: SparkSession, folder: str) -> DataFrame:
+    """A delivered drives file merged into the registry.
+
+    The new registry is published in one step: a detector that loads it meanwhile gets the old
+    or the new one whole.
+    """
+    registry = PublishedTable(workspace(spark, "registry"), G.REGISTRY_SCHEMA)
+    registry.replace(load_registry(spark, folder))
+    registry.replace(G.updated_registry(registry.read(spark), tables.drive_rows(spark, folder)))
+    return registry.read(spark)
+
+
 def multi_owner_plates(spark: SparkSession, folder: str) -> DataFrame:
     """Plates registered to more than one distinct owner."""
     return G.multi_owner_plates(tables.drivers(spark, folder))

@@ -72,3 +72,16 @@ reach(p, q) AS (
   SELECT reach.p, linked.p2 FROM reach JOIN linked ON reach.q = linked.p1)
 SELECT p AS licenseplate, min(q) AS group_id, count(*) AS group_plates FROM reach GROUP BY p
 """
+
+REGISTRY_UPDATE_SQL = """
+WITH delivered AS (
+  SELECT DISTINCT first_name, last_name, licensePlate AS licenseplate, phoneNumber AS myphone, email, address
+  FROM drive_rows)
+SELECT * FROM delivered
+UNION ALL
+SELECT DISTINCT first_name, last_name, licenseplate, myphone, email, address FROM drivers d
+WHERE NOT EXISTS (
+  SELECT 1 FROM delivered n
+  WHERE n.licenseplate IS NOT DISTINCT FROM d.licenseplate AND n.first_name IS NOT DISTINCT FROM d.first_name
+    AND n.last_name IS NOT DISTINCT FROM d.last_name)
+"""

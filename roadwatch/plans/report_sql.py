@@ -238,3 +238,14 @@ FROM pairs
 WHERE previous_record_id IS NOT NULL
   AND distance_km > 250 * (epoch_us(event_time) - epoch_us(previous_time)) / 3600000000.0
 """
+
+PAYLOAD_SCHEMA_SQL = READINGS_CTE + """,
+entries AS (
+  SELECT DISTINCT o.record_id, o.partition_key, o.arrival_time, e.key,
+         CASE e.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS value_type
+  FROM objects o, json_each(o.j) e WHERE o.j IS NOT NULL)
+SELECT key, value_type, count(*) AS records, count(DISTINCT partition_key) AS cameras,
+       min(arrival_time) AS first_arrival, max(arrival_time) AS last_arrival
+FROM entries GROUP BY key, value_type
+"""

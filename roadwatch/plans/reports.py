@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadwatch.functions.readings import SPEED_LIMIT
 from roadwatch.operators import analytics as AN
 from roadwatch.operators import latency as LT
+from roadwatch.operators import levels as LV
+from roadwatch.operators import payloads as P
 from roadwatch.operators import readings as R
 from roadwatch.operators import risk as RK
 from roadwatch.operators import trips as TR
@@ -210,3 +212,13 @@ def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
 def impossible_trips(spark: SparkSession, folder: str, max_kmh: float = 250.0) -> DataFrame:
     """Plates read at two places too far apart for the time between: cloned or misread ones."""
     return TR.impossible_trips(_records(spark, folder), max_kmh)
+
+
+def payload_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and value types that the payloads carry, to notice devices whose format has changed."""
+    return P.payload_schema(_records(spark, folder))
+
+
+def camera_speed_levels(spark: SparkSession, folder: str, shrinkage: float = 5.0) -> DataFrame:
+    """Cameras that read too high: their level once differences between vehicles are taken out."""
+    return LV.camera_levels(LV.camera_plate_sums(_records(spark, folder)), workspace(spark, "camera-levels"), shrinkage)

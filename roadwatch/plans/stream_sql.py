@@ -29,3 +29,13 @@ VIOLATION_STORE_COMPACTION_SQL = """
 SELECT * FROM store_log
 QUALIFY row_number() OVER (PARTITION BY licensePlate, iottimestamp ORDER BY write_id DESC) = 1
 """
+
+# Gaps of more than a day between a camera's arrivals; the last one may still last.
+SILENT_CAMERAS_SQL = """
+WITH gaps AS (
+  SELECT partition_key, arrival_time AS silent_from,
+         lead(arrival_time) OVER (PARTITION BY partition_key ORDER BY arrival_time) AS silent_until
+  FROM reading_records WHERE arrival_time IS NOT NULL)
+SELECT * FROM gaps
+WHERE coalesce(silent_until, (SELECT max(arrival_time) FROM reading_records)) - silent_from > INTERVAL 24 HOURS
+"""

@@ -28,6 +28,7 @@ from roadwatch.streaming import windows as SW
 from roadwatch.streaming.dedup import dedup_readings
 from roadwatch.streaming.landing import read_landed, start_landing
 from roadwatch.streaming.sources import file_source, record_stream, replay_in_order, table_stream
+from roadwatch.streaming.watch import read_silences, start_camera_watch
 
 
 def _registry_loader(spark, folder):
@@ -46,6 +47,13 @@ def record_landing(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, root)
 
 
+def silent_cameras(spark: SparkSession, folder: str) -> DataFrame:
+    """Cameras that sent nothing for more than a day, and when they came back."""
+    root = workspace(spark, "silent-cameras")
+    _run(start_camera_watch(record_stream(spark, tables.table_path(folder, "reading_records")), root))
+    return read_silences(spark, root)
+
+
 def speed_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The whole detector over the record stream; returns the alert sink.
 

@@ -84,6 +84,10 @@ CASES = [
     (streams.violation_store_upsert, stream_sql.VIOLATION_STORE_UPSERT_SQL),
     (streams.alert_roundtrip, stream_sql.ALERT_ROUNDTRIP_SQL),
     (streams.store_to_archive, stream_sql.STORE_TO_ARCHIVE_SQL),
+    (registry.registry_update, registry_sql.REGISTRY_UPDATE_SQL),
+    (detector.missed_alerts, reading_sql.MISSED_ALERTS_SQL),
+    (reports.payload_schema, report_sql.PAYLOAD_SCHEMA_SQL),
+    (streams.silent_cameras, stream_sql.SILENT_CAMERAS_SQL),
 ]
 
 
@@ -124,6 +128,10 @@ ODD_CASES = [
     (notifier.alert_notifier, notifier_sql.OUTBOX_SQL),
     (streams.stream_notifier, notifier_sql.OUTBOX_SQL),
     (archiver.violation_current_state, archiver_sql.VIOLATION_CURRENT_STATE_SQL),
+    (registry.registry_update, registry_sql.REGISTRY_UPDATE_SQL),
+    (detector.missed_alerts, reading_sql.MISSED_ALERTS_SQL),
+    (reports.payload_schema, report_sql.PAYLOAD_SCHEMA_SQL),
+    (streams.silent_cameras, stream_sql.SILENT_CAMERAS_SQL),
 ]
 
 
