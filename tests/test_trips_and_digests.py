@@ -139,6 +139,20 @@ def test_versions_end_with_the_next_change(spark, per_chunk):
     assert {(r["licensePlate"], r["speed"]) for r in C.versions_as_of(versions, B.T0 + dt.timedelta(days=1)).collect()} == current
 
 
+@pytest.mark.parametrize("last", [400 * 10**21, 10**38 - 1])
+def test_versions_of_long_sequence_numbers(spark, last):
+    # Made-up changes far apart, one of them without a usable number.
+    numbers = ["none", "000000000000000000007", "111100000000000000000001", "111100000000000000000002", str(last)]
+    entries = [B.change(f"e{i}", "MODIFY", number, "A", "t", B.image("A", "t")) for i, number in enumerate(numbers)]
+    for i, entry in enumerate(entries):
+        entry["dynamodb"]["ApproximateCreationDateTime"] = B.T0 + dt.timedelta(minutes=i)
+    envelopes = spark.createDataFrame([(1, B.T0, entries[::-1])], B.CHANGE_ENVELOPE_SCHEMA)
+    for per_chunk in (1, 1_000_000):
+        ends = {r["sequence_number"]: r["end"] for r in C.violation_versions(envelopes, per_chunk).select(
+            "sequence_number", (F.unix_seconds("valid_to") - F.lit(int(B.T0.timestamp()))).alias("end")).collect()}
+        assert ends == dict(zip(numbers, [60, 120, 180, 240, None]))
+
+
 @pytest.mark.parametrize("ranges", [1, 4, 16, 500])
 def test_plate_ranges_are_even_and_hold_every_row_once(spark, ranges):
     random = np.random.default_rng(7)
