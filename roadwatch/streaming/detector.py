@@ -26,7 +26,7 @@ from roadwatch.functions.alerts import alert_json, content_key
 from roadwatch.operators import alerts as A
 from roadwatch.operators import readings as R
 from roadwatch.operators.store import read_current, write_store_batch
-from roadwatch.sinks.files import write_batch
+from roadwatch.sinks.files import write_batch, written_batches
 
 #: Stored records that one batch of a backfill takes, at most.
 BACKFILL_ROWS = 200_000_000
@@ -97,21 +97,62 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], D
         owners.unpersist()
 
 
+def _between(records: DataFrame, first: int, last: int) -> DataFrame:
+    """The records whose numbers lie in a range, cut to what a long can hold."""
+    return records.where(F.col("record_id").between(max(first, -2**63), min(last, 2**63 - 1)))
+
+
+def _counted_ranges(records: DataFrame, most: int, low: int, high: int) -> list[tuple[int, int, int]]:
+    """Ranges between ``low`` and ``high`` that have records, with their number of records."""
+    width = (high - low) // 1000 + 1
+    piece = F.expr(f"((record_id - pmod(record_id, {most}L)) div {most}L - ({low}L)) div {width}L")
+    pieces = _between(records, low * most, (high + 1) * most - 1).groupBy(piece.alias("piece")).count().collect()
+    ranges = []
+    for piece, count in sorted(map(tuple, pieces)):
+        first = low + piece * width
+        last = min(high, first + width - 1)
+        ranges += _counted_ranges(records, most, first, last) if count > most and width > 1 else [(first, last, count)]
+    return ranges
+
+
+def record_ranges(records: DataFrame, most: int) -> list[tuple[int, int]]:
+    """Ranges of record numbers that hold all records, each at most ``most`` of them.
+
+    The first and last number are given in units of ``most``.  Numbers may lie far apart:
+    ranges with few records are joined, so there are few ranges however long the gaps are.
+    """
+    bounds = records.agg(F.min("record_id").alias("low"), F.max("record_id").alias("high")).first()
+    if bounds["low"] is None:
+        return []
+    ranges, filled = [], 0
+    for first, last, count in _counted_ranges(records, most, bounds["low"] // most, bounds["high"] // most):
+        if ranges and filled + count <= most:
+            ranges[-1], filled = (ranges[-1][0], last), filled + count
+        else:
+            ranges.append((first, last))
+            filled = count
+    return ranges
+
+
 def backfill(records: DataFrame, load_registry: Callable[[], DataFrame], sinks: DetectorSinks,
              rows_per_batch: int = BACKFILL_ROWS) -> None:
     """Run the detector over stored records, a range of record numbers at a time.
 
-    Record numbers are unique, so no batch has more than ``rows_per_batch`` rows, and the
-    batch of a range is the same in every run: a backfill that is run again replaces its
-    own output.
+    Record numbers are unique, so no batch has more than ``rows_per_batch`` rows.  A batch is
+    named for where its range begins.  A backfill that is run again replaces its own output:
+    batches of an earlier run whose records now belong to another batch are written empty.
     """
-    bounds = records.agg(F.min("record_id").alias("low"), F.max("record_id").alias("high")).first()
-    if bounds["low"] is None:
+    ranges = record_ranges(records, rows_per_batch)
+    if not ranges:
         return
-    for number in range(bounds["low"] // rows_per_batch, bounds["high"] // rows_per_batch + 1):
-        first = number * rows_per_batch
-        part = records.where(F.col("record_id").between(first, first + rows_per_batch - 1))
-        process_batch(part, number, load_registry, sinks)
+    for first, last in ranges:
+        process_batch(_between(records, first * rows_per_batch, (last + 1) * rows_per_batch - 1),
+                      first, load_registry, sinks)
+    written = set().union(*(written_batches(records.sparkSession, root) for root in (
+        sinks.rejects, sinks.store, sinks.alerts, sinks.unregistered)))
+    for number in sorted(written - {first for first, _ in ranges}):
+        if ranges[0][0] <= number <= ranges[-1][1]:
+            process_batch(records.limit(0), number, load_registry, sinks)
 
 
 COUNTER_SCHEMA = "batch_id bigint, records bigint, rejects bigint, violations bigint, alerts bigint"

@@ -356,6 +356,29 @@ def test_backfill_batches_are_bounded_and_alerts_do_not_depend_on_them(spark, sf
         assert _bag(SD.read_alerts(spark, sinks)) == expected
 
 
+def test_backfill_takes_few_batches_when_record_numbers_lie_far_apart(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    # Made-up readings; the second run finds more of them, in between.
+    payloads = [B.reading_payload(n, "AAA 111", "90") for n in range(12)]
+    far = [-5, 3, 2**40, 2**40 + 1, 2**40 + 2, 2**62, 2**62 + 1, 2**63 - 1]
+    numbered = B.records(spark, payloads).withColumn(
+        "record_id", F.element_at(F.array(*map(F.lit, [*far, 7, 2**39, 2**61, 2**62 + 2])), F.col("record_id").cast("int")))
+    sinks, sizes, process = SD.DetectorSinks(tempfile.mkdtemp(prefix="backfill-far-")), [], SD.process_batch
+
+    def counted(batch, *rest):
+        sizes.append(batch.count())
+        assert len(sizes) < 20
+        process(batch, *rest)
+
+    monkeypatch.setattr(SD, "process_batch", counted)
+    for records in (numbered.where(F.col("record_id").isin(far)), numbered):
+        sizes.clear()
+        SD.backfill(records, lambda: B.drivers(spark, B.GOLDEN_DRIVERS), sinks, rows_per_batch=4)
+        found = sorted(r["record_id"] for r in SD.read_alerts(spark, sinks).collect())
+        assert found == sorted(r["record_id"] for r in records.collect())
+        assert max(sizes) <= 4 and sum(sizes) == len(found)
+
+
 def _landed(spark, root):
     from roadwatch.streaming.landing import read_landed
     return collections.Counter((r["record_id"], bytes(r["payload"])) for r in read_landed(spark, root).collect())
