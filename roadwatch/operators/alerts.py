@@ -47,6 +47,15 @@ def speeding_alerts(violations: DataFrame, drivers: DataFrame,
     return joined.select(*(keep or []), *ALERT_COLUMNS)
 
 
+def spread_alerts(alerts: DataFrame) -> DataFrame:
+    """The same alerts, dealt out by record.
+
+    The join leaves all alerts of a plate in one task.  Before costly work on each alert
+    they are spread, so that a plate that is read very often does not hold it up.
+    """
+    return alerts.repartition("record_id")
+
+
 def registered_violations(violations: DataFrame, drivers: DataFrame) -> DataFrame:
     """Violations with at least one registered owner, each once."""
     cols = violations.columns
@@ -76,7 +85,7 @@ def first_alert_per_plate(alerts: DataFrame) -> DataFrame:
 
 def alert_records(alerts: DataFrame) -> DataFrame:
     """Alerts as (key, value): compact JSON and its SHA-256, stable on replay."""
-    valued = alerts.select("record_id", alert_json().alias("value"))
+    valued = spread_alerts(alerts).select("record_id", alert_json().alias("value"))
     return valued.select("record_id", content_key(F.col("value")).alias("key"), "value")
 
 

@@ -379,6 +379,28 @@ def test_backfill_takes_few_batches_when_record_numbers_lie_far_apart(spark, mon
         assert max(sizes) <= 4 and sum(sizes) == len(found)
 
 
+@pytest.fixture
+def one_busy_plate(spark, tmp_path):
+    """Tables with made-up readings of a single plate, and joins that deal rows out by plate."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    payloads = [B.reading_payload(n, "BBB-222", "90") for n in range(60)]
+    B.records(spark, payloads).write.parquet(str(tmp_path / "reading_records.parquet"))
+    B.drivers(spark, B.GOLDEN_DRIVERS).write.parquet(str(tmp_path / "drivers.parquet"))
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield str(tmp_path)
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_alerts_of_one_plate_are_wrapped_by_many_tasks(spark, one_busy_plate):
+    from pyspark.sql import functions as F
+    alerts = streams.alert_roundtrip(spark, one_busy_plate)
+    tasks = alerts.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 120
+
+
 def _landed(spark, root):
     from roadwatch.streaming.landing import read_landed
     return collections.Counter((r["record_id"], bytes(r["payload"])) for r in read_landed(spark, root).collect())
