@@ -86,7 +86,7 @@ def process_batch(batch: DataFrame, batch_id: int, load_registry: Callable[[], D
         write_store_batch(violations, sinks.store, batch_id)
         alerts = A.speeding_alerts(violations, owners).observe(
             sent, F.count(F.lit(1)).alias("alerts"))
-        keyed = (alerts.withColumn("value", alert_json())
+        keyed = (A.spread_alerts(alerts).withColumn("value", alert_json())
                  .withColumn("key", content_key(F.col("value"))))
         write_batch(keyed.select(*ALERT_SINK_COLUMNS), sinks.alerts, batch_id)
         write_batch(A.unregistered_violations(violations, owners), sinks.unregistered, batch_id)
@@ -224,7 +224,7 @@ def process_outbox_batch(batch: DataFrame, batch_id: int, load_registry: Callabl
 
     violations = R.speeding(R.parse_records(batch))
     alerts = A.speeding_alerts(violations, load_registry())
-    keyed = (alerts.withColumn("value", alert_json())
+    keyed = (A.spread_alerts(alerts).withColumn("value", alert_json())
              .withColumn("alert_key", content_key(F.col("value")))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_batch(keyed.select("record_id", F.col("alert_key").alias("key"), "value"),

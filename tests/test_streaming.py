@@ -394,6 +394,16 @@ def one_busy_plate(spark, tmp_path):
         spark.conf.set(name, value)
 
 
+def test_outbox_alerts_of_one_plate_are_written_by_many_tasks(spark, one_busy_plate, scratch):
+    root = os.path.join(scratch, "busy-plate-outbox")
+    SD.process_outbox_batch(tables.reading_records(spark, one_busy_plate), 0,
+                            lambda: tables.drivers(spark, one_busy_plate), root)
+    written = spark.read.parquet(os.path.join(root, "alert_records"))
+    files = written.groupBy("_metadata.file_path").count().collect()
+    assert len(files) > 1 and sum(r["count"] for r in files) == 120
+    assert SD.read_outbox_log(spark, root).count() == 120
+
+
 def test_alerts_of_one_plate_are_wrapped_by_many_tasks(spark, one_busy_plate):
     from pyspark.sql import functions as F
     alerts = streams.alert_roundtrip(spark, one_busy_plate)
