@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.components import connected_components
 from roadwatch.llm.shingles import MinHasher, shingle_sets
-from roadwatch.llm.tables import small_batches, stored
+from roadwatch.llm.tables import kept_in_worker, small_batches, stored
 from roadwatch.sources.tables import read_table
 
 #: A pair at the least similarity shares no band once in 200,000 times.
@@ -46,7 +46,7 @@ BROADCAST_IDS = 1_000_000
 def signatures(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, a 128-bit fingerprint of the set, band keys and signature."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = MinHasher(BANDS, ROWS)
+        hasher = kept_in_worker(MinHasher, BANDS, ROWS)
         for batch in small_batches(batches):
             rows = batch.num_rows
             sizes, prints = np.zeros(rows, np.int64), np.zeros((2, rows), np.uint64)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +17,23 @@ ROWS_PER_CELL = 200_000
 #: Rows of texts that a Python worker handles at once.
 ROWS_AT_ONCE = 500
 
+_kept: dict[tuple, Any] = {}
+
+
+def kept_in_worker(build: Callable, *args) -> Any:
+    """What ``build`` makes of ``args``, kept in this process for its next tasks.
+
+    Worker processes outlive their jobs.  Only the last such object is kept, so a large one,
+    like a tokenizer with the words it has met, takes no memory from the jobs after its own.
+    """
+    key = (build, *args)
+    if key not in _kept:
+        _kept.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        _kept[key] = build(*args)
+    return _kept[key]
+
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that what is made from them stays small too."""

@@ -11,12 +11,13 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import tokenizers
 
+from roadwatch.llm.tables import kept_in_worker
+
 # White space as the tokenizers' own patterns understand it.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # ASCII signs that always begin a new piece after a letter or digit; an apostrophe may not.
@@ -156,8 +157,7 @@ class TextEncoder:
         return b"".join(b"".join(self.table.look_up([part])[0]) for part in slices(text))
 
 
-@lru_cache(maxsize=4)
 def text_encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file, made once in each worker process."""
+    """The encoder of a tokenizer file, kept in each worker process while its job runs."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(path)
+    return kept_in_worker(TextEncoder, path)

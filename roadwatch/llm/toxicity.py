@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.tables import held_out, stored
+from roadwatch.llm.tables import held_out, kept_in_worker, small_batches, stored
 from roadwatch.sources.tables import read_table
 
 # Letters of other scripts that look like Latin ones.
@@ -75,6 +75,16 @@ def stems(folded: str) -> set[str]:
     return found
 
 
+def _matcher(entries: tuple[str, ...], exceptions: tuple[str, ...]) -> ahocorasick.Automaton:
+    machine = ahocorasick.Automaton()
+    for entry in entries:
+        machine.add_word(entry, entry)
+    for phrase in exceptions:
+        machine.add_word(" " + phrase.replace(" ", "  "), "")
+    machine.make_automaton()
+    return machine
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Entry weights, the chance weight of one word, and the logistic curve."""
@@ -86,13 +96,7 @@ class Lexicon:
 
     def automaton(self, exceptions: Iterable[str] = EXCEPTIONS) -> ahocorasick.Automaton:
         """The matcher; breaks are doubled in texts, so inner ones are here too."""
-        machine = ahocorasick.Automaton()
-        for entry in self.weights:
-            machine.add_word(entry, entry)
-        for phrase in exceptions:
-            machine.add_word(" " + phrase.replace(" ", "  "), "")
-        machine.make_automaton()
-        return machine
+        return kept_in_worker(_matcher, tuple(self.weights), tuple(exceptions))
 
     def raw(self, total: float, words: int) -> float:
         return (total - self.chance * words) / math.sqrt(1 + words / 100)
@@ -256,7 +260,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD)
     """The documents that score below ``threshold``, with all their columns."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = lexicon.automaton()
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column("text").to_pylist()
             yield batch.filter(pa.array(
                 [lexicon.score(machine, t) < threshold for t in texts], pa.bool_()))

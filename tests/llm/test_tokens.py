@@ -2,6 +2,7 @@
 
 import os
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -9,6 +10,8 @@ import pytest
 import tokenizers
 
 from roadwatch.llm import bpe, huffman, packing, token_files
+from roadwatch.llm.shingles import MinHasher
+from roadwatch.llm.tables import kept_in_worker
 from roadwatch.llm.tokens import text_encoder
 from roadwatch.session import workspace
 
@@ -36,6 +39,14 @@ def test_encoder_gives_the_library_s_ids():
     assert list(text_encoder(BYTES).encode(texts)) == want
 
 
+def test_a_worker_keeps_only_the_last_job_s_tools():
+    encoder = weakref.ref(text_encoder(BYTES))
+    assert encoder() is text_encoder(BYTES)
+    hasher = kept_in_worker(MinHasher, 2, 3)
+    assert kept_in_worker(MinHasher, 2, 3) is hasher
+    assert encoder() is None
+
+
 def test_automaton_encodes_and_decodes_as_the_library():
     texts = ODD + _random_texts()
     library = tokenizers.Tokenizer.from_file(WORDS)
