@@ -11,6 +11,7 @@ the least count alone decides, and the results are exact.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.shingles import WORD_FACTORS, mix, run_hashes
-from roadwatch.llm.tables import stored
-from roadwatch.llm.tokens import groups
+from roadwatch.llm.tables import small_batches, stored
 from roadwatch.sources.tables import read_table
 
 LONGEST = 5
@@ -34,16 +34,20 @@ TASK_PHRASES, SLICE_PHRASES = 2_000_000, 2_000_000
 #: Small partitions are read together: one task for so many bytes, but at least so many tasks.
 #: A task passes on each frequent phrase once, so fewer and larger tasks shuffle less.
 TASK_BYTES, LEAST_TASKS = 128_000_000, 8
+#: Characters of a language that are handled at once, and of all languages that a task holds.
+TEXT_CHARS, HELD_CHARS = 500_000, 4_000_000
 #: The table of candidates has so many bits, whatever the size of the corpus (16 MB).
 TABLE_BITS = 1 << 27
 BUCKET_BITS = 1 << 15
 #: Phrases whose counts a task holds before it passes them on, and how many go out in one batch.
 HELD_COUNTS, SENT_COUNTS = 2_000_000, 50_000
 
+#: Signs that part the pieces of a text; no phrase reaches over one.
+BREAKS = ".,;:!?\n\x0b\x0c\r"
 BLANK, BREAK = 1, 2
 SIGN_KINDS = np.zeros(256, np.uint8)
 SIGN_KINDS[list(b" \t")] = BLANK
-SIGN_KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
+SIGN_KINDS[list(BREAKS.encode())] = BREAK
 
 
 def _phrase_hashes(words: np.ndarray, length: int, language: str) -> np.ndarray:
@@ -75,14 +79,21 @@ class _Text:
         return found.decode()
 
 
-def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, _Text]]:
-    """The texts of each language of a batch, about a million characters at a time."""
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Text]]:
+    """The texts of each language, some hundred thousand characters at a time."""
     texts: dict[str, list[str]] = {}
-    for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-        texts.setdefault(language, []).append(text)
-    for language, own in texts.items():
-        for group in groups(own):
-            yield language, _Text(group)
+    chars: Counter[str] = Counter()
+    for batch in small_batches(batches):
+        for language, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            texts.setdefault(language, []).append(text)
+            chars[language] += len(text)
+            if chars[language] >= TEXT_CHARS:
+                del chars[language]
+                yield language, _Text(texts.pop(language))
+        if chars.total() >= HELD_CHARS:
+            yield from ((language, _Text(own)) for language, own in texts.items())
+            texts, chars = {}, Counter()
+    yield from ((language, _Text(own)) for language, own in texts.items())
 
 
 def _as_planes(keys: np.ndarray) -> bytes:
@@ -106,34 +117,39 @@ def _candidates(texts: DataFrame, size: int, least: int) -> DataFrame:
     support = -(-least // SHARDS)
     slices = 1 << (size // (SHARDS * SLICE_PHRASES)).bit_length()
     width = (1 << 8 * KEY_BYTES) // slices
+    # No count has to be told from the support once it gets there, so most fit in a byte.
+    count_type = np.min_scalar_type(support).newbyteorder("<")
 
     def sliced(shard: int, held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        firsts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        counts = np.minimum(np.diff(firsts, append=len(keys)), support).astype(count_type)
+        keys = keys[firsts]
         cuts = np.searchsorted(keys, np.arange(slices + 1, dtype=np.uint64) * np.uint64(width))
         full = np.flatnonzero(np.diff(cuts))
         bounds = [(cuts[i], cuts[i + 1]) for i in full]
         return pa.RecordBatch.from_arrays(
             [pa.array([shard] * len(full), pa.int32()), pa.array(full),
              pa.array([_as_planes(keys[a:b]) for a, b in bounds], pa.binary()),
-             pa.array([counts[a:b].astype("<u4").tobytes() for a, b in bounds], pa.binary())],
+             pa.array([counts[a:b].tobytes() for a, b in bounds], pa.binary())],
             ["shard", "slice", "keys", "counts"])
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, held = TaskContext.get().partitionId() % SHARDS, []
-        for batch in batches:
-            for language, text in _by_language(batch):
-                for length in range(1, LONGEST + 1):
-                    hashes = _phrase_hashes(text.hashes, length, language)
-                    held.append(hashes[text.reach[:len(hashes)] >= length] >> np.uint64(64 - 8 * KEY_BYTES))
-                if sum(map(len, held)) >= TASK_PHRASES:
-                    yield sliced(shard, held)
-                    held = []
-        if held:
+        for language, text in _by_language(batches):
+            for length in range(1, LONGEST + 1):
+                hashes = _phrase_hashes(text.hashes, length, language)
+                held.append(hashes[text.reach[:len(hashes)] >= length] >> np.uint64(64 - 8 * KEY_BYTES))
+            if sum(map(len, held)) >= TASK_PHRASES:
+                yield sliced(shard, held)
+        if any(map(len, held)):
             yield sliced(shard, held)
 
     def frequent(table: pa.Table) -> pa.Table:
         keys = np.concatenate([_from_planes(k) for k in table.column("keys").to_pylist()])
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), "<u4")
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), count_type)
         order = np.argsort(keys, kind="stable")
         keys, counts = keys[order], counts[order]
         firsts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
@@ -212,23 +228,24 @@ def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    texts = texts.coalesce(max(LEAST_TASKS, size // TASK_BYTES))
+    # Tasks get their rows by number, so short ones keep what is on its way to them small.
+    texts = texts.coalesce(max(LEAST_TASKS, size // TASK_BYTES)).select(
+        "lang", F.explode(F.split("text", f"[{BREAKS}]")).alias("text"))
     table = spark.sparkContext.broadcast(_bit_table(_candidates(texts, size, least)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, held = table.value, _Counts()
-        for batch in batches:
-            for language, text in _by_language(batch):
-                held.words[language] = held.words.get(language, 0) + len(text.hashes)
-                for length in range(1, LONGEST + 1):
-                    hashes = _phrase_hashes(text.hashes, length, language)
-                    place = (hashes >> np.uint64(64 - 8 * KEY_BYTES)) % np.uint64(TABLE_BITS)
-                    is_set = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
-                    at = np.flatnonzero(is_set.astype(bool) & (text.reach[:len(hashes)] >= length))
-                    held.add(language, text, length, at, hashes[at])
-                if len(held.hashes) >= HELD_COUNTS:
-                    yield from held.rows()
-                    held = _Counts()
+        for language, text in _by_language(batches):
+            held.words[language] = held.words.get(language, 0) + len(text.hashes)
+            for length in range(1, LONGEST + 1):
+                hashes = _phrase_hashes(text.hashes, length, language)
+                place = (hashes >> np.uint64(64 - 8 * KEY_BYTES)) % np.uint64(TABLE_BITS)
+                is_set = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
+                at = np.flatnonzero(is_set.astype(bool) & (text.reach[:len(hashes)] >= length))
+                held.add(language, text, length, at, hashes[at])
+            if len(held.hashes) >= HELD_COUNTS:
+                yield from held.rows()
+                held = _Counts()
         yield from held.rows()
 
     return (texts.mapInArrow(count, "lang string, phrase string, n long")

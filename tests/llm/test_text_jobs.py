@@ -2,9 +2,11 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +157,22 @@ def test_collocations_match_plain_counts(spark, monkeypatch):
         assert got == _plain_collocations(rows, 12, 30)
 
 
+def test_a_large_batch_of_texts_is_read_in_small_parts():
+    # Made-up texts, 60 MB in one batch.
+    rows = 10_000
+    batch = pa.RecordBatch.from_arrays([pa.array(["en", "fr"] * (rows // 2)), pa.array(["word " * 1200] * rows)], ["lang", "text"])
+    words = Counter()
+    tracemalloc.start()
+    try:
+        for language, text in phrases._by_language(iter([batch])):
+            words[language] += len(text.hashes)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert words == {"en": 600 * rows, "fr": 600 * rows}
+    assert most < batch.nbytes
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert phrases.collocations(docs).count() == 0
